@@ -32,27 +32,50 @@ def pick_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str
     return df.groupBy(*keys).agg(pick.alias("_row")).select(*keys, *[F.col("_row")[c].alias(c) for c in columns])
 
 
+def _bucket_of(key: Column, bounds: list[Column], base: int = 0) -> Column:
+    """Index of the first bound that is >= ``key``, as a balanced tree of comparisons."""
+    if not bounds:
+        return F.lit(base)
+    mid = len(bounds) // 2
+    return (F.when(key <= bounds[mid], _bucket_of(key, bounds[:mid], base))
+            .otherwise(_bucket_of(key, bounds[mid + 1:], base + mid + 1)))
+
+
 def dense_number(df: DataFrame, order: Sequence[Column | str], name: str, start: int = 1,
-                 partitions: int | None = None) -> DataFrame:
+                 partitions: int | None = None, sample_per_bucket: int = 20) -> DataFrame:
     """Add ``name`` numbering the rows ``start, start+1, ...`` in ``order`` without gaps.
 
-    A plain ``row_number()`` over the whole table runs in one task. Here the rows are
-    range-partitioned on ``order`` (balanced by sampling), numbered inside each partition
-    in sorted order, and shifted by the row count of all earlier partitions. Only one row
-    per partition travels to the offset computation and back, as a broadcast.
+    A plain ``row_number()`` over the whole table runs in one task. Here a small sorted
+    sample fixes range bounds once; each row's range follows from its own values (so a
+    recomputed task lands in the same range), rows are numbered inside their range, and
+    each range is shifted by the row count of all earlier ranges. Rows that tie on
+    ``order`` are spread by a hash of the whole row, so a hot value does not fill one task;
+    their relative numbering is arbitrary.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order_cols = _cols(order)
-    ranged = (df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_pos", F.monotonically_increasing_id()))
-    counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    local = F.col("_pos") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
-    numbered = ranged.join(F.broadcast(offsets), "_pid")
-    return numbered.withColumn(name, (F.col("_off") + local + F.lit(start)).cast("bigint")).drop("_pid", "_pos", "_off")
+    keyed = df.withColumn("_tie", F.xxhash64(*[F.col(c) for c in df.columns]))
+    order_cols = _cols(order) + [F.col("_tie")]
+    names = [f"_k{i}" for i in range(len(order_cols))]
+    key_types = keyed.select(*[c.alias(k) for c, k in zip(order_cols, names)]).schema
+    total = keyed.count()
+    fraction = min(1.0, sample_per_bucket * n / max(total, 1))
+    sample = (keyed.select(*[c.alias(k) for c, k in zip(order_cols, names)])
+              .sample(fraction=fraction, seed=7).orderBy(*names).collect())
+    picks = sorted({min(len(sample) - 1, (len(sample) * i) // n) for i in range(1, n)}) if sample else []
+    bounds = [F.struct(*[F.lit(sample[p][i]).cast(key_types[k].dataType).alias(k) for i, k in enumerate(names)])
+              for p in picks]
+    key = F.struct(*[c.alias(k) for c, k in zip(order_cols, names)])
+    tagged = keyed.withColumn("_range", _bucket_of(key, bounds))
+    counts = dict(tagged.groupBy("_range").agg(F.count(F.lit(1))).collect())
+    offsets, running = [], 0
+    for r in sorted(counts):
+        offsets += [F.lit(r), F.lit(running)]
+        running += counts[r]
+    offset = F.element_at(F.create_map(*offsets), F.col("_range")) if offsets else F.lit(0)
+    within = Window.partitionBy("_range").orderBy(*order_cols)
+    return (tagged.withColumn(name, (offset + F.row_number().over(within) + F.lit(start - 1)).cast("bigint"))
+            .drop("_range", "_tie"))
 
 
 def count_flags_at_or_after(df: DataFrame, by: Sequence[str], ts: str, flag: Column, name: str,

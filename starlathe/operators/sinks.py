@@ -17,22 +17,25 @@ def write_partitioned(df: DataFrame, path: str, by: Sequence[str], mode: str = "
                       dynamic: bool = True) -> None:
     """Write one folder per value of ``by``.
 
-    Rows are first clustered on the partition columns so each folder gets few files. With
-    ``dynamic`` an overwrite replaces only the partitions present in ``df`` and leaves the
-    others alone (Spark's default would erase every partition).
+    Rows are first clustered on the partition columns so each folder gets few files; the
+    clustering is a rebalance, so adaptive execution splits a partition value that holds
+    a large share of the rows over several tasks instead of one. With ``dynamic`` an
+    overwrite replaces only the partitions present in ``df`` and leaves the others alone
+    (Spark's default would erase every partition).
     """
-    writer = df.repartition(*by).write.mode(mode).partitionBy(*by)
+    writer = df.hint("rebalance", *by).write.mode(mode).partitionBy(*by)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
 
 
 def write_csv(df: DataFrame, path: str, quote_all: bool = True, single_file: bool = False,
-              header: bool = True, timestamp_format: str | None = None) -> None:
+              header: bool = True, timestamp_format: str | None = None, null_value: str | None = None) -> None:
     """UTF-8 CSV with a header; every field quoted when ``quote_all``; embedded quotes doubled.
 
-    Outer spaces are kept as written. ``single_file`` funnels the rows through one task,
-    which suits reports, not bulk data.
+    Outer spaces are kept as written. By default NULL and the empty string are both written
+    empty; give ``null_value`` (such as ``\\N``) to keep them apart on a round trip.
+    ``single_file`` funnels the rows through one task, which suits reports, not bulk data.
     """
     out = df.coalesce(1) if single_file else df
     writer = (out.write.mode("overwrite").option("header", header).option("quoteAll", quote_all)
@@ -40,6 +43,8 @@ def write_csv(df: DataFrame, path: str, quote_all: bool = True, single_file: boo
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if timestamp_format:
         writer = writer.option("timestampNTZFormat", timestamp_format).option("timestampFormat", timestamp_format)
+    if null_value is not None:
+        writer = writer.option("nullValue", null_value)
     writer.csv(path)
 
 
