@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import functools
 import html
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WHITESPACE = r"[ \t\n\r]+"
+WHITESPACE = r"[ \t\n]+"
 
 
 def _col(c: Column | str) -> Column:
@@ -20,11 +21,15 @@ def tokens(c: Column | str, pattern: str = WHITESPACE) -> Column:
     return F.filter(F.split(_col(c), pattern), lambda t: t != "")
 
 
-@F.pandas_udf("string")
-def _unescape(texts: pd.Series) -> pd.Series:
+def _unescape_batch(texts: pd.Series) -> pd.Series:
     return texts.map(lambda t: html.unescape(t) if isinstance(t, str) else t)
 
 
+@functools.cache
+def _unescape_udf():
+    return F.pandas_udf(_unescape_batch, "string")
+
+
 def unescape_html(c: Column | str) -> Column:
     """Decode named and numeric HTML entities exactly once (``&amp;lt;`` becomes ``&lt;``).
 
@@ -32,7 +37,7 @@ def unescape_html(c: Column | str) -> Column:
     ``html.unescape``. Text without an ampersand skips the Python call entirely.
     """
     c = _col(c)
-    return F.when(F.instr(c, "&") > 0, _unescape(c)).otherwise(c)
+    return F.when(F.instr(c, "&") > 0, _unescape_udf()(c)).otherwise(c)
 
 
 # Tags of the rule tagger: proper noun, plural proper noun, and everything else.
