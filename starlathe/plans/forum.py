@@ -70,7 +70,7 @@ def proper_noun_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return proper_nouns(read_table(spark, data_dir, "forum_posts", ["text"]).where(F.col("text").isNotNull()), "text")
 
 
-def load_ragged_items(spark: SparkSession, path: str) -> DataFrame:
+def load_ragged_items(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """Saved API documents of discussion items, whose keys differ, as one table with the union
-    of keys (a missing key is NULL)."""
-    return read_ragged_json(spark, path)
+    of keys (a missing key is NULL). ``multiline=False`` reads one document per line."""
+    return read_ragged_json(spark, path, multiline=multiline)
