@@ -212,22 +212,28 @@ GROUP BY 1, 2, 3
 """
 
 
-def revenue_title_city_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue by title, customer city and month from the normalised tables."""
-    li = read_table(spark, data_dir, "lineitem", ["l_orderkey", "l_partkey", "l_extendedprice"])
-    orders = read_table(spark, data_dir, "orders", ["o_orderkey", "o_custkey", "o_orderdate"])
-    customer = read_table(spark, data_dir, "customer", ["c_custkey", "c_nationkey"])
-    nation = read_table(spark, data_dir, "nation", ["n_nationkey", "n_name"])
-    part = read_table(spark, data_dir, "part", ["p_partkey", "p_name"])
-    return (li.join(orders, li.l_orderkey == orders.o_orderkey)
+def build_revenue_title_city_month(lineitem: DataFrame, orders: DataFrame, customer: DataFrame,
+                                   nation: DataFrame, part: DataFrame) -> DataFrame:
+    """Revenue by title, customer city and month through the five normalised tables."""
+    return (lineitem.join(orders, lineitem.l_orderkey == orders.o_orderkey)
             .join(customer, orders.o_custkey == customer.c_custkey)
             .join(nation, customer.c_nationkey == nation.n_nationkey)
-            .join(part, li.l_partkey == part.p_partkey)
+            .join(part, lineitem.l_partkey == part.p_partkey)
             .groupBy(F.col("p_name").alias("title"), F.col("n_name").alias("city"),
                      F.month("o_orderdate").alias("month"))
             .agg(F.sum(cents("l_extendedprice")).alias("revenue")))
 
 
+def revenue_title_city_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue by title, customer city and month from the normalised tables."""
+    return build_revenue_title_city_month(
+        read_table(spark, data_dir, "lineitem", ["l_orderkey", "l_partkey", "l_extendedprice"]),
+        read_table(spark, data_dir, "orders", ["o_orderkey", "o_custkey", "o_orderdate"]),
+        read_table(spark, data_dir, "customer", ["c_custkey", "c_nationkey"]),
+        read_table(spark, data_dir, "nation", ["n_nationkey", "n_name"]),
+        read_table(spark, data_dir, "part", ["p_partkey", "p_name"]))
+
+
 def revenue_title_city_month_from_star(spark: SparkSession, star: dict[str, str]) -> DataFrame:
     """The same report over the star: three dimension joins instead of five table joins."""
     fact = spark.read.parquet(star["fact_sales"])
