@@ -28,11 +28,16 @@ def id_list(text: F.Column) -> F.Column:
     return F.when(inner == "", F.array().cast("array<string>")).otherwise(F.split(inner, ","))
 
 
+def read_review_csv(spark: SparkSession, csv_paths: str | list[str], null_value: str | None = None) -> DataFrame:
+    """Review CSV files read with the declared schema, the similar-product list as an array."""
+    rows = read_csv_typed(spark, csv_paths, REVIEW_CSV_SCHEMA, multiline=True, null_value=null_value)
+    return rows.withColumn("similar_product_ids", id_list(F.col("similar_product_ids")))
+
+
 def convert_to_columnar(spark: SparkSession, csv_paths: str | list[str], out: str, compression: str = "zstd",
                         null_value: str | None = None) -> DataFrame:
     """Load review CSV files with the declared schema into a compressed Parquet table at ``out``."""
-    rows = read_csv_typed(spark, csv_paths, REVIEW_CSV_SCHEMA, multiline=True, null_value=null_value)
-    typed = rows.withColumn("similar_product_ids", id_list(F.col("similar_product_ids")))
+    typed = read_review_csv(spark, csv_paths, null_value)
     typed.write.mode("overwrite").option("compression", compression).parquet(out)
     return spark.read.parquet(out)
 
