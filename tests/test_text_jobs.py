@@ -61,3 +61,17 @@ def test_word_count_against_python(spark, odd):
     want = Counter(t for r in posts.select("text").collect() if r.text for t in re.split(r"[ \t\n]+", r.text) if t)
     got = {r.token: r.occurrences for r in forum.word_count(posts, "text").collect()}
     assert got == dict(want)
+
+
+def test_proper_noun_count_against_python(spark, odd):
+    import html
+    import re
+    posts = spark.read.parquet(f"{odd}/forum_posts.parquet")
+    want = Counter()
+    for r in posts.select("text").collect():
+        if r.text is None:
+            continue
+        plain = re.sub(r"<[^>]*>", " ", html.unescape(r.text) if "&" in r.text else r.text)
+        want.update(w for w in re.findall(r"[A-Za-z][A-Za-z'\-]*", plain) if w[0].isupper())
+    got = {r.word: r.occurrences for r in forum.proper_noun_count(spark, odd).collect()}
+    assert got == dict(want)
