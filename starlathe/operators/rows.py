@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starlathe.session import work_root
+
 
 def _cols(cols: Sequence[Column | str]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
@@ -42,7 +44,8 @@ def _bucket_of(key: Column, bounds: list[Column], base: int = 0) -> Column:
 
 
 def dense_number(df: DataFrame, order: Sequence[Column | str], name: str, start: int = 1,
-                 partitions: int | None = None, sample_per_bucket: int = 20) -> DataFrame:
+                 partitions: int | None = None, sample_per_bucket: int = 20,
+                 materialize: bool = True) -> DataFrame:
     """Add ``name`` numbering the rows ``start, start+1, ...`` in ``order`` without gaps.
 
     A plain ``row_number()`` over the whole table runs in one task. Here a small sorted
@@ -51,10 +54,17 @@ def dense_number(df: DataFrame, order: Sequence[Column | str], name: str, start:
     each range is shifted by the row count of all earlier ranges. Rows that tie on
     ``order`` are spread by a hash of the whole row, so a hot value does not fill one task;
     their relative numbering is arbitrary.
+
+    Sizing the ranges reads the input three times before numbering it, so with
+    ``materialize`` the input is first checkpointed to the session's shared checkpoint
+    folder: an expensive upstream join runs once, and a lost executor does not re-run it.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keyed = df.withColumn("_tie", F.xxhash64(*[F.col(c) for c in df.columns]))
+    if materialize:
+        work_root(spark)
+        keyed = keyed.checkpoint(eager=True)
     order_cols = _cols(order) + [F.col("_tie")]
     names = [f"_k{i}" for i in range(len(order_cols))]
     key_types = keyed.select(*[c.alias(k) for c, k in zip(order_cols, names)]).schema

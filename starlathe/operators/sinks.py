@@ -7,12 +7,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from starlathe.session import scoped_conf
+
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", compression: str = "snappy") -> None:
     """Write or replace a Parquet table."""
     df.write.mode(mode).option("compression", compression).parquet(path)
 
 
+# A partitioned write costs a file per folder per task, whatever the bytes. Adaptive
+# execution would merge a small rebalance into one task (partitions of at least 1 MB), which
+# then opens every folder in turn; a smaller floor keeps such writes spread over the cores.
+# Large inputs are unaffected: their partitions are sized by the advisory partition size.
+PARTITIONED_WRITE_CONF = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k"}
+
+
 def write_partitioned(df: DataFrame, path: str, by: Sequence[str], mode: str = "overwrite",
                       dynamic: bool = True) -> None:
     """Write one folder per value of ``by``.
@@ -26,7 +35,8 @@ def write_partitioned(df: DataFrame, path: str, by: Sequence[str], mode: str = "
     writer = df.hint("rebalance", *by).write.mode(mode).partitionBy(*by)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+    with scoped_conf(df.sparkSession, PARTITIONED_WRITE_CONF):
+        writer.parquet(path)
 
 
 def write_csv(df: DataFrame, path: str, quote_all: bool = True, single_file: bool = False,
