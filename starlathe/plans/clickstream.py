@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starlathe.functions.time import epoch_to_timestamp
 from starlathe.operators.rows import count_flags_at_or_after
+from starlathe.operators.views import register_sql_function, sql_over_views
 from starlathe.sources.tables import read_table
 
 PLAY = "NextSong"
@@ -43,6 +44,43 @@ def plays_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
             .orderBy("hour"))
 
 
+# DuckDB SQL of the Spark SQL version below: the same report as plays_by_hour.
+PLAYS_BY_HOUR_SQL_SQL = PLAYS_BY_HOUR_SQL
+
+# Spark SQL of the plays-per-hour report: the event table is a named view and the hour of
+# an epoch-millisecond time is a registered SQL function, as an analyst would write it.
+PLAYS_BY_HOUR_SPARK_SQL = """
+SELECT epoch_hour_of_day(ts) AS hour, count(*) AS plays
+FROM activity_log WHERE page = 'NextSong'
+GROUP BY epoch_hour_of_day(ts) ORDER BY hour
+"""
+
+
+def plays_by_hour_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays per UTC hour of the day through Spark SQL over a named view; gives the same rows
+    as :func:`plays_by_hour`."""
+    register_sql_function(spark, "epoch_hour_of_day", "ms BIGINT", "INT", "hour(timestamp_millis(ms))")
+    return sql_over_views(spark, {"activity_log": _events(spark, data_dir, ["page", "ts"])}, PLAYS_BY_HOUR_SPARK_SQL)
+
+
+GUEST_USER_PROFILE_SQL = """
+SELECT auth, level, count(*) AS events, count(DISTINCT sessionId) AS sessions,
+       count(*) FILTER (WHERE page = 'NextSong') AS plays
+FROM listen_events WHERE userId = ''
+GROUP BY auth, level
+"""
+
+
+def guest_user_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the empty user id stands for: events, sessions and plays per login state and level
+    among rows whose user id is empty (logged-out and guest visitors)."""
+    return (_events(spark, data_dir, ["auth", "level", "page", "sessionId", "userId"])
+            .where(F.col("userId") == "")
+            .groupBy("auth", "level")
+            .agg(F.count(F.lit(1)).alias("events"), F.count_distinct("sessionId").alias("sessions"),
+                 F.count_if(F.col("page") == PLAY).alias("plays")))
+
+
 TOP_ARTIST_SQL = """
 SELECT artist, count(*) AS plays FROM listen_events
 WHERE page = 'NextSong' AND artist IS NOT NULL

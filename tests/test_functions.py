@@ -60,3 +60,32 @@ def test_tokens_and_tags(spark):
     tags = df.select(annotate_tokens("t").alias("a")).first().a
     assert [(x.result, x.metadata["word"]) for x in tags] == [
         ("NNP", "Ann"), ("NN", "met"), ("NNPS", "Bob's"), ("NN", "dogs"), ("NN", "in"), ("NNPS", "Paris")]
+
+
+def test_python_functions_as_expressions(spark):
+    from pyspark.sql import functions as F
+
+    from starlathe.functions.udfs import map_rows, map_to_columns, udf_map, udf_scalar
+    df = spark.createDataFrame([(1, "a=1;b=2"), (2, "b=3"), (3, None)], "id int, kv string")
+    doubled = udf_scalar(lambda x: None if x is None else x * 2, "int")
+    assert [r[0] for r in df.orderBy("id").select(doubled("id")).collect()] == [2, 4, 6]
+    as_text = udf_scalar(lambda x: f"#{x}")
+    assert df.select(as_text("id")).schema[0].dataType.simpleString() == "string"
+    pairs = udf_map(lambda s: None if s is None else dict(p.split("=") for p in s.split(";")))
+    wide = map_to_columns(df.withColumn("m", pairs("kv")), "m", ["a", "b"]).orderBy("id")
+    assert [(r.id, r.a, r.b) for r in wide.collect()] == [(1, "1", "2"), (2, None, "3"), (3, None, None)]
+    mapped = map_rows(df, lambda r: {"id": r["id"], "n": 0 if r["kv"] is None else len(r["kv"])}, "id int, n int")
+    assert sorted(tuple(r) for r in mapped.collect()) == [(1, 7), (2, 3), (3, 0)]
+    assert mapped.where(F.col("n") > 0).count() == 2
+
+
+def test_sql_over_views_and_registered_functions(spark):
+    from starlathe.operators.views import register_sql_function, sql_over_views
+    df = spark.createDataFrame([(1, 10), (2, 20), (3, 30)], "k int, v int")
+    register_sql_function(spark, "twice", "x INT", "INT", "x * 2")
+    big = sql_over_views(spark, {"t": df}, "SELECT k, twice(v) AS w FROM t WHERE v > 10")
+    on_view = sql_over_views(spark, {"big": big}, "SELECT sum(w) AS s FROM big")
+    assert on_view.first().s == 100
+    # replacing a view later does not change an analysed result
+    spark.createDataFrame([(9, 9)], "k int, v int").createOrReplaceTempView("t")
+    assert sorted(r.w for r in big.collect()) == [40, 60]
