@@ -212,3 +212,33 @@ def trip_duration_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe trip duration and birth year."""
     return describe_columns(read_table(spark, data_dir, "bike_trips", ["tripduration", "birthyear"]),
                             ["tripduration", "birthyear"])
+
+
+STATION_DAILY_BALANCE_SQL = """
+WITH trips AS (SELECT DISTINCT ON (trip_id) * FROM bike_trips),
+moves AS (
+  SELECT from_station_id AS station_id, CAST(start_time AS DATE) AS day, 1 AS dep, 0 AS arr FROM trips
+  UNION ALL
+  SELECT to_station_id, CAST(end_time AS DATE), 0, 1 FROM trips)
+SELECT station_id, day, sum(dep) AS departures, sum(arr) AS arrivals, sum(arr) - sum(dep) AS net
+FROM moves GROUP BY 1, 2
+"""
+
+
+def station_daily_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and day, departures, arrivals and their balance (arrivals minus departures),
+    to find stations that empty or fill up. A trip exported twice counts once.
+
+    Departures and arrivals are stacked as rows and summed in one aggregation, so there is no
+    join between two grouped tables.
+    """
+    trips = (read_table(spark, data_dir, "bike_trips",
+                        ["trip_id", "from_station_id", "to_station_id", "start_time", "end_time"])
+             .dropDuplicates(["trip_id"]))
+    moves = trips.select(F.col("from_station_id").alias("station_id"), F.to_date("start_time").alias("day"),
+                         F.lit(1).alias("_dep"), F.lit(0).alias("_arr")).unionByName(
+        trips.select(F.col("to_station_id").alias("station_id"), F.to_date("end_time").alias("day"),
+                     F.lit(0).alias("_dep"), F.lit(1).alias("_arr")))
+    return (moves.groupBy("station_id", "day")
+            .agg(F.sum("_dep").cast("bigint").alias("departures"), F.sum("_arr").cast("bigint").alias("arrivals"))
+            .withColumn("net", F.col("arrivals") - F.col("departures")))

@@ -103,3 +103,21 @@ def largest_responses(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
     """The ``k`` largest responses by numeric size with their endpoints (endpoints may repeat)."""
     return (_parsed(spark, data_dir).select("endpoint", "content_size")
             .orderBy(F.desc("content_size"), F.asc_nulls_first("endpoint")).limit(k))
+
+
+HOST_HOURLY_REQUESTS_SQL = f"""
+SELECT host, date_trunc('hour', date_time) AS hour, count(*) AS requests, sum(content_size) AS bytes
+FROM ({PARSE_ACCESS_LOG_SQL}) WHERE parsed
+GROUP BY 1, 2
+"""
+
+
+def host_hourly_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests and bytes sent per host and UTC hour, over the lines that parse.
+
+    A host far busier than the rest is reduced on every mapper before the shuffle (partial
+    aggregation), so its hours do not pile up in one task.
+    """
+    return (_parsed(spark, data_dir)
+            .groupBy("host", F.date_trunc("hour", "date_time").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("requests"), F.sum("content_size").alias("bytes")))
