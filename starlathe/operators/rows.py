@@ -115,3 +115,28 @@ def count_flags_at_or_after(df: DataFrame, by: Sequence[str], ts: str, flag: Col
     joined = staged.join(later, [*by, "_bucket"])
     return (joined.withColumn(name, (F.col("_later") + F.sum("_flag").over(within)).cast("bigint"))
             .drop("_bucket", "_flag", "_later"))
+
+
+def previous_row(df: DataFrame, by: Sequence[str], order: Sequence[Column | str], values: Sequence[str],
+                 name: str, bucket: Column) -> DataFrame:
+    """Add ``name``: a struct of ``values`` from the previous row of the same ``by`` key in
+    ``order`` (a ``lag`` by one), NULL for a key's first row.
+
+    ``order`` must break ties, and ``bucket`` must be a coarse expression that never decreases
+    along ``order`` (such as the hour of the time column). Rows are looked back at only inside
+    one bucket of one key; a bucket's first row takes the last row of the key's previous
+    non-empty bucket from a small per-(key, bucket) table. So a key holding a large share of
+    the rows is spread over as many tasks as it has buckets.
+    """
+    order_cols = _cols(order)
+    payload = F.struct(*[F.col(v) for v in values])
+    staged = df.withColumn("_bucket", bucket)
+    last_per_bucket = (staged.groupBy(*by, "_bucket")
+                       .agg(F.max_by(payload, F.struct(*order_cols)).alias("_last")))
+    carried = last_per_bucket.select(
+        *by, "_bucket", F.lag("_last").over(Window.partitionBy(*by).orderBy("_bucket")).alias("_carry"))
+    within = Window.partitionBy(*by, "_bucket").orderBy(*order_cols)
+    looked = staged.withColumn("_prev", F.lag(payload).over(within))
+    return (looked.join(carried, [*by, "_bucket"])
+            .withColumn(name, F.coalesce(F.col("_prev"), F.col("_carry")))
+            .drop("_bucket", "_prev", "_carry"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlathe.functions.time import epoch_to_timestamp
-from starlathe.operators.rows import count_flags_at_or_after
+from starlathe.operators.rows import count_flags_at_or_after, previous_row
 from starlathe.operators.views import register_sql_function, sql_over_views
 from starlathe.sources.tables import read_table
 
@@ -273,3 +273,31 @@ def log_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.coalesce(F.sum(F.when(F.col("d") < F.col("file_date"), F.col("n"))), F.lit(0)).alias("late_rows"))
             .select("source_file", "file_date", F.col("rows").cast("bigint"), "min_ts", "max_ts",
                     F.col("late_rows").cast("bigint")))
+
+
+USER_LEVEL_CHANGES_SQL = """
+WITH e AS (
+  SELECT userId, ts, sessionId, itemInSession, level,
+         lag(level) OVER (PARTITION BY userId ORDER BY ts, sessionId, itemInSession, page, level) AS prev
+  FROM listen_events WHERE userId <> '')
+SELECT TRY_CAST(userId AS INTEGER) AS user_id, ts, sessionId AS session_id, prev AS from_level, level AS to_level
+FROM e WHERE prev IS NOT NULL AND level IS NOT NULL AND prev <> level
+"""
+
+
+def user_level_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each switch of a logged-in user between subscription levels (free, paid), with the event
+    where the new level first shows.
+
+    Events are ordered per user by time, session, item and page. The previous event's level is
+    looked up hour by hour (see :func:`previous_row`), so the busiest user is not windowed in
+    one task.
+    """
+    events = (_events(spark, data_dir, ["userId", "ts", "sessionId", "itemInSession", "page", "level"])
+              .where(F.col("userId") != ""))
+    order = ["ts", "sessionId", "itemInSession", "page", "level"]
+    looked = previous_row(events, ["userId"], order, ["level"], "_before", hour_bucket())
+    return (looked.where(F.col("_before.level").isNotNull() & F.col("level").isNotNull()
+                         & (F.col("_before.level") != F.col("level")))
+            .select(F.col("userId").try_cast("int").alias("user_id"), "ts", F.col("sessionId").alias("session_id"),
+                    F.col("_before.level").alias("from_level"), F.col("level").alias("to_level")))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starlathe.operators.lookups import lookup_contains, lookup_first
 from starlathe.operators.quality import QualityError, check_has_rows, check_keys, check_total
-from starlathe.operators.rows import count_flags_at_or_after, dense_number, pick_by_key
+from starlathe.operators.rows import count_flags_at_or_after, dense_number, pick_by_key, previous_row
 from starlathe.operators.upserts import insert_ignore, upsert_columns, upsert_last
 
 
@@ -119,3 +119,20 @@ def test_quality_checks_report_and_raise(spark):
     assert keys == {"primary_key": 2, "not_null": 1}
     pop = spark.createDataFrame([(1, 2, 3), (1, 1, 3), (None, 1, 1)], "m int, f int, t int")
     assert check_total(pop, "c", "sum", ["m", "f"], "t").first().observed == 2
+
+
+def test_previous_row_equals_a_lag_over_the_whole_key(spark):
+    rnd = random.Random(3)
+    rows = []
+    for i in range(3000):
+        key = "hot" if i % 3 else f"k{i % 7}"  # one key holds two thirds of the rows
+        level = rnd.choice(["free", "paid", None])
+        rows.append((key, rnd.randrange(0, 50_000), i, level))
+    df = spark.createDataFrame(rows, "k string, t bigint, seq int, level string")
+    got = previous_row(df, ["k"], ["t", "seq"], ["level"], "before", F.floor(F.col("t") / 997))
+    want = df.withColumn("before", F.lag(F.struct("level")).over(Window.partitionBy("k").orderBy("t", "seq")))
+
+    def key(r):
+        return (r.k, r.t, r.seq, r.level, None if r.before is None else (r.before.level,))
+    assert sorted(map(key, got.collect()), key=str) == sorted(map(key, want.collect()), key=str)
+    assert got.where(F.col("before").isNull()).count() == 8
