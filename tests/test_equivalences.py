@@ -1,6 +1,8 @@
 """One answer, several ways: cube = grouping sets = stacked unions; star = normalised tables;
 slices and dices are subsets of the cuboid; drill-down and roll-up sum back to it."""
 
+import math
+
 from pyspark.sql import functions as F
 
 from starlathe.plans import rentals, sales
@@ -81,3 +83,28 @@ def test_drill_down_and_roll_up_sum_back(spark, odd):
     by_city = cuboid.groupBy("day", "rating").agg(F.sum("revenue").alias("r"))
     by_country = sales.revenue_roll_up_country(spark, odd).groupBy("day", "rating").agg(F.sum("revenue").alias("r"))
     assert _key_sorted(by_city) == _key_sorted(by_country)
+
+
+def _join_subtree(plan: str, node: str) -> list[str]:
+    lines = plan.splitlines()
+    start = next(i for i, line in enumerate(lines) if node in line)
+    depth = len(lines[start]) - len(lines[start].lstrip(" :+-"))
+    subtree = []
+    for line in lines[start + 1:]:
+        if len(line) - len(line.lstrip(" :+-")) <= depth:
+            break
+        subtree.append(line)
+    return subtree
+
+
+def test_colocated_join_reads_buckets_in_place(spark, tiny):
+    from starlathe.plans import ssb
+    df = ssb.ssb_daily_revenue(spark, tiny)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    below = _join_subtree(plan, "SortMergeJoin")
+    assert below and not any("Exchange" in line for line in below), plan
+    plain = ssb.daily_revenue(ssb.ssb_fact(spark, tiny), spark.read.parquet(f"{tiny}/part.parquet").select("p_partkey"))
+    got, want = df.collect(), plain.collect()
+    assert [r.order_date for r in got] == [r.order_date for r in want]
+    # double sums in a different order differ only in the last bits
+    assert all(math.isclose(a.revenue, b.revenue, rel_tol=1e-12) for a, b in zip(got, want))
