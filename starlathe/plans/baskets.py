@@ -27,20 +27,26 @@ def basket_headers(orders: DataFrame, customers: DataFrame, lineitem: DataFrame)
                     F.col("o_orderpriority").alias("cashier_name"), F.year("o_orderdate").alias("year")))
 
 
-def first_normal_form(headers: DataFrame, lineitem: DataFrame) -> DataFrame:
+def first_normal_form(headers: DataFrame, lineitem: DataFrame, chunk: int = 100_000) -> DataFrame:
     """One row per basket element, numbered from 1 in ascending item order.
 
     Equal items of a basket are counted once per (basket, item) and expanded back into
     consecutive positions, so a basket that repeats one item many times is summarised
-    before the per-basket ordering.
+    before the per-basket ordering. The expansion runs in runs of at most ``chunk``
+    positions that are spread over tasks first, so one heavily repeated item does not make
+    one task write all its rows.
     """
     counted = (lineitem.groupBy(F.col("l_orderkey").alias("transaction_id"), F.col("l_partkey").alias("item_id"))
                .agg(F.count(F.lit(1)).alias("_n")))
     before = Window.partitionBy("transaction_id").orderBy(F.asc_nulls_first("item_id")).rowsBetween(
         Window.unboundedPreceding, -1)
     ranged = counted.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    items = ranged.select("transaction_id", "item_id",
-                          F.explode(F.sequence(F.col("_before") + 1, F.col("_before") + F.col("_n"))).alias("position"))
+    runs = ranged.select("transaction_id", "item_id", "_before", "_n",
+                         F.explode(F.sequence(F.lit(0), F.floor((F.col("_n") - 1) / chunk))).alias("_run"))
+    first = F.col("_before") + F.col("_run") * chunk + 1
+    last = F.col("_before") + F.least(F.col("_n"), (F.col("_run") + 1) * chunk)
+    items = (runs.repartition("transaction_id", "item_id", "_run")
+             .select("transaction_id", "item_id", F.explode(F.sequence(first, last)).alias("position")))
     return (headers.join(items, "transaction_id")
             .select(*HEADER_COLUMNS, F.col("position").cast("int").alias("position"), "item_id"))
 
