@@ -45,7 +45,7 @@ def _bucket_of(key: Column, bounds: list[Column], base: int = 0) -> Column:
 
 def dense_number(df: DataFrame, order: Sequence[Column | str], name: str, start: int = 1,
                  partitions: int | None = None, sample_per_bucket: int = 20,
-                 materialize: bool = True) -> DataFrame:
+                 materialize: bool = True, single_task_rows: int = 1_000_000) -> DataFrame:
     """Add ``name`` numbering the rows ``start, start+1, ...`` in ``order`` without gaps.
 
     A plain ``row_number()`` over the whole table runs in one task. Here a small sorted
@@ -58,6 +58,10 @@ def dense_number(df: DataFrame, order: Sequence[Column | str], name: str, start:
     Sizing the ranges reads the input three times before numbering it, so with
     ``materialize`` the input is first checkpointed to the session's shared checkpoint
     folder: an expensive upstream join runs once, and a lost executor does not re-run it.
+
+    When the counted input has at most ``single_task_rows`` rows, sizing ranges costs more
+    than it saves, so those rows are numbered by one ordered window in one task; the count
+    is the bound that makes this safe.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -69,6 +73,9 @@ def dense_number(df: DataFrame, order: Sequence[Column | str], name: str, start:
     names = [f"_k{i}" for i in range(len(order_cols))]
     key_types = keyed.select(*[c.alias(k) for c, k in zip(order_cols, names)]).schema
     total = keyed.count()
+    if total <= single_task_rows:
+        whole = Window.orderBy(*order_cols)
+        return keyed.withColumn(name, (F.row_number().over(whole) + F.lit(start - 1)).cast("bigint")).drop("_tie")
     fraction = min(1.0, sample_per_bucket * n / max(total, 1))
     sample = (keyed.select(*[c.alias(k) for c, k in zip(order_cols, names)])
               .sample(fraction=fraction, seed=7).orderBy(*names).collect())
