@@ -22,6 +22,24 @@ def epoch_to_timestamp(c: Column | str, unit: str = "ms", truncate: bool = False
     raise ValueError(f"unknown epoch unit {unit!r}")
 
 
+def utc_clock(c: Column | str) -> Column:
+    """The UTC wall-clock time of a timestamp, as ``timestamp_ntz``.
+
+    Calendar parts (hour, day, week, ...) and formatted text taken from the result are the
+    UTC ones whatever the session time zone: the value is built as the epoch plus the
+    timestamp's exact microseconds, never through a zone conversion.
+    """
+    micros = F.unix_micros(_col(c))
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(
+        secs=(micros / 1_000_000).cast("decimal(18,6)"))
+
+
+def utc_hour_start(c: Column | str) -> Column:
+    """The start of a timestamp's UTC hour, as a timestamp (the same instant in every zone)."""
+    micros = F.unix_micros(_col(c))
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(3_600_000_000)))
+
+
 def sas_to_date(c: Column | str) -> Column:
     """Days since 1960-01-01 to a date; fractions are dropped and NULL stays NULL."""
     return F.date_add(F.lit(SAS_EPOCH).cast("date"), F.floor(_col(c)).cast("int"))

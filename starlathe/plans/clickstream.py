@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlathe.functions.time import epoch_to_timestamp
+from starlathe.functions.time import epoch_to_timestamp, utc_clock
 from starlathe.operators.rows import count_flags_at_or_after, previous_row
 from starlathe.operators.views import register_sql_function, sql_over_views
 from starlathe.sources.tables import read_table
@@ -40,7 +40,7 @@ FROM listen_events WHERE page = 'NextSong' GROUP BY 1 ORDER BY 1
 def plays_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of song plays in each UTC hour of the day, in numeric order."""
     return (_events(spark, data_dir, ["page", "ts"]).where(F.col("page") == PLAY)
-            .groupBy(F.hour(epoch_to_timestamp("ts")).alias("hour")).agg(F.count(F.lit(1)).alias("plays"))
+            .groupBy(F.hour(utc_clock(epoch_to_timestamp("ts"))).alias("hour")).agg(F.count(F.lit(1)).alias("plays"))
             .orderBy("hour"))
 
 
@@ -59,7 +59,7 @@ GROUP BY epoch_hour_of_day(ts) ORDER BY hour
 def plays_by_hour_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays per UTC hour of the day through Spark SQL over a named view; gives the same rows
     as :func:`plays_by_hour`."""
-    register_sql_function(spark, "epoch_hour_of_day", "ms BIGINT", "INT", "hour(timestamp_millis(ms))")
+    register_sql_function(spark, "epoch_hour_of_day", "ms BIGINT", "INT", "CAST(pmod(floor(ms / 3600000), 24) AS INT)")
     return sql_over_views(spark, {"activity_log": _events(spark, data_dir, ["page", "ts"])}, PLAYS_BY_HOUR_SPARK_SQL)
 
 
@@ -138,7 +138,7 @@ def approx_daily_listeners(spark: SparkSession, data_dir: str, relative_error: f
     """
     return (_events(spark, data_dir, ["page", "userId", "ts"])
             .where((F.col("page") == PLAY) & (F.col("userId") != ""))
-            .groupBy(F.to_date(epoch_to_timestamp("ts")).alias("day"))
+            .groupBy(F.to_date(utc_clock(epoch_to_timestamp("ts"))).alias("day"))
             .agg(F.approx_count_distinct("userId", relative_error).alias("listeners")))
 
 
@@ -264,7 +264,7 @@ def log_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     is late when its UTC date is before it.
     """
     events = _events(spark, data_dir, ["source_file", "ts"])
-    per_day = (events.groupBy("source_file", F.to_date(epoch_to_timestamp("ts")).alias("d"))
+    per_day = (events.groupBy("source_file", F.to_date(utc_clock(epoch_to_timestamp("ts"))).alias("d"))
                .agg(F.count(F.lit(1)).alias("n"), F.min("ts").alias("lo"), F.max("ts").alias("hi")))
     file_date = F.to_date(F.regexp_extract("source_file", r"(\d{4}-\d{2}-\d{2})", 1))
     return (per_day.withColumn("file_date", file_date)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starlathe.functions.time import zulu_to_epoch
+from starlathe.functions.time import utc_clock, zulu_to_epoch
 from starlathe.sources.files import read_xml_records
 
 # One race element of the calendar feed.
@@ -25,4 +25,4 @@ def load_race_calendar(spark: SparkSession, path: str, row_tag: str = "Race") ->
     return races.select(F.col("_round").alias("round"), F.col("RaceName").alias("name"),
                         F.col("Country").alias("country"), F.col("CircuitName").alias("circuit_name"),
                         F.col("Date").alias("date"), F.col("Time").alias("time"), start.alias("start_epoch"),
-                        F.date_format(F.timestamp_seconds(start), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("start_utc"))
+                        F.date_format(utc_clock(F.timestamp_seconds(start)), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("start_utc"))

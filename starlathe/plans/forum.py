@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlathe.functions.text import PROPER_NOUN_TAGS, annotate_tokens, tokens, unescape_html
-from starlathe.functions.time import epoch_to_timestamp
+from starlathe.functions.time import epoch_to_timestamp, utc_clock
 from starlathe.functions.values import nan_to_null
 from starlathe.sources.files import read_ragged_json
 from starlathe.sources.tables import read_table
@@ -21,11 +21,12 @@ def clean_posts(posts: DataFrame) -> DataFrame:
     Entities are decoded exactly once (``&amp;lt;`` becomes ``&lt;``); tags and newlines stay.
     """
     stamp = epoch_to_timestamp("time", unit="s")
+    clock = utc_clock(stamp)
     return (posts.where(F.col("text").isNotNull() & (F.col("text") != ""))
             .select("id", "by", nan_to_null("parent").cast("bigint").alias("parent"),
                     unescape_html("text").alias("text"), stamp.alias("time"),
-                    F.year(stamp).alias("year"), F.month(stamp).alias("month"), F.dayofmonth(stamp).alias("day"),
-                    F.hour(stamp).alias("hour"), "type", nan_to_null("score").alias("score"),
+                    F.year(clock).alias("year"), F.month(clock).alias("month"), F.dayofmonth(clock).alias("day"),
+                    F.hour(clock).alias("hour"), "type", nan_to_null("score").alias("score"),
                     nan_to_null("descendants").alias("descendants")))
 
 

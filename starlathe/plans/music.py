@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starlathe.functions.time import epoch_to_timestamp, weekday_number
+from starlathe.functions.time import epoch_to_timestamp, utc_clock, weekday_number
 from starlathe.functions.values import hash_key
 from starlathe.operators.loads import load_dimension, load_fact, load_period
 from starlathe.operators.lookups import lookup_first
@@ -188,6 +188,8 @@ FROM listen_events WHERE page = 'NextSong'
 
 
 def time_parts(start: Column) -> list[Column]:
+    """Hour, day, ISO week, month, year and weekday (Monday 0) of a timestamp, all in UTC."""
+    start = utc_clock(start)
     return [F.hour(start).alias("hour"), F.dayofmonth(start).alias("day"), F.weekofyear(start).alias("week"),
             F.month(start).alias("month"), F.year(start).alias("year"),
             weekday_number(start, "monday0").alias("weekday")]
@@ -215,7 +217,7 @@ def match_songs(plays: DataFrame, songs: DataFrame) -> DataFrame:
 
 def songplay_id(session: str = "sessionId", start: str = "start_time") -> Column:
     """Lower-case MD5 hex of the session id text followed by the start time to the second."""
-    return hash_key(F.col(session).cast("string"), F.date_format(F.col(start), "yyyy-MM-dd HH:mm:ss"))
+    return hash_key(F.col(session).cast("string"), F.date_format(utc_clock(F.col(start)), "yyyy-MM-dd HH:mm:ss"))
 
 
 def build_fact_songplays(events: DataFrame, songs: DataFrame, how: str = "left",
@@ -229,7 +231,8 @@ def build_fact_songplays(events: DataFrame, songs: DataFrame, how: str = "left",
             "level", "song_id", "artist_id", F.col("sessionId").alias("session_id"), "location",
             F.col("userAgent").alias("user_agent")]
     if with_partitions:
-        cols += [F.year("start_time").alias("year"), F.month("start_time").alias("month")]
+        cols += [F.year(utc_clock(F.col("start_time"))).alias("year"),
+                 F.month(utc_clock(F.col("start_time"))).alias("month")]
     return matched.select(*cols)
 
 

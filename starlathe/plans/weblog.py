@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlathe.functions.time import parse_log_time
+from starlathe.functions.time import parse_log_time, utc_hour_start
 from starlathe.sources.tables import read_table
 
 # host identity user [dd/MMM/yyyy:HH:mm:ss +hhmm] "method endpoint[ protocol]" status size
@@ -119,5 +119,5 @@ def host_hourly_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     aggregation), so its hours do not pile up in one task.
     """
     return (_parsed(spark, data_dir)
-            .groupBy("host", F.date_trunc("hour", "date_time").alias("hour"))
+            .groupBy("host", utc_hour_start("date_time").alias("hour"))
             .agg(F.count(F.lit(1)).alias("requests"), F.sum("content_size").alias("bytes")))
