@@ -612,7 +612,11 @@ def session_item_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def session_item(table: DataFrame, session_id: int, item_in_session: int) -> DataFrame:
-    """Artist, song and length heard at one position of one session."""
+    """Artist, song and length heard at one position of one session.
+
+    Give it the stored table (``spark.table(name)``): the filter on the bucketing key then
+    reads a single bucket.
+    """
     return table.where((F.col("session_id") == session_id) & (F.col("item_in_session") == item_in_session))
 
 

@@ -10,11 +10,13 @@ from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC for epoch conversions, adaptive execution for
-# runtime re-planning (partition coalescing, skew-join splitting, broadcast switch),
-# and no web UI.
+# Settings every job relies on: UTC as the default zone, adaptive execution for runtime
+# re-planning (partition coalescing, skew-join splitting, broadcast switch), bucketed reads
+# kept even under a plain filter (so a keyed lookup on a bucketed query table reads one
+# bucket), and no web UI. Epoch conversions do not depend on the zone setting.
 SESSION_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -154,3 +154,21 @@ def test_first_normal_form_positions_survive_chunked_expansion(spark):
         items = sorted((i for b, i in lines if b == basket), key=lambda i: (i is not None, i or 0))
         want += [(basket, p, i) for p, i in enumerate(items, start=1)]
     assert got == want
+
+
+def test_keyed_lookup_reads_one_bucket(spark):
+    import uuid
+
+    from starlathe.operators.sinks import build_query_table
+    from starlathe.plans.music import session_item
+    from starlathe.session import new_run_folder
+    rows = [(s, i, f"artist{s % 5}", f"song{i}", float(i)) for s in range(40) for i in range(6)]
+    df = spark.createDataFrame(rows, "session_id bigint, item_in_session bigint, artist string, song string, "
+                                     "length double")
+    name = f"session_items_{uuid.uuid4().hex[:8]}"
+    table = build_query_table(df, name, new_run_folder(spark, "lookup"), ["session_id"], ["item_in_session"],
+                              buckets=8)
+    hit = session_item(table, 17, 4)
+    plan = hit._jdf.queryExecution().executedPlan().toString()
+    assert "SelectedBucketsCount: 1 out of 8" in plan, plan
+    assert [(r.artist, r.song, r.length) for r in hit.collect()] == [("artist2", "song4", 4.0)]
