@@ -14,12 +14,19 @@ from pyspark.sql import functions as F
 from starlathe.operators.rows import pick_by_key
 
 
+def insert_ignore_rows(target: DataFrame, batch: DataFrame, keys: Sequence[str],
+                       order: Sequence[Column | str]) -> DataFrame:
+    """Only the rows ``ON CONFLICT DO NOTHING`` adds: per key absent from ``target``, the first
+    batch row in ``order``. Appending them to an append-only table completes the insert
+    without rewriting what is stored; only the stored keys are read."""
+    first = pick_by_key(batch, keys, order, columns=target.columns)
+    return first.join(target.select(*keys), list(keys), "left_anti").select(*target.columns)
+
+
 def insert_ignore(target: DataFrame, batch: DataFrame, keys: Sequence[str],
                   order: Sequence[Column | str]) -> DataFrame:
     """``ON CONFLICT DO NOTHING``: stored rows win, then the first batch row per key in ``order``."""
-    first = pick_by_key(batch, keys, order, columns=target.columns)
-    fresh = first.join(target.select(*keys), list(keys), "left_anti")
-    return target.unionByName(fresh.select(*target.columns))
+    return target.unionByName(insert_ignore_rows(target, batch, keys, order))
 
 
 def upsert_last(target: DataFrame, batch: DataFrame, keys: Sequence[str],

@@ -25,7 +25,7 @@ from starlathe.operators.quality import check_has_rows, check_keys, raise_on_fai
 from starlathe.operators.rows import dense_number, pick_by_key
 from starlathe.operators.sinks import (build_query_table, create_table_if_absent, insert_by_name, reset_database,
                                        write_csv, write_partitioned)
-from starlathe.operators.upserts import insert_ignore, upsert_columns, upsert_last
+from starlathe.operators.upserts import insert_ignore, insert_ignore_rows, upsert_columns, upsert_last
 from starlathe.session import new_run_folder
 from starlathe.sources.files import json_by_name, read_csv_typed
 from starlathe.sources.tables import table_path
@@ -522,33 +522,44 @@ def _version(spark: SparkSession, root: str, name: str, df: DataFrame, step: int
     return spark.read.parquet(path)
 
 
-def load_row_batch(spark: SparkSession, state: dict[str, DataFrame], batch: DataFrame, songs: DataFrame,
-                   root: str, step: int) -> dict[str, DataFrame]:
+def _append_batch(spark: SparkSession, root: str, name: str, rows: DataFrame, step: int) -> DataFrame:
+    """Write one batch's new rows of an append-only table into the batch's own folder and read
+    the whole table back. Earlier batches are never rewritten, and rerunning a batch replaces
+    only its own folder."""
+    rows.write.mode("overwrite").parquet(f"{root}/{name}/batch={step:05d}")
+    return spark.read.parquet(f"{root}/{name}").select(*rows.columns)
+
+
+def load_row_batch(spark: SparkSession, state: dict, batch: DataFrame, songs: DataFrame,
+                   root: str, step: int) -> dict:
     """Apply one batch of log files to the keyed tables.
 
     The batch is ordered by file, time, session and item, so loading many files at once
     gives the same tables as loading them one by one. Time rows are inserted once per
-    start time, users upserted with the latest level, songplays numbered after the current
-    maximum.
+    start time and songplays numbered after the current maximum; both tables are
+    append-only, so a batch writes only its new rows. Users are upserted with the latest
+    level and written as a new version (a changed level rewrites the row).
     """
     plays = plays_of(batch).withColumn("start_time", start_time())
     times = plays.select("start_time", *time_parts(F.col("start_time")))
-    new_time = insert_ignore(state["time"], times, ["start_time"], ["start_time"])
+    new_times = insert_ignore_rows(state["time"], times, ["start_time"], ["start_time"])
     new_users = upsert_columns(state["users"], _user_rows(batch), ["user_id"], ["level"], FILE_ORDER)
-    current = state["songplays"].agg(F.max("songplay_id")).first()[0] or 0
+    current = state["songplays_max"]
     numbered = dense_number(match_songs(plays, songs), PLAY_ORDER, "songplay_id", start=current + 1)
     fresh = numbered.select("songplay_id", "start_time", F.col("userId").try_cast("int").alias("user_id"), "level",
                             "song_id", "artist_id", F.col("sessionId").alias("session_id"), "location",
                             F.col("userAgent").alias("user_agent"))
+    songplays = _append_batch(spark, root, "songplays", fresh, step)
+    added = spark.read.parquet(f"{root}/songplays/batch={step:05d}").count()
     return {
         "songs": state["songs"], "artists": state["artists"],
-        "time": _version(spark, root, "time", new_time, step),
+        "time": _append_batch(spark, root, "time", new_times, step),
         "users": _version(spark, root, "users", new_users, step),
-        "songplays": _version(spark, root, "songplays", state["songplays"].unionByName(fresh), step),
+        "songplays": songplays, "songplays_max": current + added,
     }
 
 
-def run_row_upsert_load(spark: SparkSession, events: DataFrame, catalog: DataFrame, root: str) -> dict[str, DataFrame]:
+def run_row_upsert_load(spark: SparkSession, events: DataFrame, catalog: DataFrame, root: str) -> dict:
     """Load the catalog (insert-or-ignore per song and per artist), then the log month by month
     in file order."""
     songs = insert_ignore(_empty(spark, "songs"), build_dim_songs(catalog), ["song_id"], ["song_id"])
@@ -563,6 +574,7 @@ def run_row_upsert_load(spark: SparkSession, events: DataFrame, catalog: DataFra
         "songplays": spark.createDataFrame([], "songplay_id bigint, start_time timestamp, user_id int, level string, "
                                                "song_id string, artist_id string, session_id bigint, location string, "
                                                "user_agent string"),
+        "songplays_max": 0,
     }
     month = F.regexp_extract("source_file", r"(\d{4}/\d{2})/", 1)
     batches = sorted(r[0] for r in events.select(month.alias("m")).distinct().collect())

@@ -73,3 +73,20 @@ def test_station_traffic_counts(spark):
                                   "from_station_id long, from_station_name string, to_station_id long")
     got = sorted(tuple(r) for r in bikes.build_station_traffic(trips).collect())
     assert got == [(1, "A", 2, 2), (1, "A2", 2, 2), (2, "B", 1, 1)]
+
+
+def test_row_loads_append_batches_without_losing_keys(spark, odd):
+    from pyspark.sql import functions as F
+
+    from starlathe.plans import music
+    events = music.read_log(spark, f"{odd}/listen_events.parquet")
+    songs = music.read_songs(spark, f"{odd}/song_records.parquet")
+    state = music.run_row_upsert_load(spark, events, songs, new_run_folder(spark, "row_loads"))
+    plays = events.where(F.col("page") == "NextSong")
+    n = plays.count()
+    ids = state["songplays"].agg(F.min("songplay_id"), F.max("songplay_id"), F.count_distinct("songplay_id")).first()
+    assert tuple(ids) == (1, n, n) and state["songplays_max"] == n
+    times = state["time"]
+    assert times.count() == times.select("start_time").distinct().count()
+    assert times.count() == plays.select(music.start_time()).distinct().count()
+    assert state["users"].count() == state["users"].select("user_id").distinct().count()
