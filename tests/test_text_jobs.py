@@ -41,6 +41,16 @@ def test_value_labels(spark):
                    ("i94model", "1", "Air", 1), ("i94model", "9", "Not reported", 2)]
 
 
+def test_value_blocks_end_at_the_next_block_or_the_file_end(spark):
+    # made-up label lines: the first block is never closed, the last runs to the end of the file
+    lines = ["value a", "1 = 'one'", "2 = 'two'", "value b", "x = 'ex' ;", "3 = 'outside'", "value c",
+             "7 = 'seven'", "/* note */", "8 = 'eight'"]
+    df = spark.createDataFrame(list(enumerate(lines, start=10)), "line_no long, line string")
+    got = [tuple(r) for r in travel.parse_value_labels(df).orderBy("format", "position").collect()]
+    assert got == [("a", "1", "one", 1), ("a", "2", "two", 2), ("b", "x", "ex", 1),
+                   ("c", "7", "seven", 1), ("c", "8", "eight", 2)]
+
+
 def test_clean_posts_against_python(spark, odd):
     posts = spark.read.parquet(f"{odd}/forum_posts.parquet")
     got = {r.id: r for r in forum.clean_posts(posts).collect()}
