@@ -34,7 +34,10 @@ def unescape_html(c: Column | str) -> Column:
     """Decode named and numeric HTML entities exactly once (``&amp;lt;`` becomes ``&lt;``).
 
     Spark has no entity decoder, so this is an Arrow-batched pandas UDF over Python's
-    ``html.unescape``. Text without an ampersand skips the Python call entirely.
+    ``html.unescape`` (a vectorised transfer, not per-row pickling). Spark evaluates the UDF
+    for every row of the column, whatever the surrounding condition; text without an
+    ampersand comes back unchanged, and the condition keeps NULL and plain text out of the
+    decoded result.
     """
     c = _col(c)
     return F.when(F.instr(c, "&") > 0, _unescape_udf()(c)).otherwise(c)
