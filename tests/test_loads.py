@@ -28,6 +28,18 @@ def test_period_load_replaces_only_its_month(spark):
     assert stored.where("month = 2").count() == 2 and stored.count() == 5
 
 
+def test_month_filter_reads_only_its_partition(spark):
+    target = f"{new_run_folder(spark, 'test_prune')}/t"
+    load_period(_rows(spark, (2, 1), (2, 2)), datetime.date(2026, 2, 10), target)
+    load_period(_rows(spark, (3, 1)), datetime.date(2026, 3, 10), target)
+    march = spark.read.parquet(target).where("year = 2026 AND month = 3")
+    plan = march._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(year" in plan and "(month#" in plan, plan
+    assert len(march.collect()) == 1
+    scanned = march._jdf.queryExecution().executedPlan().collectLeaves().head().metrics()
+    assert scanned.apply("numFiles").value() == 1
+
+
 def test_backfill_counts_every_month(spark):
     target = f"{new_run_folder(spark, 'test_backfill')}/t"
     rows = _rows(spark, (1, 5), (1, 6), (3, 1), (7, 1))
