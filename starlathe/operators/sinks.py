@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starlathe.session import scoped_conf
@@ -94,6 +95,18 @@ def replace_table_as(df: DataFrame, table: str, path: str) -> DataFrame:
     return spark.table(table)
 
 
+def by_bucket(df: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
+    """Cluster rows by the bucket they will be written to (``pmod(hash(keys), buckets)``, the
+    id a bucketed write uses), so each bucket normally comes from one task and gets one file.
+
+    The clustering is a rebalance: adaptive execution splits a bucket holding a large share
+    of the rows (a hot key) over several tasks, which then write a few files for that bucket,
+    rather than leaving one task to write it all.
+    """
+    bucket = F.pmod(F.hash(*[F.col(k) for k in keys]), F.lit(buckets))
+    return df.withColumn("_bucket", bucket).hint("rebalance", "_bucket").drop("_bucket")
+
+
 def build_query_table(df: DataFrame, table: str, path: str, partition_key: Sequence[str],
                       clustering: Sequence[str], buckets: int | None = None) -> DataFrame:
     """One denormalised copy per access path: bucketed on the partition key, sorted by the
@@ -104,8 +117,9 @@ def build_query_table(df: DataFrame, table: str, path: str, partition_key: Seque
     """
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (df.repartition(n, *partition_key).write.mode("overwrite").format("parquet").option("path", path)
-     .bucketBy(n, *partition_key).sortBy(*partition_key, *clustering).saveAsTable(table))
+    with scoped_conf(spark, PARTITIONED_WRITE_CONF):
+        (by_bucket(df, partition_key, n).write.mode("overwrite").format("parquet").option("path", path)
+         .bucketBy(n, *partition_key).sortBy(*partition_key, *clustering).saveAsTable(table))
     return spark.table(table)
 
 
@@ -115,9 +129,10 @@ def write_with_layout(df: DataFrame, table: str, path: str, dist_key: str, sort_
     with the same key and bucket count need no exchange, and range filters skip row groups."""
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    writer = (df.repartition(n, dist_key).write.mode("overwrite").format("parquet").option("path", path)
+    writer = (by_bucket(df, [dist_key], n).write.mode("overwrite").format("parquet").option("path", path)
               .bucketBy(n, dist_key))
     if sort_key:
         writer = writer.sortBy(*sort_key)
-    writer.saveAsTable(table)
+    with scoped_conf(spark, PARTITIONED_WRITE_CONF):
+        writer.saveAsTable(table)
     return spark.table(table)

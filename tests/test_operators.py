@@ -172,3 +172,29 @@ def test_keyed_lookup_reads_one_bucket(spark):
     plan = hit._jdf.queryExecution().executedPlan().toString()
     assert "SelectedBucketsCount: 1 out of 8" in plan, plan
     assert [(r.artist, r.song, r.length) for r in hit.collect()] == [("artist2", "song4", 4.0)]
+
+
+def test_bucketed_write_splits_a_hot_key_over_several_files(spark):
+    import collections
+    import glob
+    import re
+    import uuid
+
+    from starlathe.operators.sinks import build_query_table
+    from starlathe.session import new_run_folder, scoped_conf
+    rows = [(0 if i % 3 == 0 else i, i, "x" * 50) for i in range(30000)]  # key 0 holds a third of the rows
+    df = spark.createDataFrame(rows, "k bigint, i bigint, pad string")
+
+    def files_per_bucket(path):
+        names = glob.glob(path.replace("file:", "") + "/*.parquet")
+        return collections.Counter(re.search(r"_(\d{5})\.c\d{3}", n).group(1) for n in names)
+
+    plain = f"{new_run_folder(spark, 'bucket_files')}/t"
+    build_query_table(df, f"t_{uuid.uuid4().hex[:8]}", plain, ["k"], ["i"], buckets=8)
+    assert set(files_per_bucket(plain).values()) == {1}
+    split = f"{new_run_folder(spark, 'bucket_files')}/t"
+    with scoped_conf(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"}):
+        table = build_query_table(df, f"t_{uuid.uuid4().hex[:8]}", split, ["k"], ["i"], buckets=8)
+    hot_bucket = spark.range(1).select(F.pmod(F.hash(F.lit(0).cast("bigint")), F.lit(8))).first()[0]
+    assert files_per_bucket(split)[f"{hot_bucket:05d}"] > 1
+    assert table.where(F.col("k") == 0).count() == 10000
