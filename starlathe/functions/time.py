@@ -26,12 +26,10 @@ def utc_clock(c: Column | str) -> Column:
     """The UTC wall-clock time of a timestamp, as ``timestamp_ntz``.
 
     Calendar parts (hour, day, week, ...) and formatted text taken from the result are the
-    UTC ones whatever the session time zone: the value is built as the epoch plus the
-    timestamp's exact microseconds, never through a zone conversion.
+    UTC ones whatever the session time zone: the value is the zone-less epoch plus the
+    timestamp's exact microseconds (integer arithmetic), never a zone conversion.
     """
-    micros = F.unix_micros(_col(c))
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(
-        secs=(micros / 1_000_000).cast("decimal(18,6)"))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(c)), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
 def utc_hour_start(c: Column | str) -> Column:
