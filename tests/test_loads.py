@@ -102,3 +102,40 @@ def test_row_loads_append_batches_without_losing_keys(spark, odd):
     assert times.count() == times.select("start_time").distinct().count()
     assert times.count() == plays.select(music.start_time()).distinct().count()
     assert state["users"].count() == state["users"].select("user_id").distinct().count()
+
+
+def test_scheduled_load_twice_doubles_only_the_fact(spark, tiny):
+    import uuid
+
+    from starlathe.plans import music
+    events = music.read_log(spark, f"{tiny}/listen_events.parquet")
+    songs = music.read_songs(spark, f"{tiny}/song_records.parquet")
+    database, root = f"wh_{uuid.uuid4().hex[:8]}", new_run_folder(spark, "warehouse_twice")
+    counts = []
+    for _ in range(2):
+        report = music.run_scheduled_load(spark, events, songs, datetime.date(2026, 11, 15), database, root)
+        assert all(r.passed for r in report.collect())
+        counts.append({t: spark.table(f"{database}.{t}").count() for t in ("songplays", "users", "songs", "artists",
+                                                                            "time")})
+    first, second = counts
+    assert second["songplays"] == 2 * first["songplays"] > 0
+    assert {k: v for k, v in second.items() if k != "songplays"} == {k: v for k, v in first.items() if k != "songplays"}
+
+
+def test_row_load_replay_changes_only_songplays(spark, odd):
+    from pyspark.sql import functions as F
+
+    from starlathe.plans import music
+    events = music.read_log(spark, f"{odd}/listen_events.parquet")
+    songs = music.read_songs(spark, f"{odd}/song_records.parquet")
+    root = new_run_folder(spark, "row_replay")
+    state = music.run_row_upsert_load(spark, events, songs, root)
+    month = F.regexp_extract("source_file", r"(\d{4}/\d{2})/", 1)
+    last = events.where(month == events.select(F.max(month)).first()[0])
+    before = {t: sorted(tuple(r) for r in state[t].collect()) for t in ("time", "users")}
+    plays_before = state["songplays"].count()
+    replayed = music.load_row_batch(spark, state, last, songs, root, 99)
+    assert {t: sorted(tuple(r) for r in replayed[t].collect()) for t in ("time", "users")} == before
+    added = last.where(F.col("page") == "NextSong").count()
+    assert replayed["songplays"].count() == plays_before + added
+    assert replayed["songplays"].agg(F.max("songplay_id")).first()[0] == plays_before + added
