@@ -42,12 +42,11 @@ def map_rows(df: DataFrame, fn: Callable[[dict], dict], schema: T.StructType | s
     Runs as ``mapInPandas``: each task converts its rows in Arrow batches, so nothing
     passes through the driver and the work spreads with the input's partitions.
     """
-    out_schema = schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema)
-    names = out_schema.fieldNames()
-
     def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = [fn(r) for r in batch.to_dict("records")]
-            yield pd.DataFrame.from_records(rows, columns=names)
+            if rows:
+                # columns are matched to the schema by name
+                yield pd.DataFrame.from_records(rows)
 
-    return df.mapInPandas(apply, out_schema)
+    return df.mapInPandas(apply, schema)

@@ -77,6 +77,8 @@ def test_python_functions_as_expressions(spark):
     mapped = map_rows(df, lambda r: {"id": r["id"], "n": 0 if r["kv"] is None else len(r["kv"])}, "id int, n int")
     assert sorted(tuple(r) for r in mapped.collect()) == [(1, 7), (2, 3), (3, 0)]
     assert mapped.where(F.col("n") > 0).count() == 2
+    swapped = map_rows(df, lambda r: {"n": r["id"] * 10, "id": r["id"]}, "id int, n int")
+    assert sorted(tuple(r) for r in swapped.collect()) == [(1, 10), (2, 20), (3, 30)]
 
 
 def test_sql_over_views_and_registered_functions(spark):
