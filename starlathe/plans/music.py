@@ -21,7 +21,7 @@ from starlathe.functions.time import epoch_to_timestamp, utc_clock, weekday_numb
 from starlathe.functions.values import hash_key
 from starlathe.operators.loads import load_dimension, load_fact, load_period
 from starlathe.operators.lookups import lookup_first
-from starlathe.operators.quality import check_has_rows, check_keys, raise_on_failure
+from starlathe.operators.quality import check_has_rows, check_keys, check_written_rows, counted, raise_on_failure
 from starlathe.operators.rows import dense_number, pick_by_key
 from starlathe.operators.sinks import (build_query_table, create_table_if_absent, insert_by_name, reset_database,
                                        write_csv, write_partitioned)
@@ -277,7 +277,8 @@ def run_lake_etl(spark: SparkSession, log_path: str, song_path: str, out: str, f
     """Raw log and catalog to five Parquet tables under ``out``, then check each has rows.
 
     Songs are partitioned by year and artist, time and songplays by year and month. Every
-    write replaces the table, so a rerun never appends. Raises when a written table is empty.
+    write replaces the table, so a rerun never appends. Raises when a written table is empty;
+    the counts are taken while writing, so no table is read back for the check.
     """
     events = read_log(spark, log_path, fmt)
     songs = read_songs(spark, song_path, fmt, recursive=song_recursive)
@@ -288,13 +289,15 @@ def run_lake_etl(spark: SparkSession, log_path: str, song_path: str, out: str, f
         "time": build_dim_time(events),
         "songplays": build_fact_songplays(events, songs, how="inner", with_partitions=True),
     }
+    observed = {}
     for name, df in tables.items():
         path = f"{out}/{name}"
+        df, observed[name] = counted(df, name)
         if name in STAR_PARTITIONS:
             write_partitioned(df, path, STAR_PARTITIONS[name], dynamic=False)
         else:
             df.write.mode("overwrite").parquet(path)
-    check_has_rows({name: read_star_table(spark, out, name) for name in tables}, fail=True)
+    check_written_rows(spark, observed, fail=True)
     return {name: f"{out}/{name}" for name in tables}
 
 

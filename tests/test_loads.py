@@ -139,3 +139,17 @@ def test_row_load_replay_changes_only_songplays(spark, odd):
     added = last.where(F.col("page") == "NextSong").count()
     assert replayed["songplays"].count() == plays_before + added
     assert replayed["songplays"].agg(F.max("songplay_id")).first()[0] == plays_before + added
+
+
+def test_lake_star_fails_when_a_written_table_is_empty(spark, tiny):
+    from pyspark.sql import functions as F
+
+    from starlathe.plans import music
+    folder = new_run_folder(spark, "lake_empty")
+    # the log without any play: songplays, users and time come out empty
+    music.read_log(spark, f"{tiny}/listen_events.parquet").where(F.col("page") != "NextSong") \
+        .write.parquet(f"{folder}/log")
+    with pytest.raises(QualityError) as failure:
+        music.run_lake_etl(spark, f"{folder}/log", f"{tiny}/song_records.parquet", f"{folder}/star")
+    empty = {r["table"] for r in failure.value.report if not r["passed"]}
+    assert empty == {"songplays", "users", "time"}
