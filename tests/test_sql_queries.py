@@ -1,4 +1,4 @@
-"""Every named query that has reference SQL gives the same rows as that SQL run in DuckDB."""
+"""Every named query that has its own SQL statement gives the same rows as that SQL run in DuckDB."""
 
 import inspect
 
