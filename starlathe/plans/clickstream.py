@@ -301,3 +301,43 @@ def user_level_changes(spark: SparkSession, data_dir: str) -> DataFrame:
                          & (F.col("_before.level") != F.col("level")))
             .select(F.col("userId").try_cast("int").alias("user_id"), "ts", F.col("sessionId").alias("session_id"),
                     F.col("_before.level").alias("from_level"), F.col("level").alias("to_level")))
+
+
+SESSION_SUMMARY_SQL = """
+SELECT TRY_CAST(userId AS INTEGER) AS user_id, sessionId AS session_id, min(ts) AS first_ts, max(ts) AS last_ts,
+       count(*) AS events, count(*) FILTER (WHERE page = 'NextSong') AS plays,
+       (max(ts) - min(ts)) / 1000.0 AS length_seconds
+FROM listen_events WHERE userId <> ''
+GROUP BY userId, sessionId
+"""
+
+
+def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per logged-in session: first and last event time (epoch milliseconds), events, plays and
+    length in seconds. Sessions are grouped with a partial aggregate on every mapper, so a
+    long session or a busy user costs no more than its share of rows."""
+    events = _events(spark, data_dir, ["userId", "sessionId", "ts", "page"]).where(F.col("userId") != "")
+    return (events.groupBy("userId", "sessionId")
+            .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count(F.lit(1)).alias("events"),
+                 F.count_if(F.col("page") == PLAY).alias("plays"))
+            .select(F.col("userId").try_cast("int").alias("user_id"), F.col("sessionId").alias("session_id"),
+                    "first_ts", "last_ts", "events", "plays",
+                    ((F.col("last_ts") - F.col("first_ts")) / 1000.0).alias("length_seconds")))
+
+
+MONTHLY_LEVEL_PLAYS_SQL = """
+SELECT CAST(year(epoch_ms(ts)) AS INTEGER) AS year, CAST(month(epoch_ms(ts)) AS INTEGER) AS month, level,
+       count(*) AS plays, count(DISTINCT userId) FILTER (WHERE userId <> '') AS listeners
+FROM listen_events WHERE page = 'NextSong'
+GROUP BY 1, 2, 3
+"""
+
+
+def monthly_level_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays and distinct logged-in listeners per UTC month and subscription level (free or
+    paid at the time of the play): how much listening each tier carries."""
+    plays = _events(spark, data_dir, ["page", "ts", "level", "userId"]).where(F.col("page") == PLAY)
+    clock = utc_clock(epoch_to_timestamp("ts"))
+    return (plays.groupBy(F.year(clock).alias("year"), F.month(clock).alias("month"), "level")
+            .agg(F.count(F.lit(1)).alias("plays"),
+                 F.count_distinct(F.when(F.col("userId") != "", F.col("userId"))).alias("listeners")))

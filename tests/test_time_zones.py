@@ -11,6 +11,7 @@ QUERIES = [
     (clickstream.plays_by_hour, clickstream.PLAYS_BY_HOUR_SQL),
     (clickstream.plays_by_hour_sql, clickstream.PLAYS_BY_HOUR_SQL_SQL),
     (clickstream.log_file_audit, clickstream.LOG_FILE_AUDIT_SQL),
+    (clickstream.monthly_level_plays, clickstream.MONTHLY_LEVEL_PLAYS_SQL),
     (music.dim_time, music.DIM_TIME_SQL),
     (music.fact_songplays, music.FACT_SONGPLAYS_SQL),
     (music.music_lake_star_etl, music.MUSIC_LAKE_STAR_ETL_SQL),
