@@ -323,12 +323,10 @@ WHERE l.l_extendedprice > 90000
 """
 
 
-def big_spenders(spark: SparkSession, data_dir: str, amount: float = 90000) -> DataFrame:
-    """Customer, store, state and item of every purchase above ``amount``.
-
-    The amount filter is pushed into the line-item scan, so only large purchases reach
-    the joins.
-    """
+def _purchases_above(spark: SparkSession, data_dir: str, amount: float) -> DataFrame:
+    """Line items priced above ``amount`` whose order, customer, customer nation, supplier and
+    part exist, with the names a purchase report shows. The price filter is pushed into the
+    line-item scan, so only large purchases reach the joins."""
     li = (read_table(spark, data_dir, "lineitem", ["l_orderkey", "l_partkey", "l_suppkey", "l_extendedprice"])
           .where(F.col("l_extendedprice") > F.lit(amount)))
     orders = read_table(spark, data_dir, "orders", ["o_orderkey", "o_custkey"])
@@ -340,7 +338,48 @@ def big_spenders(spark: SparkSession, data_dir: str, amount: float = 90000) -> D
             .join(customer, orders.o_custkey == customer.c_custkey)
             .join(nation, customer.c_nationkey == nation.n_nationkey)
             .join(supplier, li.l_suppkey == supplier.s_suppkey)
-            .join(part, li.l_partkey == part.p_partkey)
-            .select(F.col("c_name").alias("customer"), F.col("s_name").alias("store"),
-                    F.col("n_name").alias("state"), F.col("p_name").alias("item"),
-                    cents("l_extendedprice").alias("amount")))
+            .join(part, li.l_partkey == part.p_partkey))
+
+
+def big_spenders(spark: SparkSession, data_dir: str, amount: float = 90000) -> DataFrame:
+    """Customer, store, state and item of every purchase above ``amount``."""
+    return _purchases_above(spark, data_dir, amount).select(
+        F.col("c_name").alias("customer"), F.col("s_name").alias("store"), F.col("n_name").alias("state"),
+        F.col("p_name").alias("item"), cents("l_extendedprice").alias("amount"))
+
+
+BIG_SPENDER_THRESHOLDS = (50000, 70000, 90000)  # purchase amounts the sweep reports on
+
+BIG_SPENDER_THRESHOLD_SWEEP_SQL = """
+WITH p AS (
+  SELECT l.l_extendedprice AS price
+  FROM lineitem l
+  JOIN orders o ON l.l_orderkey = o.o_orderkey
+  JOIN customer c ON o.o_custkey = c.c_custkey
+  JOIN nation n ON c.c_nationkey = n.n_nationkey
+  JOIN supplier s ON l.l_suppkey = s.s_suppkey
+  JOIN part pt ON l.l_partkey = pt.p_partkey
+  WHERE l.l_extendedprice > 50000)
+SELECT t.threshold, count(p.price) AS purchases,
+       CAST(SUM(CAST(p.price AS DECIMAL(18,2))) AS DECIMAL(28,2)) AS total_amount
+FROM (VALUES (50000), (70000), (90000)) t(threshold) LEFT JOIN p ON p.price > t.threshold
+GROUP BY t.threshold
+"""
+
+
+def big_spender_threshold_sweep(spark: SparkSession, data_dir: str,
+                                amounts: tuple[int, ...] = BIG_SPENDER_THRESHOLDS) -> DataFrame:
+    """Number and total of purchases above each of several amounts, in one pass: the lowest
+    amount is pushed into the scan and every amount is one conditional count and sum of a
+    single aggregate, then unpivoted to one row per amount."""
+    rows = _purchases_above(spark, data_dir, min(amounts)).select("l_extendedprice")
+    price = F.col("l_extendedprice")
+    aggs = []
+    for i, amount in enumerate(amounts):
+        above = price > F.lit(amount)
+        aggs += [F.count_if(above).alias(f"n{i}"),
+                 F.sum(F.when(above, cents(price))).cast("decimal(28,2)").alias(f"t{i}")]
+    totals = rows.agg(*aggs)
+    entries = F.array(*[F.struct(F.lit(amount).cast("int").alias("threshold"), F.col(f"n{i}").alias("purchases"),
+                                 F.col(f"t{i}").alias("total_amount")) for i, amount in enumerate(amounts)])
+    return totals.select(F.explode(entries).alias("e")).select("e.*")
