@@ -76,7 +76,8 @@ def date_parts(c: Column | str, parts: dict[str, str]) -> list[Column]:
     """Named calendar parts of a date or timestamp, e.g. ``{"hour": "hour", "week": "week"}``.
 
     Part names: hour, day (of month), day_of_year, week (ISO), month, quarter, year,
-    and weekday_<convention> for :func:`weekday_number`.
+    and weekday_<convention> for :func:`weekday_number`. Parts of a zoned ``timestamp`` follow
+    the session time zone; pass ``utc_clock(ts)`` for UTC parts.
     """
     c = _col(c)
     makers = {

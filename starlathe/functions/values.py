@@ -27,9 +27,11 @@ def hash_key(*parts: Column | str) -> Column:
 
 
 def whole_number(c: Column | str, to: str = "bigint") -> Column:
-    """Text or floating value to an integer type; fractions are dropped, bad text gives NULL."""
+    """Text or number to an integer type, rounded down (``12.9`` is 12, ``-1.5`` is -2); text
+    that is not a number, or a value out of range, gives NULL. Goes through a decimal, so
+    integers beyond 2^53 keep every digit."""
     c = _col(c)
-    return F.floor(c.try_cast("double")).try_cast(to)
+    return F.floor(c.try_cast("decimal(38,9)")).try_cast(to)
 
 
 def blank_to_null(c: Column | str) -> Column:

@@ -91,3 +91,22 @@ def test_sql_over_views_and_registered_functions(spark):
     # replacing a view later does not change an analysed result
     spark.createDataFrame([(9, 9)], "k int, v int").createOrReplaceTempView("t")
     assert sorted(r.w for r in big.collect()) == [40, 60]
+
+
+def test_whole_numbers_blanks_and_named_parts(spark):
+    import datetime
+
+    from pyspark.sql import functions as F
+
+    from starlathe.functions.time import date_parts, utc_clock
+    from starlathe.functions.values import blank_to_null, whole_number
+    df = spark.createDataFrame([("12.9",), ("-1.5",), ("9007199254740993",), ("x",), (" ",), (None,)], "t string")
+    got = [tuple(r) for r in df.select(whole_number("t"), blank_to_null("t")).collect()]
+    assert got == [(12, "12.9"), (-2, "-1.5"), (9007199254740993, "9007199254740993"), (None, "x"),
+                   (None, None), (None, None)]
+    stamp = spark.createDataFrame([(datetime.datetime(2026, 3, 1, 23, 30),)], "d timestamp_ntz")
+    parts = stamp.select(*date_parts(F.col("d"), {"h": "hour", "doy": "day_of_year", "q": "quarter",
+                                                   "wd": "weekday_iso"})).first()
+    assert tuple(parts) == (23, 60, 1, 7)
+    epoch = spark.createDataFrame([(1700000000,)], "s long").select(F.timestamp_seconds("s").alias("ts"))
+    assert epoch.select(*date_parts(utc_clock("ts"), {"h": "hour"})).first()[0] == 22

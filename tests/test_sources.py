@@ -28,3 +28,72 @@ def test_typed_csv_refuses_a_header_in_another_order(spark):
     _write(spark, folder, "state,city,total_population", ["OR,Portland,650000"])
     with pytest.raises(Exception, match="(?i)header|schema"):
         read_csv_typed(spark, folder, SCHEMA).collect()
+
+
+def _lines(spark, folder, lines, compression=None):
+    writer = spark.createDataFrame([(t,) for t in lines], "value string").coalesce(1).write
+    if compression:
+        writer = writer.option("compression", compression)
+    writer.text(folder)
+
+
+# made-up event records; the second spells its keys in another case and quotes its numbers
+EVENTS = ['{"userId": "7", "sessionId": 3, "ts": 1700000000123, "page": "Home"}',
+          '{"USERID": "8", "SessionId": "4", "TS": "1700000000456", "extra": 1}']
+EVENT_SCHEMA = T.StructType([T.StructField("userId", T.StringType()), T.StructField("sessionId", T.LongType()),
+                             T.StructField("ts", T.LongType()), T.StructField("page", T.StringType())])
+
+
+def test_json_lines_with_a_declared_schema_walk_a_tree(spark):
+    from starlathe.sources.files import read_json_lines
+    root = new_run_folder(spark, "json_tree")
+    _lines(spark, f"{root}/2026/11/a", EVENTS[:1])
+    _lines(spark, f"{root}/2026/12/b", EVENTS[:1])
+    got = read_json_lines(spark, root, EVENT_SCHEMA, recursive=True).collect()
+    assert [(r.userId, r.sessionId, r.ts, r.page) for r in got] == [("7", 3, 1700000000123, "Home")] * 2
+
+
+def test_json_by_name_ignores_key_case_and_quoted_numbers(spark):
+    from starlathe.sources.files import read_json_by_name
+    folder = new_run_folder(spark, "json_by_name")
+    _lines(spark, folder, EVENTS)
+    got = sorted(tuple(r) for r in read_json_by_name(spark, folder, EVENT_SCHEMA).collect())
+    assert got == [("7", 3, 1700000000123, "Home"), ("8", 4, 1700000000456, None)]
+
+
+def test_json_by_paths_takes_one_path_per_column(spark):
+    from starlathe.sources.files import read_json_by_paths
+    folder = new_run_folder(spark, "json_paths")
+    _lines(spark, folder, ['{"a": {"b": "x", "n": 5}, "c": [1, 2]}', '{"a": {}}'])
+    schema = T.StructType([T.StructField("b", T.StringType()), T.StructField("n", T.LongType()),
+                           T.StructField("first", T.LongType())])
+    got = sorted(read_json_by_paths(spark, folder, schema, {"b": "$.a.b", "n": "$.a.n", "first": "$.c[0]"})
+                 .collect(), key=str)
+    assert [tuple(r) for r in got] == sorted([("x", 5, 1), (None, None, None)], key=str)
+
+
+def test_text_reads_gzip_lines_and_files_are_listed(spark):
+    from starlathe.sources.files import list_files, read_text
+    root = new_run_folder(spark, "text_gzip")
+    _lines(spark, f"{root}/part1", ["a", "", "b c"], compression="gzip")
+    _lines(spark, f"{root}/part2", ["d"])
+    assert sorted(r.value for r in read_text(spark, f"{root}/*").collect()) == ["", "a", "b c", "d"]
+    listed = list_files(spark, root, glob="*.gz").collect()
+    assert len(listed) == 1 and listed[0].path.endswith(".gz") and listed[0].length > 0
+
+
+def test_csv_keeps_quoted_separators_and_newlines(spark):
+    from starlathe.sources.files import read_csv
+    folder = new_run_folder(spark, "csv_infer")
+    # made-up rows: a field holding a comma, a doubled quote and a line break
+    _lines(spark, folder, ['name,count', '"a, ""b""\nc",3', 'd,4'])
+    got = sorted(tuple(r) for r in read_csv(spark, folder, infer=True).collect())
+    assert got == [('a, "b"\nc', 3), ("d", 4)]
+
+
+def test_parquet_write_replaces_the_table(spark):
+    from starlathe.operators.sinks import write_parquet
+    path = f"{new_run_folder(spark, 'parquet_replace')}/t"
+    write_parquet(spark.range(5), path, compression="zstd")
+    write_parquet(spark.range(3), path, compression="zstd")
+    assert sorted(r.id for r in spark.read.parquet(path).collect()) == [0, 1, 2]
