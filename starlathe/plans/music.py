@@ -579,10 +579,13 @@ def run_row_upsert_load(spark: SparkSession, events: DataFrame, catalog: DataFra
                                                "user_agent string"),
         "songplays_max": 0,
     }
-    month = F.regexp_extract("source_file", r"(\d{4}/\d{2})/", 1)
-    batches = sorted(r[0] for r in events.select(month.alias("m")).distinct().collect())
-    for step, m in enumerate(batches, start=1):
-        state = load_row_batch(spark, state, events.where(month == m), catalog, root, step)
+    # one batch per month folder; the folder prefix filter reaches the scan, so a batch reads
+    # only its own files' rows where the input is laid out by file
+    folder = F.regexp_extract("source_file", r"^(.*?\d{4}/\d{2}/)", 1)
+    prefixes = sorted(r[0] for r in events.select(folder.alias("p")).distinct().collect())  # one row per month
+    for step, prefix in enumerate(prefixes, start=1):
+        rows = events.where(F.col("source_file").startswith(prefix) if prefix else folder == "")
+        state = load_row_batch(spark, state, rows, catalog, root, step)
     return state
 
 
