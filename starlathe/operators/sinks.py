@@ -64,6 +64,18 @@ def reset_database(spark: SparkSession, name: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}")
 
 
+def reset_tables(spark: SparkSession, namespace: str, specs: dict[str, tuple[T.StructType, str]]) -> None:
+    """Create ``namespace`` if needed, then drop and recreate each table empty with its schema at
+    its location (``specs``: name -> (schema, path)). Safe to repeat: a second reset gives the
+    same empty tables."""
+    reset_database(spark, namespace)
+    for name, (schema, path) in specs.items():
+        table = f"{namespace}.{name}"
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        (spark.createDataFrame([], schema).write.mode("overwrite").option("path", path).format("parquet")
+         .saveAsTable(table))
+
+
 def create_table_if_absent(spark: SparkSession, table: str, schema: T.StructType, path: str,
                            partition_by: Sequence[str] = ()) -> None:
     """``CREATE TABLE IF NOT EXISTS ... USING parquet`` at a fixed location."""

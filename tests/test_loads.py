@@ -153,3 +153,21 @@ def test_lake_star_fails_when_a_written_table_is_empty(spark, tiny):
         music.run_lake_etl(spark, f"{folder}/log", f"{tiny}/song_records.parquet", f"{folder}/star")
     empty = {r["table"] for r in failure.value.report if not r["passed"]}
     assert empty == {"songplays", "users", "time"}
+
+
+def test_reset_tables_empties_and_is_safe_to_repeat(spark, tiny):
+    import uuid
+
+    from starlathe.operators.sinks import insert_by_name, reset_tables
+    nation = spark.read.parquet(f"{tiny}/nation.parquet")
+    namespace, root = f"reset_{uuid.uuid4().hex[:8]}", new_run_folder(spark, "reset_tables")
+    specs = {"nation": (nation.schema, f"{root}/nation")}
+    reset_tables(spark, namespace, specs)
+    insert_by_name(nation, f"{namespace}.nation")
+    assert spark.table(f"{namespace}.nation").count() == nation.count()
+    reset_tables(spark, namespace, specs)
+    reset_tables(spark, namespace, specs)
+    assert spark.table(f"{namespace}.nation").count() == 0
+    insert_by_name(nation.select(*reversed(nation.columns)), f"{namespace}.nation")
+    assert sorted(tuple(r) for r in spark.table(f"{namespace}.nation").collect()) == \
+        sorted(tuple(r) for r in nation.collect())
