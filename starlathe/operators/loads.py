@@ -62,6 +62,22 @@ def backfill(rows: DataFrame, ts: str, start: datetime.date, end: datetime.date,
             .orderBy("year", "month"))
 
 
+def run_path(template: str, run_date: datetime.date) -> str:
+    """A path template filled from the run date: ``{year}``, ``{month}``, ``{day}`` (zero-padded
+    as in ``{month:02d}``) and ``{ds}`` (``yyyy-MM-dd``)."""
+    return template.format(year=run_date.year, month=run_date.month, day=run_date.day, ds=run_date.isoformat())
+
+
+def stage(spark: SparkSession, table: str, path_template: str, run_date: datetime.date,
+          read: Callable[[SparkSession, str], DataFrame], truncate: bool = False) -> str:
+    """Copy the run's input files into a staging table: fill the path from the run date, read
+    it with ``read`` (a reader bound to a declared schema), and insert by column name,
+    emptying the table first when ``truncate``. Returns the path that was staged."""
+    path = run_path(path_template, run_date)
+    insert_by_name(read(spark, path), table, overwrite=truncate)
+    return path
+
+
 def load_fact(df: DataFrame, table: str, truncate: bool = False) -> None:
     """Insert a query result into a fact table; appends by default, so two runs double the rows."""
     insert_by_name(df, table, overwrite=truncate)

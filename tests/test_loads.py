@@ -171,3 +171,28 @@ def test_reset_tables_empties_and_is_safe_to_repeat(spark, tiny):
     insert_by_name(nation.select(*reversed(nation.columns)), f"{namespace}.nation")
     assert sorted(tuple(r) for r in spark.table(f"{namespace}.nation").collect()) == \
         sorted(tuple(r) for r in nation.collect())
+
+
+def test_stage_fills_the_path_and_truncates_on_request(spark, tiny):
+    import functools
+    import uuid
+
+    from pyspark.sql import functions as F
+
+    from starlathe.operators.loads import stage
+    from starlathe.plans import music
+    from starlathe.sources.files import read_json_by_name
+    events = music.read_log(spark, f"{tiny}/listen_events.parquet")
+    root = new_run_folder(spark, "stage_files")
+    day = events.select(F.regexp_extract("source_file", r"(\d{4}-\d{2}-\d{2})", 1).alias("d")).first().d
+    rows = events.where(F.col("source_file").contains(day))
+    rows.select(F.to_json(F.struct(*events.columns)).alias("value")).write.text(f"{root}/log_data/{day}")
+    table = f"staging_{uuid.uuid4().hex[:8]}"
+    create_table_if_absent(spark, table, music.LOG_SCHEMA, f"{root}/staging")
+    read = functools.partial(read_json_by_name, schema=music.LOG_SCHEMA)
+    run = datetime.date.fromisoformat(day)
+    assert stage(spark, table, root + "/log_data/{ds}", run, read) == f"{root}/log_data/{day}"
+    stage(spark, table, root + "/log_data/{ds}", run, read)
+    assert spark.table(table).count() == 2 * rows.count()
+    stage(spark, table, root + "/log_data/{year}-{month:02d}-{day:02d}", run, read, truncate=True)
+    assert spark.table(table).count() == rows.count()
