@@ -119,22 +119,45 @@ def by_bucket(df: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
     return df.withColumn("_bucket", bucket).hint("rebalance", "_bucket").drop("_bucket")
 
 
+# Stored hash of a composite partition key: Spark prunes buckets only on a single bucket column.
+PARTITION_KEY_HASH = "_partition_key_hash"
+
+
 def build_query_table(df: DataFrame, table: str, path: str, partition_key: Sequence[str],
                       clustering: Sequence[str], buckets: int | None = None) -> DataFrame:
     """One denormalised copy per access path: bucketed on the partition key, sorted by the
     clustering columns inside each bucket.
 
-    A lookup on the full partition key reads one bucket (with bucket pruning), and rows of a
-    partition come back in clustering order without a shuffle.
+    A lookup on the full partition key (:func:`key_lookup`) reads one bucket. A composite
+    partition key is bucketed through one stored hash column of its values, because bucket
+    pruning works on a single bucket column; the table's other columns are unchanged.
     """
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    bucket_cols = list(partition_key)
+    if len(bucket_cols) > 1:
+        df = df.withColumn(PARTITION_KEY_HASH, F.xxhash64(*[F.col(c) for c in partition_key]))
+        bucket_cols = [PARTITION_KEY_HASH]
     with scoped_conf(spark, PARTITIONED_WRITE_CONF):
-        (by_bucket(df, partition_key, n).write.mode("overwrite").format("parquet").option("path", path)
-         .bucketBy(n, *partition_key).sortBy(*partition_key, *clustering).saveAsTable(table))
+        (by_bucket(df, bucket_cols, n).write.mode("overwrite").format("parquet").option("path", path)
+         .bucketBy(n, *bucket_cols).sortBy(*partition_key, *clustering).saveAsTable(table))
     return spark.table(table)
 
 
+def key_lookup(table: DataFrame, partition: dict[str, object], clustering: dict[str, object] | None = None,
+               ) -> DataFrame:
+    """Rows of a query table for one full partition key (values in the table's key order) and
+    optionally a prefix of its clustering columns; reads one bucket of a stored table."""
+    values = {**partition, **(clustering or {})}
+    condition = F.lit(True)
+    for column, value in values.items():
+        condition = condition & (F.col(column) == F.lit(value))
+    if PARTITION_KEY_HASH in table.columns:
+        key = F.xxhash64(*[F.lit(v).cast(table.schema[c].dataType) for c, v in partition.items()])
+        condition = condition & (F.col(PARTITION_KEY_HASH) == key)
+    return table.where(condition).drop(PARTITION_KEY_HASH)
+
+
 def write_with_layout(df: DataFrame, table: str, path: str, dist_key: str, sort_key: Sequence[str] = (),
                       buckets: int | None = None) -> DataFrame:
     """Store a table distributed on ``dist_key`` (bucketed) and sorted, so joins between tables

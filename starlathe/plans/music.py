@@ -23,8 +23,8 @@ from starlathe.operators.loads import load_dimension, load_fact, load_period
 from starlathe.operators.lookups import lookup_first
 from starlathe.operators.quality import check_has_rows, check_keys, check_written_rows, counted, raise_on_failure
 from starlathe.operators.rows import dense_number, pick_by_key
-from starlathe.operators.sinks import (build_query_table, create_table_if_absent, insert_by_name, reset_database,
-                                       write_csv, write_partitioned)
+from starlathe.operators.sinks import (build_query_table, create_table_if_absent, insert_by_name, key_lookup,
+                                       reset_database, write_csv, write_partitioned)
 from starlathe.operators.upserts import insert_ignore, insert_ignore_rows, upsert_columns, upsert_last
 from starlathe.session import new_run_folder
 from starlathe.sources.files import json_by_name, read_csv_typed
@@ -635,7 +635,7 @@ def session_item(table: DataFrame, session_id: int, item_in_session: int) -> Dat
     Give it the stored table (``spark.table(name)``): the filter on the bucketing key then
     reads a single bucket.
     """
-    return table.where((F.col("session_id") == session_id) & (F.col("item_in_session") == item_in_session))
+    return key_lookup(table, {"session_id": session_id}, {"item_in_session": item_in_session})
 
 
 USER_SESSION_PLAYLIST_SQL = """
@@ -649,6 +649,9 @@ ORDER BY 1, 2, 3
 """
 
 
+USER_SESSION_COLUMNS = ["user_id", "session_id", "item_in_session", "artist", "song", "first_name", "last_name"]
+
+
 def build_user_sessions(events: DataFrame) -> DataFrame:
     """One row per (user, session, item) of events naming an artist; the last write wins."""
     rows = _named_events(events).where(F.col("userId") != "").select(
@@ -664,13 +667,12 @@ def user_session_playlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Query table keyed by (user, session) and clustered by item position."""
     table = build_query_table(build_user_sessions(_log(spark, data_dir)), f"user_sessions_{uuid.uuid4().hex[:10]}",
                               new_run_folder(spark, "user_sessions"), ["user_id", "session_id"], ["item_in_session"])
-    return table.orderBy("user_id", "session_id", "item_in_session")
+    return table.select(*USER_SESSION_COLUMNS).orderBy("user_id", "session_id", "item_in_session")
 
 
 def session_playlist(table: DataFrame, user_id: int, session_id: int) -> DataFrame:
     """Artist, song and user name of one user's session, in play order."""
-    return (table.where((F.col("user_id") == user_id) & (F.col("session_id") == session_id))
-            .orderBy("item_in_session"))
+    return key_lookup(table, {"user_id": user_id, "session_id": session_id}).orderBy("item_in_session")
 
 
 SONG_LISTENERS_TABLE_SQL = """
@@ -704,7 +706,7 @@ def song_listeners_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def song_listeners(table: DataFrame, song: str) -> DataFrame:
     """Everyone who played a song, once per user id."""
-    return table.where(F.col("song") == song)
+    return key_lookup(table, {"song": song})
 
 
 # ---------------------------------------------------------------------------

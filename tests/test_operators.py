@@ -198,3 +198,21 @@ def test_bucketed_write_splits_a_hot_key_over_several_files(spark):
     hot_bucket = spark.range(1).select(F.pmod(F.hash(F.lit(0).cast("bigint")), F.lit(8))).first()[0]
     assert files_per_bucket(split)[f"{hot_bucket:05d}"] > 1
     assert table.where(F.col("k") == 0).count() == 10000
+
+
+def test_composite_key_lookup_reads_one_bucket(spark):
+    import uuid
+
+    from starlathe.operators.sinks import build_query_table
+    from starlathe.plans.music import session_playlist
+    from starlathe.session import new_run_folder
+    rows = [(u, s, i, f"artist{u}", f"song{i}", "first", "last") for u in range(12) for s in range(5) for i in range(4)]
+    df = spark.createDataFrame(rows, "user_id int, session_id bigint, item_in_session bigint, artist string, "
+                                     "song string, first_name string, last_name string")
+    table = build_query_table(df, f"user_sessions_{uuid.uuid4().hex[:8]}", new_run_folder(spark, "lookup2"),
+                              ["user_id", "session_id"], ["item_in_session"], buckets=8)
+    hit = session_playlist(table, 3, 2)
+    assert [(r.item_in_session, r.artist) for r in hit.collect()] == [(i, "artist3") for i in range(4)]
+    assert hit.columns == df.columns
+    text = spark.sparkContext._jvm.PythonSQLUtils.explainString(hit._jdf.queryExecution(), "formatted")
+    assert "SelectedBucketsCount: 1 out of 8" in text, text
