@@ -147,3 +147,27 @@ def previous_row(df: DataFrame, by: Sequence[str], order: Sequence[Column | str]
     return (looked.join(carried, [*by, "_bucket"])
             .withColumn(name, F.coalesce(F.col("_prev"), F.col("_carry")))
             .drop("_bucket", "_prev", "_carry"))
+
+
+def dense_index(df: DataFrame, name: str, start: int = 1) -> DataFrame:
+    """Add ``name`` numbering the rows ``start, start+1, ...`` without gaps, in no particular
+    order, and without a shuffle or sort.
+
+    The input is checkpointed to the session's shared folder so its partitions and their row
+    order are fixed; a small per-partition count gives each partition its offset, and a row's
+    number is that offset plus its position inside the partition. Use it for surrogate keys
+    that need not follow any order; :func:`dense_number` numbers in a given order.
+    """
+    spark = df.sparkSession
+    work_root(spark)
+    fixed = df.checkpoint(eager=True)
+    counts = dict(fixed.groupBy(F.spark_partition_id().alias("p")).agg(F.count(F.lit(1)).alias("n")).collect())
+    offsets, running = [], start
+    for p in sorted(counts):  # one entry per input partition
+        offsets += [F.lit(p), F.lit(running)]
+        running += counts[p]
+    if not offsets:
+        return fixed.withColumn(name, F.lit(None).cast("bigint"))
+    offset = F.element_at(F.create_map(*offsets), F.spark_partition_id())
+    position = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    return fixed.withColumn(name, (offset + position).cast("bigint"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starlathe.functions.time import date_key, is_weekend
 from starlathe.functions.values import cents
-from starlathe.operators.rows import dense_number
+from starlathe.operators.rows import dense_index, dense_number
 from starlathe.session import new_run_folder
 from starlathe.sources.tables import read_table
 
@@ -144,7 +144,8 @@ def build_fact_sales(lineitem: DataFrame, orders: DataFrame, customers: DataFram
     """One row per line item whose order, customer, part and supplier are in the dimensions.
 
     Dimension keys replace the natural keys; ``sales_key`` numbers rows from
-    ``key_offset + 1`` without gaps, so an append continues after the current maximum.
+    ``key_offset + 1`` without gaps and in no particular order (no sort of the fact), so an
+    append continues after the current maximum.
     """
     rows = (lineitem.join(orders, lineitem.l_orderkey == orders.o_orderkey)
             .join(customers.select("customer_key", "customer_id"), F.col("o_custkey") == F.col("customer_id"))
@@ -152,8 +153,7 @@ def build_fact_sales(lineitem: DataFrame, orders: DataFrame, customers: DataFram
             .join(stores.select("store_key", "store_id"), F.col("l_suppkey") == F.col("store_id"))
             .select(date_key(F.to_date("o_orderdate")).alias("date_key"), "customer_key", "movie_key", "store_key",
                     cents("l_extendedprice").alias("sales_amount"), "l_orderkey", "l_linenumber"))
-    keyed = dense_number(rows, ["l_orderkey", "l_linenumber", "movie_key", "store_key"], "sales_key",
-                         start=key_offset + 1)
+    keyed = dense_index(rows.drop("l_orderkey", "l_linenumber"), "sales_key", start=key_offset + 1)
     return keyed.select("sales_key", "date_key", "customer_key", "movie_key", "store_key", "sales_amount")
 
 
@@ -190,8 +190,7 @@ def build_rental_star(spark: SparkSession, data_dir: str, out: str,
 def append_fact_sales(spark: SparkSession, fact_path: str, new_rows: DataFrame) -> None:
     """Append fact rows whose ``sales_key`` continues after the stored maximum."""
     current = spark.read.parquet(fact_path).agg(F.max("sales_key")).first()[0] or 0
-    keyed = dense_number(new_rows, ["date_key", "customer_key", "movie_key", "store_key"], "sales_key",
-                         start=current + 1)
+    keyed = dense_index(new_rows, "sales_key", start=current + 1)
     keyed.select("sales_key", "date_key", "customer_key", "movie_key", "store_key", "sales_amount") \
         .write.mode("append").parquet(fact_path)
 

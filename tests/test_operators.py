@@ -216,3 +216,11 @@ def test_composite_key_lookup_reads_one_bucket(spark):
     assert hit.columns == df.columns
     text = spark.sparkContext._jvm.PythonSQLUtils.explainString(hit._jdf.queryExecution(), "formatted")
     assert "SelectedBucketsCount: 1 out of 8" in text, text
+
+
+def test_dense_index_is_gap_free_over_many_partitions(spark):
+    from starlathe.operators.rows import dense_index
+    df = spark.range(0, 5000).repartition(7).withColumn("v", F.col("id") % 3)
+    keys = [r.k for r in dense_index(df, "k", start=11).collect()]
+    assert sorted(keys) == list(range(11, 11 + 5000))
+    assert dense_index(spark.range(0), "k").collect() == []
