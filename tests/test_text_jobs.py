@@ -85,3 +85,15 @@ def test_proper_noun_count_against_python(spark, odd):
         want.update(w for w in re.findall(r"[A-Za-z][A-Za-z'\-]*", plain) if w[0].isupper())
     got = {r.word: r.occurrences for r in forum.proper_noun_count(spark, odd).collect()}
     assert got == dict(want)
+
+
+def test_value_labels_read_from_the_text_file(spark):
+    from starlathe.session import new_run_folder
+    # made-up label file, written as a single text file so that file order is line order
+    lines = ["/* header */", "value $i94prtl", "  'AAA' = 'ALPHA, AK'", "  'BBB' = 'BETA, BC' ;",
+             "value i94model", "1 = 'Air'", "9 = 'Not reported' ;"]
+    folder = new_run_folder(spark, "label_file")
+    spark.createDataFrame([(x,) for x in lines], "value string").coalesce(1).write.text(folder)
+    got = [tuple(r) for r in travel.read_value_labels(spark, folder).orderBy("format", "position").collect()]
+    assert got == [("$i94prtl", "AAA", "ALPHA, AK", 1), ("$i94prtl", "BBB", "BETA, BC", 2),
+                   ("i94model", "1", "Air", 1), ("i94model", "9", "Not reported", 2)]
