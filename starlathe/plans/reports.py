@@ -23,3 +23,9 @@ def count_rows(tables: dict[str, DataFrame]) -> DataFrame:
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count of each raw input table, as a load report."""
     return count_rows({name: read_table(spark, data_dir, name, []) for name in RAW_TABLES})
+
+
+def count_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Occurrences of each distinct whole line of text files (gzip included), compared exactly:
+    a map-reduce count, reduced on every mapper before the shuffle."""
+    return spark.read.text(path).groupBy(F.col("value").alias("line")).agg(F.count(F.lit(1)).alias("occurrences"))

@@ -97,3 +97,12 @@ def test_parquet_write_replaces_the_table(spark):
     write_parquet(spark.range(5), path, compression="zstd")
     write_parquet(spark.range(3), path, compression="zstd")
     assert sorted(r.id for r in spark.read.parquet(path).collect()) == [0, 1, 2]
+
+
+def test_identical_lines_are_counted_exactly(spark):
+    from starlathe.plans.reports import count_lines
+    folder = new_run_folder(spark, "count_lines")
+    _lines(spark, f"{folder}/a", ["Song A", "Song A", "song a", " Song A"], compression="gzip")
+    _lines(spark, f"{folder}/b", ["Song A", ""])
+    got = {r.line: r.occurrences for r in count_lines(spark, f"{folder}/*").collect()}
+    assert got == {"Song A": 3, "song a": 1, " Song A": 1, "": 1}
