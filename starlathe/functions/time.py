@@ -105,6 +105,14 @@ def zulu_to_epoch(date: Column | str, time: Column | str) -> Column:
     return F.unix_seconds(stamp)
 
 
+def parse_datetime(c: Column | str, fmt: str | None = None, as_date: bool = False) -> Column:
+    """Text to a timestamp (ISO forms unless ``fmt`` is given), or to a date with ``as_date``;
+    text that does not parse gives NULL instead of failing the job."""
+    c = _col(c)
+    stamp = F.try_to_timestamp(c, F.lit(fmt)) if fmt else F.try_to_timestamp(c)
+    return F.to_date(stamp) if as_date else stamp
+
+
 def parse_coordinate(c: Column | str) -> Column:
     """``45.12N`` or ``93.20W`` to signed degrees: N and E positive, S and W negative."""
     c = F.trim(_col(c))

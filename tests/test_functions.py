@@ -110,3 +110,15 @@ def test_whole_numbers_blanks_and_named_parts(spark):
     assert tuple(parts) == (23, 60, 1, 7)
     epoch = spark.createDataFrame([(1700000000,)], "s long").select(F.timestamp_seconds("s").alias("ts"))
     assert epoch.select(*date_parts(utc_clock("ts"), {"h": "hour"})).first()[0] == 22
+
+
+def test_datetime_text_parses_or_gives_null(spark):
+    import datetime
+
+    from starlathe.functions.time import parse_datetime
+    df = spark.createDataFrame([("2026-11-03T14:05:09",), ("2026-11-03",), ("03/11/2026 14:05",), ("junk",)], "t string")
+    iso = [r[0] for r in df.select(parse_datetime("t")).collect()]
+    assert iso[:2] == [datetime.datetime(2026, 11, 3, 14, 5, 9), datetime.datetime(2026, 11, 3)]
+    assert iso[3] is None
+    custom = [r[0] for r in df.select(parse_datetime("t", "dd/MM/yyyy HH:mm", as_date=True)).collect()]
+    assert custom == [None, None, datetime.date(2026, 11, 3), None]
