@@ -122,3 +122,11 @@ def test_datetime_text_parses_or_gives_null(spark):
     assert iso[3] is None
     custom = [r[0] for r in df.select(parse_datetime("t", "dd/MM/yyyy HH:mm", as_date=True)).collect()]
     assert custom == [None, None, datetime.date(2026, 11, 3), None]
+
+
+def test_build_session_applies_the_library_settings(spark):
+    from starlathe.session import SESSION_CONF, build_session
+    session = build_session()
+    for key, value in SESSION_CONF.items():
+        if key.startswith("spark.sql."):
+            assert session.conf.get(key) == value, key
