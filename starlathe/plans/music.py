@@ -722,17 +722,18 @@ SELECT {", ".join(EVENT_CSV_COLUMNS)} FROM listen_events WHERE artist IS NOT NUL
 """
 
 
-def consolidate_events(events: DataFrame, out: str, single_file: bool = False) -> DataFrame:
-    """Write the events that name an artist, eleven columns, as one fully quoted CSV table with
-    a header.
-
-    The table is one folder of part files, each with the header, written by all tasks in
-    parallel and read back as one table; the activity log is the largest input, so funnelling
-    it into a single file would put the whole log through one task. ``single_file`` does that
-    for small extracts. Returns the table read back with the declared column types.
+def consolidate_events(events: DataFrame, out: str, single_file_rows: int = 1_000_000) -> DataFrame:
+    """Write the events that name an artist, eleven columns, as one fully quoted CSV with a
+    header, and read it back with the declared column types.
+
+    Up to ``single_file_rows`` rows (counted first) it is a single file, written by one task,
+    which that count bounds. Beyond it the CSV is one folder of part files, each with the
+    header, written by all tasks in parallel and read back as one table: the activity log is
+    the largest input, and one file would put all of it through one task.
     """
     rows = _named_events(events).select(*EVENT_CSV_COLUMNS)
-    write_csv(rows, out, quote_all=True, single_file=single_file, null_value=CSV_NULL)
+    single = rows.count() <= single_file_rows
+    write_csv(rows, out, quote_all=True, single_file=single, null_value=CSV_NULL)
     schema = T.StructType([f for f in LOG_SCHEMA.fields if f.name in EVENT_CSV_COLUMNS])
     schema = T.StructType([schema[c] for c in EVENT_CSV_COLUMNS])
     return read_csv_typed(rows.sparkSession, out, schema, multiline=True, null_value=CSV_NULL)

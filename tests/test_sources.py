@@ -106,3 +106,21 @@ def test_identical_lines_are_counted_exactly(spark):
     _lines(spark, f"{folder}/b", ["Song A", ""])
     got = {r.line: r.occurrences for r in count_lines(spark, f"{folder}/*").collect()}
     assert got == {"Song A": 3, "song a": 1, " Song A": 1, "": 1}
+
+
+def test_event_csv_is_one_quoted_file_within_its_bound_and_parts_beyond(spark, tiny):
+    import glob
+
+    from starlathe.plans import music
+    events = music.read_log(spark, f"{tiny}/listen_events.parquet").repartition(4)
+    single = f"{new_run_folder(spark, 'events_csv')}/csv"
+    back = music.consolidate_events(events, single)
+    files = glob.glob(single.replace("file:", "") + "/*.csv")
+    assert len(files) == 1
+    with open(files[0], encoding="utf-8") as handle:
+        header = handle.readline().strip()
+    assert header.split(",")[0] == '"artist"' and header.count('"') == 2 * len(music.EVENT_CSV_COLUMNS)
+    parts = f"{new_run_folder(spark, 'events_csv')}/csv"
+    split = music.consolidate_events(events, parts, single_file_rows=10)
+    assert len(glob.glob(parts.replace("file:", "") + "/*.csv")) > 1
+    assert back.exceptAll(split).count() == 0 and split.exceptAll(back).count() == 0 and back.count() > 10
