@@ -26,9 +26,10 @@ def _events(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame
     return read_table(spark, data_dir, "listen_events", columns)
 
 
-def hour_bucket(ts: str = "ts") -> F.Column:
-    """The epoch hour of an epoch-millisecond column: a coarse, time-ordered bucket."""
-    return F.floor(F.col(ts) / HOUR_MS)
+def hour_bucket(ts: str = "ts", bucket_ms: int = HOUR_MS) -> F.Column:
+    """The epoch hour (or other ``bucket_ms`` span) of an epoch-millisecond column: a coarse,
+    time-ordered bucket. A denser log can use a finer span; results do not change."""
+    return F.floor(F.col(ts) / bucket_ms)
 
 
 PLAYS_BY_HOUR_SQL = """
@@ -187,25 +188,27 @@ FROM listen_events WHERE userId IS NOT NULL AND userId <> ''
 """
 
 
-def user_downgrade_phases(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_downgrade_phases(spark: SparkSession, data_dir: str, bucket_ms: int = HOUR_MS) -> DataFrame:
     """Each logged-in user's events with the number of downgrades at or after the event.
 
     Phase 0 means after the user's last downgrade; rows sharing a ``ts`` share a phase.
     """
     events = (_events(spark, data_dir, ["userId", "ts", "sessionId", "itemInSession", "page", "level"])
               .where(F.col("userId").isNotNull() & (F.col("userId") != "")))
-    phased = count_flags_at_or_after(events, ["userId"], "ts", F.col("page") == DOWNGRADE, "phase", hour_bucket())
+    phased = count_flags_at_or_after(events, ["userId"], "ts", F.col("page") == DOWNGRADE, "phase",
+                                     hour_bucket(bucket_ms=bucket_ms))
     return phased.select(F.col("userId").alias("user_id"), "ts", F.col("sessionId").alias("session_id"),
                          F.col("itemInSession").alias("item_in_session"), "page", "level", "phase")
 
 
-def _visit_stretches(spark: SparkSession, data_dir: str, rows_order: bool) -> DataFrame:
+def _visit_stretches(spark: SparkSession, data_dir: str, rows_order: bool, bucket_ms: int = HOUR_MS) -> DataFrame:
     events = (_events(spark, data_dir, ["userId", "ts", "sessionId", "itemInSession", "page"])
               .where(F.col("page").isin(PLAY, HOME)))
     order = None
     if rows_order:
         order = [F.desc("ts"), F.desc("sessionId"), F.desc("itemInSession"), F.desc("page")]
-    stretched = count_flags_at_or_after(events, ["userId"], "ts", F.col("page") == HOME, "stretch", hour_bucket(),
+    stretched = count_flags_at_or_after(events, ["userId"], "ts", F.col("page") == HOME, "stretch",
+                                        hour_bucket(bucket_ms=bucket_ms),
                                         rows_order=order)
     per_stretch = (stretched.where(F.col("page") == PLAY)
                    .groupBy("userId", "stretch").agg(F.count(F.lit(1)).alias("plays")))
@@ -222,12 +225,12 @@ SELECT avg(plays)::DOUBLE AS average_plays FROM (
 """
 
 
-def plays_between_home_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+def plays_between_home_visits(spark: SparkSession, data_dir: str, bucket_ms: int = HOUR_MS) -> DataFrame:
     """Mean number of plays per stretch between home-page visits (ties in time share a stretch).
 
     Stretches without plays are left out; all rows with an empty user id form one user.
     """
-    return _visit_stretches(spark, data_dir, rows_order=False)
+    return _visit_stretches(spark, data_dir, rows_order=False, bucket_ms=bucket_ms)
 
 
 PLAYS_BETWEEN_HOME_VISITS_ROWS_SQL = """
@@ -241,11 +244,11 @@ SELECT avg(plays)::DOUBLE AS average_plays FROM (
 """
 
 
-def plays_between_home_visits_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def plays_between_home_visits_rows(spark: SparkSession, data_dir: str, bucket_ms: int = HOUR_MS) -> DataFrame:
     """As :func:`plays_between_home_visits`, but visits are counted row by row in the ranking
     (ts, sessionId, itemInSession, newest first), so events sharing a ``ts`` fall into
     different stretches."""
-    return _visit_stretches(spark, data_dir, rows_order=True)
+    return _visit_stretches(spark, data_dir, rows_order=True, bucket_ms=bucket_ms)
 
 
 LOG_FILE_AUDIT_SQL = """
@@ -285,7 +288,7 @@ FROM e WHERE prev IS NOT NULL AND level IS NOT NULL AND prev <> level
 """
 
 
-def user_level_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_level_changes(spark: SparkSession, data_dir: str, bucket_ms: int = HOUR_MS) -> DataFrame:
     """Each switch of a logged-in user between subscription levels (free, paid), with the event
     where the new level first shows.
 
@@ -296,7 +299,7 @@ def user_level_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     events = (_events(spark, data_dir, ["userId", "ts", "sessionId", "itemInSession", "page", "level"])
               .where(F.col("userId") != ""))
     order = ["ts", "sessionId", "itemInSession", "page", "level"]
-    looked = previous_row(events, ["userId"], order, ["level"], "_before", hour_bucket())
+    looked = previous_row(events, ["userId"], order, ["level"], "_before", hour_bucket(bucket_ms=bucket_ms))
     return (looked.where(F.col("_before.level").isNotNull() & F.col("level").isNotNull()
                          & (F.col("_before.level") != F.col("level")))
             .select(F.col("userId").try_cast("int").alias("user_id"), "ts", F.col("sessionId").alias("session_id"),

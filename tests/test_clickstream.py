@@ -52,3 +52,13 @@ def test_approximate_listeners_stay_within_five_percent(spark, odd):
     assert set(got) == set(want)
     for day, n in want.items():
         assert abs(got[day] - n) <= 0.05 * n
+
+
+def test_time_bucket_width_does_not_change_results(spark, odd):
+    from starlathe.plans import clickstream
+    minute = 60_000
+    for query in (clickstream.user_downgrade_phases, clickstream.plays_between_home_visits,
+                  clickstream.plays_between_home_visits_rows, clickstream.user_level_changes):
+        hourly = sorted(tuple(r) for r in query(spark, odd).collect())
+        by_minute = sorted(tuple(r) for r in query(spark, odd, bucket_ms=minute).collect())
+        assert hourly == by_minute, query.__name__
