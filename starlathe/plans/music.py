@@ -21,7 +21,8 @@ from starlathe.functions.time import epoch_to_timestamp, utc_clock, weekday_numb
 from starlathe.functions.values import hash_key
 from starlathe.operators.loads import load_dimension, load_fact, load_period
 from starlathe.operators.lookups import lookup_first
-from starlathe.operators.quality import check_has_rows, check_keys, check_written_rows, counted, raise_on_failure
+from starlathe.operators.quality import (check_has_rows, check_keys, check_references, check_written_rows, counted,
+                                         raise_on_failure)
 from starlathe.operators.rows import dense_number, pick_by_key
 from starlathe.operators.sinks import (build_query_table, create_table_if_absent, insert_by_name, key_lookup,
                                        reset_database, write_csv, write_partitioned)
@@ -308,6 +309,46 @@ def music_lake_star_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_star_table(spark, out, "songplays")
 
 
+SONGPLAY_REFERENCE_CHECK_SQL = f"""
+WITH sp AS ({MUSIC_LAKE_STAR_ETL_SQL}),
+plays AS (SELECT * FROM listen_events WHERE page = 'NextSong'),
+counts AS (
+  SELECT 'references_song_id' AS "check",
+         count(*) FILTER (WHERE song_id IS NOT NULL
+                          AND song_id NOT IN (SELECT song_id FROM song_records WHERE song_id IS NOT NULL)) AS n
+  FROM sp
+  UNION ALL
+  SELECT 'references_artist_id',
+         count(*) FILTER (WHERE artist_id IS NOT NULL
+                          AND artist_id NOT IN (SELECT artist_id FROM song_records WHERE artist_id IS NOT NULL))
+  FROM sp
+  UNION ALL
+  SELECT 'references_user_id',
+         count(*) FILTER (WHERE user_id IS NOT NULL AND user_id NOT IN (
+           SELECT TRY_CAST(userId AS INTEGER) FROM plays WHERE userId <> '' AND TRY_CAST(userId AS INTEGER) IS NOT NULL))
+  FROM sp
+  UNION ALL
+  SELECT 'references_start_time',
+         count(*) FILTER (WHERE start_time IS NOT NULL AND start_time NOT IN (SELECT epoch_ms(ts) FROM plays))
+  FROM sp)
+SELECT 'songplays' AS "table", "check", n AS observed, 0 AS expected, n = 0 AS passed FROM counts
+"""
+
+
+def songplay_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that every songplay of the music star refers to existing rows: its song, artist,
+    user and start time each have a row in the songs, artists, users and time tables. One
+    report row per reference, counting the songplays that point nowhere (expected 0)."""
+    events, songs = _log(spark, data_dir), _songs(spark, data_dir)
+    songplays = build_fact_songplays(events, songs, how="inner")
+    return check_references(songplays, "songplays", {
+        "song_id": (build_dim_songs(songs), "song_id"),
+        "artist_id": (build_dim_artists(songs), "artist_id"),
+        "user_id": (build_dim_users(events), "user_id"),
+        "start_time": (build_dim_time(events), "start_time"),
+    })
+
+
 STAR_SCHEMA_COLUMNS_SQL = " UNION ALL ".join(
     f"SELECT '{table}' AS table_name, {i} AS position, '{name}' AS column_name, '{dtype}' AS data_type"
     for table, cols in STAR_COLUMNS.items() for i, (name, dtype) in enumerate(cols, start=1))

@@ -224,3 +224,13 @@ def test_dense_index_is_gap_free_over_many_partitions(spark):
     keys = [r.k for r in dense_index(df, "k", start=11).collect()]
     assert sorted(keys) == list(range(11, 11 + 5000))
     assert dense_index(spark.range(0), "k").collect() == []
+
+
+def test_reference_checks_count_dangling_keys(spark):
+    from starlathe.operators.quality import check_references
+    fact = spark.createDataFrame([(1, "a"), (2, "b"), (3, None), (9, "a")], "song int, artist string")
+    songs = spark.createDataFrame([(1,), (2,), (3,)], "song int")
+    artists = spark.createDataFrame([("a",)], "artist string")
+    got = {r.check: (r.observed, r.passed) for r in check_references(
+        fact, "plays", {"song": (songs, "song"), "artist": (artists, "artist")}).collect()}
+    assert got == {"references_song": (1, False), "references_artist": (1, False)}
