@@ -84,15 +84,17 @@ def dense_number(df: DataFrame, order: Sequence[Column | str], name: str, start:
               for p in picks]
     key = F.struct(*[c.alias(k) for c, k in zip(order_cols, names)])
     tagged = keyed.withColumn("_range", _bucket_of(key, bounds))
-    counts = dict(tagged.groupBy("_range").agg(F.count(F.lit(1))).collect())
+    counts = dict(tagged.groupBy("_range").agg(F.count(F.lit(1))).collect())  # one row per range
     offsets, running = [], 0
     for r in sorted(counts):
-        offsets += [F.lit(r), F.lit(running)]
+        offsets.append((int(r), running))
         running += counts[r]
-    offset = F.element_at(F.create_map(*offsets), F.col("_range")) if offsets else F.lit(0)
+    # one row per range: broadcast the offsets rather than spelling them into the expression
+    table = F.broadcast(spark.createDataFrame(offsets, "_range int, _offset bigint"))
     within = Window.partitionBy("_range").orderBy(*order_cols)
-    return (tagged.withColumn(name, (offset + F.row_number().over(within) + F.lit(start - 1)).cast("bigint"))
-            .drop("_range", "_tie"))
+    return (tagged.join(table, "_range")
+            .withColumn(name, (F.col("_offset") + F.row_number().over(within) + F.lit(start - 1)).cast("bigint"))
+            .drop("_range", "_tie", "_offset"))
 
 
 def count_flags_at_or_after(df: DataFrame, by: Sequence[str], ts: str, flag: Column, name: str,
@@ -163,11 +165,14 @@ def dense_index(df: DataFrame, name: str, start: int = 1) -> DataFrame:
     fixed = df.checkpoint(eager=True)
     counts = dict(fixed.groupBy(F.spark_partition_id().alias("p")).agg(F.count(F.lit(1)).alias("n")).collect())
     offsets, running = [], start
-    for p in sorted(counts):  # one entry per input partition
-        offsets += [F.lit(p), F.lit(running)]
+    for p in sorted(counts):  # one row per input partition
+        offsets.append((p, running))
         running += counts[p]
     if not offsets:
         return fixed.withColumn(name, F.lit(None).cast("bigint"))
-    offset = F.element_at(F.create_map(*offsets), F.spark_partition_id())
-    position = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
-    return fixed.withColumn(name, (offset + position).cast("bigint"))
+    # the offsets table has one row per partition: broadcast it; the join keeps rows in place
+    table = F.broadcast(spark.createDataFrame(offsets, "_p int, _offset bigint"))
+    placed = fixed.select("*", F.spark_partition_id().alias("_p"),
+                          F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)).alias("_pos"))
+    return (placed.join(table, "_p").withColumn(name, (F.col("_offset") + F.col("_pos")).cast("bigint"))
+            .drop("_p", "_pos", "_offset"))
