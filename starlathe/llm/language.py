@@ -116,21 +116,20 @@ class WordScores(dict):
 
     def backed_off(self, word: str) -> np.ndarray:
         """Mean log share of the longest known n-gram that starts at each character."""
-        marked, grams = f"<{word}>", self.model.grams
-        total, found = np.zeros(len(self.model.languages)), 0
+        marked, grams, found = f"<{word}>", self.model.grams, []
         for i in range(len(marked) - 1):
             for n in range(min(LONGEST_GRAM, len(marked) - i), 0, -1):
                 row = grams.get(marked[i:i + n])
                 if row is not None:
-                    total += self.model.gram_logs[row]
-                    found += 1
+                    found.append(row)
                     break
-        return total / max(found, 1)
+        return self.model.gram_logs[found].mean(axis=0) if found else np.zeros(len(self.model.languages))
 
     def forget(self) -> None:
         """Drop the unseen words when too many have gathered."""
         if len(self) > self.known + CACHED_WORDS:
-            self.__init__(self.model)
+            self.clear()
+            self.update(self.model.words)
 
 
 def predict_text(scores: WordScores, text: str | None) -> tuple[str, float]:
