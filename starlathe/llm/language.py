@@ -67,10 +67,9 @@ def _count(frames: Iterator[pd.DataFrame], parts: Callable[[str], list[str]], we
 
 def _log_table(counts: DataFrame, languages: list[str], min_share: float) -> tuple[dict[str, int], np.ndarray]:
     """Entries with at least ``min_share`` of their kind in some language, with their log shares."""
-    kind = F.when(F.lit(True), F.col("kind"))
     totals = counts.groupBy("lang", "kind").agg(F.sum("n").alias("total"))
     shares = (counts.join(F.broadcast(totals), ["lang", "kind"])  # a row per language and n-gram length
-              .select("lang", "text", (F.col("n") / F.col("total")).alias("share"), kind.alias("kind"))
+              .select("lang", "text", (F.col("n") / F.col("total")).alias("share"))
               .where(F.col("share") >= min_share).toPandas())
     entries = {text: i for i, text in enumerate(sorted(set(shares["text"])))}
     table = np.full((len(entries), len(languages)), min_share / 10)
@@ -79,7 +78,7 @@ def _log_table(counts: DataFrame, languages: list[str], min_share: float) -> tup
     return entries, np.log(table)
 
 
-def learn_languages(labelled: DataFrame, min_share: float = 1e-5) -> LanguageModel:
+def learn_languages(labelled: DataFrame, min_share: float = 2e-6) -> LanguageModel:
     """Count the words and n-grams of every row of ``labelled`` (``text``, ``lang``).
 
     Rows with a null text or a null language teach nothing. Without any other row the model
