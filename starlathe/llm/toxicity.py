@@ -21,6 +21,7 @@ from heapq import nlargest
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
@@ -142,12 +143,14 @@ def names(word: str) -> list[str]:
     return [word, *(word[:n] + "*" for n in BEGINNINGS if len(word) > n)]
 
 
-def evidence(toxic: int, other: int, rate: float) -> float:
-    """How strongly a word speaks for toxic texts: root of the log-likelihood gain over the usual ``rate`` of them."""
-    share = toxic / max(toxic + other, 1)
-    if share <= rate:
-        return 0.0
-    return float(np.sqrt(toxic * np.log(share / rate) + (other * np.log((1 - share) / (1 - rate)) if other else 0.0)))
+def evidence(toxic: np.ndarray, other: np.ndarray, rate: float) -> np.ndarray:
+    """How strongly words speak for toxic texts: root of the log-likelihood gain over the usual ``rate`` of them.
+
+    Words are given by the numbers of toxic and other texts that hold them.
+    """
+    share = toxic / np.maximum(toxic + other, 1)
+    gain = toxic * np.log(np.maximum(share, 1e-12) / rate) + other * np.log(np.maximum(1 - share, 1e-12) / (1 - rate))
+    return np.sqrt(np.where(share > rate, np.maximum(gain, 0), 0))
 
 
 def total(found: Iterable[float]) -> float:
@@ -164,7 +167,7 @@ class ToxicModel:
     bar: float
 
 
-def labelled_words(labelled: DataFrame, characters: CharacterModel) -> pd.DataFrame:
+def labelled_words(labelled: DataFrame, characters: CharacterModel) -> pa.Table:
     """Of each labelled text: ``toxic``, the restored ``words`` and a ``family`` that near copies mostly share."""
     shared = labelled.sparkSession.sparkContext.broadcast(characters)
 
@@ -175,42 +178,53 @@ def labelled_words(labelled: DataFrame, characters: CharacterModel) -> pd.DataFr
             yield pd.DataFrame({"toxic": frame["toxic"], "words": [[w for w, n in c.items() for _ in range(min(n, STRONGEST))] for c in found],
                                 "family": [min((xxh32_intdigest(w) for w in c), default=0) for c in found]})
 
-    return labelled.mapInPandas(words, "toxic int, words array<string>, family long").toPandas()
+    return labelled.mapInPandas(words, "toxic int, words array<string>, family long").toArrow()
 
 
-def fit(rows: pd.DataFrame, characters: CharacterModel) -> ToxicModel:
+def fit(texts: pa.Table, characters: CharacterModel) -> ToxicModel:
     """Weigh the words of toxic texts; the bar is where leaving out each text in turn gives the fewest errors.
 
     Copies of a text would make its words look telling, so words are counted by family.
     """
-    held: dict[str, list[set[int]]] = {}
-    for chosen in (1, 0):
-        for words, family in rows.loc[rows["toxic"] == chosen, ["words", "family"]].itertuples(index=False):
-            for name in {n for w in set(words) for n in names(w)}:
-                if chosen or name in held:
-                    held.setdefault(name, [set(), set()])[1 - chosen].add(family)
-    families = rows.groupby("toxic")["family"].nunique()
-    if not held:
+    toxic = texts["toxic"].to_numpy().astype(bool)
+    if not toxic.any():
         return ToxicModel(characters, {}, 1.0)
-    rate = min(0.5, families[1] / families.sum())
-    counts = {name: (len(a), len(b)) for name, (a, b) in held.items()}
-    weights = {name: evidence(*n, rate) for name, n in counts.items()}
-    held.clear()
-
-    def without_own(words: list[str], toxic: int) -> float:
-        own = lambda n: evidence(counts[n][0] - toxic, max(0, counts[n][1] - 1 + toxic), rate)
-        top = nlargest(4 * STRONGEST, ((max((weights.get(n, 0.0) for n in names(w)), default=0.0), w) for w in words))
-        return total(max((own(n) for n in names(w) if n in counts), default=0.0) for _, w in top)
+    lists = texts["words"].combine_chunks()
+    flat = lists.flatten().dictionary_encode()
+    word, text = flat.indices.to_numpy(), np.repeat(np.arange(len(toxic)), lists.value_lengths().to_numpy())
+    families, family = np.unique(texts["family"].to_numpy(), return_inverse=True)
+
+    name_ids: dict[str, int] = {}
+    table = np.full((len(flat.dictionary), 1 + len(BEGINNINGS)), -1)  # the names of each word
+    in_toxic = np.zeros(len(table), bool)
+    in_toxic[word[toxic[text]]] = True
+    for toxic_first in (True, False):  # names that only other texts hold say nothing
+        for row in np.flatnonzero(in_toxic == toxic_first):
+            for i, name in enumerate(names(flat.dictionary[row].as_py())):
+                table[row, i] = name_ids.setdefault(name, len(name_ids)) if toxic_first else name_ids.get(name, -1)
+
+    def held_by(chosen: np.ndarray) -> np.ndarray:
+        """In how many families of the chosen texts each name occurs."""
+        own = chosen[text]
+        pairs = [table[word[own], i] * len(families) + family[text[own]] for i in range(table.shape[1])]
+        found = np.unique(np.concatenate([np.unique(p[p >= 0]) for p in pairs]))
+        return np.bincount(found // len(families), minlength=len(name_ids))
+
+    yes, no = held_by(toxic), held_by(~toxic)
+    rate = min(0.5, len(np.unique(family[toxic])) / len(families))
+    weight = evidence(yes, no, rate)
+    # what a text's words say if it had not been counted itself
+    best = [np.append(w, 0.0)[table].max(axis=1) for w in (evidence(yes, np.maximum(no - 1, 0), rate), evidence(np.maximum(yes - 1, 0), no, rate))]
+    own = np.where(toxic[text], best[1][word], best[0][word])
+    ends = np.searchsorted(text, np.arange(len(toxic) + 1))
+    scores = np.array([total(own[a:b]) for a, b in zip(ends, ends[1:])])
 
-    scores = np.array([without_own(w, t) for w, t in zip(rows["words"], rows["toxic"])])
     order = np.argsort(scores)
-    toxic = rows["toxic"].to_numpy()[order]
-    wrong = np.concatenate([[0], np.cumsum(toxic)]) + np.concatenate([np.cumsum((1 - toxic)[::-1])[::-1], [0]])
+    wrong = np.concatenate([[0], np.cumsum(toxic[order])]) + np.concatenate([np.cumsum(~toxic[order][::-1])[::-1], [0]])
     edges = np.concatenate([[scores.min() - 1], scores[order], [scores.max() + 1]])
-    cuts = np.where(edges[1:] > edges[:-1], wrong, len(toxic) + 1)  # equal scores cannot be parted
-    best = int(np.argmin(cuts))
-    bar = max(float(edges[best] + edges[best + 1]) / 2, 1.0)
-    return ToxicModel(characters, {name: w for name, w in weights.items() if w > bar / 20}, bar)
+    cut = int(np.argmin(np.where(edges[1:] > edges[:-1], wrong, len(toxic) + 1)))  # equal scores cannot be parted
+    bar = max(float(edges[cut] + edges[cut + 1]) / 2, 1.0)
+    return ToxicModel(characters, {name: float(weight[i]) for name, i in name_ids.items() if weight[i] > bar / 20}, bar)
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, most_labelled: int = 10_000) -> ToxicModel:
