@@ -18,7 +18,7 @@ from starlathe.llm.packing import pack_documents, read_ranks
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` except those whose id is in ``dropped``; rows with a null id stay."""
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(dropped.select("doc_id").distinct().hint("merge"), "doc_id", "left_anti").select(docs.columns)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
