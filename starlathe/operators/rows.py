@@ -34,67 +34,14 @@ def pick_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str
     return df.groupBy(*keys).agg(pick.alias("_row")).select(*keys, *[F.col("_row")[c].alias(c) for c in columns])
 
 
-def _bucket_of(key: Column, bounds: list[Column], base: int = 0) -> Column:
-    """Index of the first bound that is >= ``key``, as a balanced tree of comparisons."""
-    if not bounds:
-        return F.lit(base)
-    mid = len(bounds) // 2
-    return (F.when(key <= bounds[mid], _bucket_of(key, bounds[:mid], base))
-            .otherwise(_bucket_of(key, bounds[mid + 1:], base + mid + 1)))
-
-
-def dense_number(df: DataFrame, order: Sequence[Column | str], name: str, start: int = 1,
-                 partitions: int | None = None, sample_per_bucket: int = 20,
-                 materialize: bool = True, single_task_rows: int = 1_000_000) -> DataFrame:
+def dense_number(df: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
     """Add ``name`` numbering the rows ``start, start+1, ...`` in ``order`` without gaps.
 
-    A plain ``row_number()`` over the whole table runs in one task. Here a small sorted
-    sample fixes range bounds once; each row's range follows from its own values (so a
-    recomputed task lands in the same range), rows are numbered inside their range, and
-    each range is shifted by the row count of all earlier ranges. Rows that tie on
-    ``order`` are spread by a hash of the whole row, so a hot value does not fill one task;
-    their relative numbering is arbitrary.
-
-    Sizing the ranges reads the input three times before numbering it, so with
-    ``materialize`` the input is first checkpointed to the session's shared checkpoint
-    folder: an expensive upstream join runs once, and a lost executor does not re-run it.
-
-    When the counted input has at most ``single_task_rows`` rows, sizing ranges costs more
-    than it saves, so those rows are numbered by one ordered window in one task; the count
-    is the bound that makes this safe.
+    The rows are sorted over all tasks and then numbered by :func:`dense_index`, partition by
+    partition, so no task ever holds them all. Rows that tie on ``order`` are spread by a hash of
+    the whole row, so a hot value does not fill one task; their relative numbering is arbitrary.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keyed = df.withColumn("_tie", F.xxhash64(*[F.col(c) for c in df.columns]))
-    if materialize:
-        work_root(spark)
-        keyed = keyed.checkpoint(eager=True)
-    order_cols = _cols(order) + [F.col("_tie")]
-    names = [f"_k{i}" for i in range(len(order_cols))]
-    key_types = keyed.select(*[c.alias(k) for c, k in zip(order_cols, names)]).schema
-    total = keyed.count()
-    if total <= single_task_rows:
-        whole = Window.orderBy(*order_cols)
-        return keyed.withColumn(name, (F.row_number().over(whole) + F.lit(start - 1)).cast("bigint")).drop("_tie")
-    fraction = min(1.0, sample_per_bucket * n / max(total, 1))
-    sample = (keyed.select(*[c.alias(k) for c, k in zip(order_cols, names)])
-              .sample(fraction=fraction, seed=7).orderBy(*names).collect())
-    picks = sorted({min(len(sample) - 1, (len(sample) * i) // n) for i in range(1, n)}) if sample else []
-    bounds = [F.struct(*[F.lit(sample[p][i]).cast(key_types[k].dataType).alias(k) for i, k in enumerate(names)])
-              for p in picks]
-    key = F.struct(*[c.alias(k) for c, k in zip(order_cols, names)])
-    tagged = keyed.withColumn("_range", _bucket_of(key, bounds))
-    counts = dict(tagged.groupBy("_range").agg(F.count(F.lit(1))).collect())  # one row per range
-    offsets, running = [], 0
-    for r in sorted(counts):
-        offsets.append((int(r), running))
-        running += counts[r]
-    # one row per range: broadcast the offsets rather than spelling them into the expression
-    table = F.broadcast(spark.createDataFrame(offsets, "_range int, _offset bigint"))
-    within = Window.partitionBy("_range").orderBy(*order_cols)
-    return (tagged.join(table, "_range")
-            .withColumn(name, (F.col("_offset") + F.row_number().over(within) + F.lit(start - 1)).cast("bigint"))
-            .drop("_range", "_tie", "_offset"))
+    return dense_index(df.orderBy(*_cols(order), F.xxhash64(*[F.col(c) for c in df.columns])), name, start)
 
 
 def count_flags_at_or_after(df: DataFrame, by: Sequence[str], ts: str, flag: Column, name: str,

@@ -21,23 +21,20 @@ def test_pick_by_key_keeps_a_whole_row_including_nulls(spark):
     assert last == {1: ("c", None), 2: ("e", "z"), 3: ("n", "n")}
 
 
-@pytest.mark.parametrize("single_task_rows", [0, 1_000_000], ids=["ranges", "one-task"])
-def test_dense_number_matches_sorting_with_ties_and_a_hot_value(spark, single_task_rows):
+def test_dense_number_matches_sorting_with_ties_and_a_hot_value(spark):
     rng = random.Random(3)
     rows = [(rng.choice([None, 1, 2, 3]) if i % 3 else 7, f"v{i % 11}", i) for i in range(3000)]
     df = spark.createDataFrame(rows, "a int, b string, id int")
-    numbered = dense_number(df, ["a", "b"], "n", start=10, partitions=6,
-                            single_task_rows=single_task_rows).collect()
+    numbered = dense_number(df, ["a", "b"], "n", start=10).collect()
     assert sorted(r.n for r in numbered) == list(range(10, 10 + len(rows)))
     ordered = sorted(numbered, key=lambda r: r.n)
     keys = [((r.a is not None, r.a or 0), r.b) for r in ordered]
     assert keys == sorted(keys)
 
 
-@pytest.mark.parametrize("single_task_rows", [0, 1_000_000], ids=["ranges", "one-task"])
-def test_dense_number_of_empty_input(spark, single_task_rows):
+def test_dense_number_of_empty_input(spark):
     df = spark.createDataFrame([], "a int")
-    assert dense_number(df, ["a"], "n", single_task_rows=single_task_rows).collect() == []
+    assert dense_number(df, ["a"], "n").collect() == []
 
 
 def _brute_flags(rows, rows_order):
