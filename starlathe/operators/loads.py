@@ -27,33 +27,47 @@ def in_month(ts: Column, run_date: datetime.date) -> Column:
     return (ts >= F.lit(start).cast("timestamp_ntz")) & (ts < F.lit(end).cast("timestamp_ntz"))
 
 
+def _read_months(rows: DataFrame, target: str) -> DataFrame:
+    """The month-partitioned table at ``target`` with the columns of ``rows``, also where it holds no row yet."""
+    schema = T.StructType([f for f in rows.schema.fields if f.name not in ("year", "month")])
+    return rows.sparkSession.read.schema(schema.add("year", T.IntegerType()).add("month", T.IntegerType())).parquet(target)
+
+
+def _replace_month(rows: DataFrame, year: int, month: int, target: str) -> None:
+    """Store ``rows`` as the whole of one month; without rows the month is stored empty."""
+    rows.drop("year", "month").hint("rebalance").write.mode("overwrite").parquet(f"{target}/year={year}/month={month}")
+
+
 def load_period(rows: DataFrame, run_date: datetime.date, target: str) -> DataFrame:
     """Store ``rows`` as the run month's partition of ``target`` (partitioned by year and month).
 
-    Only that partition is replaced; other months stay as they are, and running the same
-    date again gives the same rows. Returns the stored partition.
+    Only that partition is replaced, also when the month has no rows any more; other months stay
+    as they are, and running the same date again gives the same rows. Returns the stored partition.
     """
-    spark = rows.sparkSession
-    stamped = rows.withColumn("year", F.lit(run_date.year)).withColumn("month", F.lit(run_date.month))
-    write_partitioned(stamped, target, ["year", "month"], dynamic=True)
-    return (spark.read.parquet(target)
-            .where((F.col("year") == run_date.year) & (F.col("month") == run_date.month)))
+    _replace_month(rows, run_date.year, run_date.month, target)
+    return _read_months(rows, target).where((F.col("year") == run_date.year) & (F.col("month") == run_date.month))
 
 
 def backfill(rows: DataFrame, ts: str, start: datetime.date, end: datetime.date, target: str) -> DataFrame:
     """Load every month of ``[start, end)`` into ``target`` in one read and one partition overwrite.
 
-    Returns rows loaded per month, with 0 for months that had none.
+    Months without rows are emptied. Returns rows loaded per month, with 0 for months that had none.
     """
     spark = rows.sparkSession
     ranged = (rows.where((F.col(ts) >= F.lit(start).cast("timestamp_ntz")) & (F.col(ts) < F.lit(end).cast("timestamp_ntz")))
               .withColumn("year", F.year(ts)).withColumn("month", F.month(ts)))
     write_partitioned(ranged, target, ["year", "month"], dynamic=True)
+    filled = {(r["year"], r["month"]) for r in ranged.select("year", "month").distinct().collect()}  # a row per month
+    month = start.replace(day=1)
+    while month < end:
+        if (month.year, month.month) not in filled:
+            _replace_month(rows.limit(0), month.year, month.month, target)
+        month = month_bounds(month)[1]
     last = F.add_months(F.lit(end).cast("date"), -1)
     months = spark.range(1).select(F.explode(F.sequence(F.lit(start).cast("date"), last,
                                                         F.expr("INTERVAL 1 MONTH"))).alias("m"))
     months = months.select(F.year("m").alias("year"), F.month("m").alias("month"))
-    stored = (spark.read.parquet(target)
+    stored = (_read_months(rows, target)
               .where(F.make_date("year", "month", F.lit(1)).between(F.lit(start).cast("date"), last))
               .groupBy("year", "month").agg(F.count(F.lit(1)).alias("rows")))
     return (months.join(stored, ["year", "month"], "left")

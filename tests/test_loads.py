@@ -196,3 +196,13 @@ def test_stage_fills_the_path_and_truncates_on_request(spark, tiny):
     assert spark.table(table).count() == 2 * rows.count()
     stage(spark, table, root + "/log_data/{year}-{month:02d}-{day:02d}", run, read, truncate=True)
     assert spark.table(table).count() == rows.count()
+
+
+def test_a_month_without_rows_is_emptied_and_can_come_first(spark):
+    target = f"{new_run_folder(spark, 'emptied')}/t"
+    none = _rows(spark, (2, 1)).limit(0)
+    assert load_period(none, datetime.date(2026, 2, 10), target).count() == 0
+    load_period(_rows(spark, (2, 1), (2, 2)), datetime.date(2026, 2, 10), target)
+    load_period(_rows(spark, (3, 1)), datetime.date(2026, 3, 10), target)
+    assert load_period(none, datetime.date(2026, 2, 10), target).count() == 0
+    assert load_period(_rows(spark, (3, 1)), datetime.date(2026, 3, 10), target).count() == 1
