@@ -269,7 +269,7 @@ def log_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     events = _events(spark, data_dir, ["source_file", "ts"])
     per_day = (events.groupBy("source_file", F.to_date(utc_clock(epoch_to_timestamp("ts"))).alias("d"))
                .agg(F.count(F.lit(1)).alias("n"), F.min("ts").alias("lo"), F.max("ts").alias("hi")))
-    file_date = F.to_date(F.regexp_extract("source_file", r"(\d{4}-\d{2}-\d{2})", 1))
+    file_date = F.regexp_extract("source_file", r"(\d{4}-\d{2}-\d{2})", 1).try_cast("date")
     return (per_day.withColumn("file_date", file_date)
             .groupBy("source_file", "file_date")
             .agg(F.sum("n").alias("rows"), F.min("lo").alias("min_ts"), F.max("hi").alias("max_ts"),

@@ -366,7 +366,17 @@ def star_schema_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns and types of the five written music star tables, partition columns included."""
     out = new_run_folder(spark, "music_star")
     run_lake_etl(spark, table_path(data_dir, "listen_events"), table_path(data_dir, "song_records"), out)
-    return table_columns({name: read_star_table(spark, out, name) for name in STAR_COLUMNS})
+    return written_columns(spark, out)
+
+
+def written_columns(spark: SparkSession, out: str) -> DataFrame:
+    """Columns and types as the stored files have them, in table order; columns no table declares come last."""
+    tables = {}
+    for name, declared in STAR_COLUMNS.items():
+        stored = spark.read.parquet(f"{out}/{name}")
+        place = {column: i for i, (column, _) in enumerate(declared)}
+        tables[name] = stored.select(*sorted(stored.columns, key=lambda c: place.get(c, len(place))))
+    return table_columns(tables)
 
 
 SONGPLAY_KEY_CHECK_SQL = f"""
@@ -665,9 +675,8 @@ def build_session_items(events: DataFrame) -> DataFrame:
 
 def session_item_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Query table keyed by session and clustered by item position."""
-    table = build_query_table(build_session_items(_log(spark, data_dir)), f"session_items_{uuid.uuid4().hex[:10]}",
+    return build_query_table(build_session_items(_log(spark, data_dir)), f"session_items_{uuid.uuid4().hex[:10]}",
                               new_run_folder(spark, "session_items"), ["session_id"], ["item_in_session"])
-    return table.orderBy("session_id", "item_in_session")
 
 
 def session_item(table: DataFrame, session_id: int, item_in_session: int) -> DataFrame:
@@ -679,6 +688,15 @@ def session_item(table: DataFrame, session_id: int, item_in_session: int) -> Dat
     return key_lookup(table, {"session_id": session_id}, {"item_in_session": item_in_session})
 
 
+def session_item_lookup(spark: SparkSession, data_dir: str, session_id: int = 338, item_in_session: int = 4) -> DataFrame:
+    """What was heard at one position of a session, from the stored table; the next session that has the position
+    stands in for one without it."""
+    table = session_item_table(spark, data_dir)
+    there = table.where((F.col("session_id") >= session_id) & (F.col("item_in_session") == item_in_session))
+    found = there.agg(F.min("session_id")).first()[0]
+    return session_item(table, session_id if found is None else found, item_in_session).select("artist", "song", "length")
+
+
 USER_SESSION_PLAYLIST_SQL = """
 SELECT user_id, session_id, item_in_session, r.artist, r.song, r.first_name, r.last_name FROM (
   SELECT TRY_CAST(userId AS INTEGER) AS user_id, sessionId AS session_id, itemInSession AS item_in_session,
@@ -706,9 +724,12 @@ def build_user_sessions(events: DataFrame) -> DataFrame:
 
 def user_session_playlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Query table keyed by (user, session) and clustered by item position."""
-    table = build_query_table(build_user_sessions(_log(spark, data_dir)), f"user_sessions_{uuid.uuid4().hex[:10]}",
+    return _stored_user_sessions(spark, data_dir).select(*USER_SESSION_COLUMNS)
+
+
+def _stored_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return build_query_table(build_user_sessions(_log(spark, data_dir)), f"user_sessions_{uuid.uuid4().hex[:10]}",
                               new_run_folder(spark, "user_sessions"), ["user_id", "session_id"], ["item_in_session"])
-    return table.select(*USER_SESSION_COLUMNS).orderBy("user_id", "session_id", "item_in_session")
 
 
 def session_playlist(table: DataFrame, user_id: int, session_id: int) -> DataFrame:
@@ -716,6 +737,13 @@ def session_playlist(table: DataFrame, user_id: int, session_id: int) -> DataFra
     return key_lookup(table, {"user_id": user_id, "session_id": session_id}).orderBy("item_in_session")
 
 
+def user_session_playlist_lookup(spark: SparkSession, data_dir: str, session_id: int = 182) -> DataFrame:
+    """What the user of a session (the smallest id, if several share it) heard, in play order, from the stored table."""
+    table = _stored_user_sessions(spark, data_dir)
+    user_id = table.where(F.col("session_id") == session_id).agg(F.min("user_id")).first()[0]
+    return session_playlist(table, user_id, session_id).select("artist", "song", "first_name", "last_name")
+
+
 SONG_LISTENERS_TABLE_SQL = """
 WITH named AS (SELECT * FROM listen_events WHERE artist IS NOT NULL AND artist <> '' AND userId <> ''),
      latest AS (SELECT userId, arg_max({'first_name': firstName, 'last_name': lastName},
@@ -750,6 +778,13 @@ def song_listeners(table: DataFrame, song: str) -> DataFrame:
     return key_lookup(table, {"song": song})
 
 
+def song_listeners_lookup(spark: SparkSession, data_dir: str, song: str = "All Hands Against His Own") -> DataFrame:
+    """Names of everyone who played a title, from the stored table; the next title stands in for one nobody played."""
+    table = song_listeners_table(spark, data_dir)
+    found = table.where(F.col("song") >= song).agg(F.min("song")).first()[0]
+    return song_listeners(table, song if found is None else found).select("first_name", "last_name")
+
+
 # ---------------------------------------------------------------------------
 # Daily event files to one quoted CSV
 
@@ -763,18 +798,15 @@ SELECT {", ".join(EVENT_CSV_COLUMNS)} FROM listen_events WHERE artist IS NOT NUL
 """
 
 
-def consolidate_events(events: DataFrame, out: str, single_file_rows: int = 1_000_000) -> DataFrame:
-    """Write the events that name an artist, eleven columns, as one fully quoted CSV with a
-    header, and read it back with the declared column types.
+def consolidate_events(events: DataFrame, out: str) -> DataFrame:
+    """Write the events that name an artist, eleven columns, as one fully quoted CSV table, and
+    read it back with the declared column types.
 
-    Up to ``single_file_rows`` rows (counted first) it is a single file, written by one task,
-    which that count bounds. Beyond it the CSV is one folder of part files, each with the
-    header, written by all tasks in parallel and read back as one table: the activity log is
-    the largest input, and one file would put all of it through one task.
+    The table is a folder of part files, each with the header, written by all tasks in parallel:
+    the activity log is the largest input, and a single file would put all of it through one task.
     """
     rows = _named_events(events).select(*EVENT_CSV_COLUMNS)
-    single = rows.count() <= single_file_rows
-    write_csv(rows, out, quote_all=True, single_file=single, null_value=CSV_NULL)
+    write_csv(rows, out, quote_all=True, null_value=CSV_NULL)
     schema = T.StructType([f for f in LOG_SCHEMA.fields if f.name in EVENT_CSV_COLUMNS])
     schema = T.StructType([schema[c] for c in EVENT_CSV_COLUMNS])
     return read_csv_typed(rows.sparkSession, out, schema, multiline=True, null_value=CSV_NULL)

@@ -45,3 +45,24 @@ def test_plays_with_zero_one_and_two_catalog_matches(spark):
     assert joined_left.count() == 4
     joined_inner = events.join(songs, (events.song == songs.title) & (events.artist == songs.artist_name))
     assert joined_inner.count() == 3
+
+
+def test_lookups_answer_from_the_stored_tables_with_hits_and_misses(spark, tiny):
+    from starlathe.plans import music
+    items = music.session_item_table(spark, tiny)
+    row = items.orderBy("session_id", "item_in_session").first()
+    hit = music.session_item_lookup(spark, tiny, row.session_id, row.item_in_session).collect()
+    assert [(r.artist, r.song, r.length) for r in hit] == [(row.artist, row.song, row.length)]
+    assert music.session_item_lookup(spark, tiny, 10 ** 9, 4).count() == 0
+    assert music.user_session_playlist_lookup(spark, tiny, -1).count() == 0
+    title = music.song_listeners_table(spark, tiny).orderBy("song").first().song
+    assert music.song_listeners_lookup(spark, tiny, "").count() == music.song_listeners_lookup(spark, tiny, title).count() > 0
+
+
+def test_a_line_with_a_key_in_two_spellings_gives_the_exact_one(spark):
+    from pyspark.sql import types as T
+
+    from starlathe.sources.files import json_by_name
+    lines = spark.createDataFrame([('{"userID": "1", "userId": "2"}',), ('{"USERID": "3"}',)], "value string")
+    got = json_by_name(lines, T.StructType().add("userId", T.IntegerType())).collect()
+    assert sorted(r.userId for r in got) == [2, 3]

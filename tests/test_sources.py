@@ -108,19 +108,27 @@ def test_identical_lines_are_counted_exactly(spark):
     assert got == {"Song A": 3, "song a": 1, " Song A": 1, "": 1}
 
 
-def test_event_csv_is_one_quoted_file_within_its_bound_and_parts_beyond(spark, tiny):
+def test_event_csv_parts_have_a_quoted_header_and_read_back_whole(spark, tiny):
     import glob
 
     from starlathe.plans import music
     events = music.read_log(spark, f"{tiny}/listen_events.parquet").repartition(4)
-    single = f"{new_run_folder(spark, 'events_csv')}/csv"
-    back = music.consolidate_events(events, single)
-    files = glob.glob(single.replace("file:", "") + "/*.csv")
-    assert len(files) == 1
-    with open(files[0], encoding="utf-8") as handle:
-        header = handle.readline().strip()
-    assert header.split(",")[0] == '"artist"' and header.count('"') == 2 * len(music.EVENT_CSV_COLUMNS)
-    parts = f"{new_run_folder(spark, 'events_csv')}/csv"
-    split = music.consolidate_events(events, parts, single_file_rows=10)
-    assert len(glob.glob(parts.replace("file:", "") + "/*.csv")) > 1
-    assert back.exceptAll(split).count() == 0 and split.exceptAll(back).count() == 0 and back.count() > 10
+    out = f"{new_run_folder(spark, 'events_csv')}/csv"
+    back = music.consolidate_events(events, out)
+    files = glob.glob(out.replace("file:", "") + "/*.csv")
+    assert len(files) == 4
+    for file in files:
+        with open(file, encoding="utf-8") as handle:
+            header = handle.readline().strip()
+        assert header.split(",")[0] == '"artist"' and header.count('"') == 2 * len(music.EVENT_CSV_COLUMNS)
+    named = events.where("artist IS NOT NULL AND artist <> ''").select(*music.EVENT_CSV_COLUMNS)
+    assert back.exceptAll(named).count() == 0 and named.exceptAll(back).count() == 0 and back.count() > 10
+
+
+def test_written_columns_show_what_is_stored(spark):
+    from starlathe.plans import music
+    out = new_run_folder(spark, "wrong_star")
+    for table in music.STAR_COLUMNS:
+        spark.createDataFrame([("x", "1")], "wrong string, year string").write.parquet(f"{out}/{table}")
+    rows = {(r.table_name, r.column_name): r.data_type for r in music.written_columns(spark, out).collect()}
+    assert rows["songs", "wrong"] == rows["songs", "year"] == "string" and len(rows) == 2 * len(music.STAR_COLUMNS)
