@@ -27,7 +27,7 @@ WORD = re.compile(r"[^\W\d_]+")
 LONGEST_GRAM = 4
 UNKNOWN = "und"
 # Scores of unseen words kept by one Python worker before it starts afresh.
-CACHED_WORDS = 200_000
+CACHED_WORDS = 400_000
 
 
 @dataclass(frozen=True)
@@ -122,7 +122,7 @@ class WordScores(dict):
                 if row is not None:
                     found.append(row)
                     break
-        return self.model.gram_logs[found].mean(axis=0) if found else np.zeros(len(self.model.languages))
+        return np.add.reduce(self.model.gram_logs[found]) / len(found) if found else np.zeros(len(self.model.languages))
 
     def forget(self) -> None:
         """Drop the unseen words when too many have gathered."""
