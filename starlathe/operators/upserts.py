@@ -1,15 +1,16 @@
 """Keyed loads on plain Parquet: insert-or-ignore, column upsert and last-write-wins.
 
-Each function returns the new table contents as a DataFrame; the caller writes it to a
-new location (never over the files it is reading) and switches to it.
+Each function returns the new table contents as a DataFrame; :class:`StoredTables` keeps such
+tables between loads without ever writing over the files that a load reads.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starlathe.operators.rows import pick_by_key
 
@@ -18,9 +19,12 @@ def insert_ignore_rows(target: DataFrame, batch: DataFrame, keys: Sequence[str],
                        order: Sequence[Column | str]) -> DataFrame:
     """Only the rows ``ON CONFLICT DO NOTHING`` adds: per key absent from ``target``, the first
     batch row in ``order``. Appending them to an append-only table completes the insert
-    without rewriting what is stored; only the stored keys are read."""
+    without rewriting what is stored; only the stored keys are read. A NULL key is a key like
+    any other, so loading it again adds nothing."""
     first = pick_by_key(batch, keys, order, columns=target.columns)
-    return first.join(target.select(*keys), list(keys), "left_anti").select(*target.columns)
+    stored = target.select(*[F.col(k).alias(f"_stored_{k}") for k in keys])
+    same = [F.col(k).eqNullSafe(F.col(f"_stored_{k}")) for k in keys]
+    return first.join(stored, same, "left_anti").select(*target.columns)
 
 
 def insert_ignore(target: DataFrame, batch: DataFrame, keys: Sequence[str],
@@ -67,3 +71,42 @@ def upsert_columns(target: DataFrame, batch: DataFrame, keys: Sequence[str], upd
         else:
             out.append(F.col("_old")[c].alias(c))
     return merged.select(*out)
+
+
+class StoredTables:
+    """Keyed tables under one folder that grow load by load.
+
+    A load writes folders of its own and is noted in ``loads`` once all of them are complete. What a
+    broken-off load has written is never read, and the next load replaces it. Tables named in
+    ``rewritten`` are stored whole by every load; the others only gain rows.
+    """
+
+    LOADS = "load int, last_number bigint"
+
+    def __init__(self, spark: SparkSession, root: str, schemas: dict[str, T.StructType], rewritten: Sequence[str] = ()):
+        self.spark, self.root, self.schemas, self.rewritten = spark, root, schemas, rewritten
+        spark.createDataFrame([], self.LOADS).write.mode("ignore").parquet(f"{root}/loads")
+        last = spark.read.schema(self.LOADS).parquet(f"{root}/loads").agg(F.max("load"), F.max("last_number")).first()
+        self.load, self.last_number = last[0] or 0, last[1] or 0
+
+    def read(self, name: str) -> DataFrame:
+        """The table as the last complete load left it."""
+        schema = self.schemas[name]
+        if not self.load:
+            return self.spark.createDataFrame([], schema)
+        rows = self.spark.read.schema(T.StructType([*schema.fields, T.StructField("load", T.IntegerType())])).parquet(f"{self.root}/{name}")
+        complete = F.col("load") == self.load if name in self.rewritten else F.col("load") <= self.load
+        return rows.where(complete).select(*schema.names)
+
+    def write(self, rows: dict[str, DataFrame], numbered: str | None = None) -> None:
+        """Complete one load: new rows, or the whole table where it is rewritten, for every table.
+
+        ``numbered`` names the table whose rows were numbered from ``last_number + 1`` on.
+        """
+        load = self.load + 1
+        for name, df in rows.items():
+            df.select(*self.schemas[name].names).write.mode("overwrite").parquet(f"{self.root}/{name}/load={load}")
+        added = self.spark.read.parquet(f"{self.root}/{numbered}/load={load}").count() if numbered else 0
+        last = self.last_number + added
+        self.spark.createDataFrame([(load, last)], self.LOADS).coalesce(1).write.mode("append").parquet(f"{self.root}/loads")
+        self.load, self.last_number = load, last

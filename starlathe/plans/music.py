@@ -26,7 +26,7 @@ from starlathe.operators.quality import (check_has_rows, check_keys, check_refer
 from starlathe.operators.rows import dense_number, pick_by_key
 from starlathe.operators.sinks import (build_query_table, create_table_if_absent, insert_by_name, key_lookup,
                                        reset_database, write_csv, write_partitioned)
-from starlathe.operators.upserts import insert_ignore, insert_ignore_rows, upsert_columns, upsert_last
+from starlathe.operators.upserts import StoredTables, insert_ignore_rows, upsert_columns, upsert_last
 from starlathe.session import new_run_folder
 from starlathe.sources.files import json_by_name, read_csv_typed
 from starlathe.sources.tables import table_path
@@ -539,19 +539,32 @@ def _user_rows(events: DataFrame) -> DataFrame:
                     F.col("lastName").alias("last_name"), "gender", "level", *FILE_ORDER))
 
 
-def _empty(spark: SparkSession, table: str) -> DataFrame:
-    return spark.createDataFrame([], star_schema(table))
+def load_new_users(spark: SparkSession, events: DataFrame, root: str) -> DataFrame:
+    """Add the users of ``events`` that the users table under ``root`` does not hold yet; stored rows never change.
+
+    The first play row of a user (by file, then time, session and item) gives the user's values.
+    """
+    tables = StoredTables(spark, root, {"users": star_schema("users")})
+    tables.write({"users": insert_ignore_rows(tables.read("users"), _user_rows(events), ["user_id"], FILE_ORDER)})
+    return tables.read("users")
 
 
 def users_insert_ignore(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users loaded with insert-or-ignore into an empty table: the first play row per user
-    (by file, then time, session and item) wins and later rows never change it."""
-    return insert_ignore(_empty(spark, "users"), _user_rows(_log(spark, data_dir)), ["user_id"], FILE_ORDER)
+    """Users loaded with insert-or-ignore into an empty stored table."""
+    return load_new_users(spark, _log(spark, data_dir), new_run_folder(spark, "users_first"))
+
+
+def overwrite_users(spark: SparkSession, events: DataFrame, root: str) -> DataFrame:
+    """Write the users of ``events`` into the keyed users table under ``root``: a user's last play row replaces
+    the stored row whole, NULLs included."""
+    tables = StoredTables(spark, root, {"users": star_schema("users")}, rewritten=["users"])
+    tables.write({"users": upsert_last(tables.read("users"), _user_rows(events), ["user_id"], FILE_ORDER)})
+    return tables.read("users")
 
 
 def users_last_write(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users in a keyed table where a repeated key overwrites the whole earlier row."""
-    return upsert_last(_empty(spark, "users"), _user_rows(_log(spark, data_dir)), ["user_id"], FILE_ORDER)
+    """Users in a stored keyed table where a repeated key overwrites the whole earlier row."""
+    return overwrite_users(spark, _log(spark, data_dir), new_run_folder(spark, "users_last"))
 
 
 MUSIC_ROW_UPSERT_LOAD_SQL = """
@@ -569,82 +582,42 @@ LEFT JOIN (SELECT DISTINCT song_id, artist_id FROM song_records) s ON s.song_id
 """
 
 
-def _version(spark: SparkSession, root: str, name: str, df: DataFrame, step: int) -> DataFrame:
-    """Write a table's new contents to a new folder (never over the one being read) and switch to it."""
-    path = f"{root}/{name}/v{step}"
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
-def _append_batch(spark: SparkSession, root: str, name: str, rows: DataFrame, step: int) -> DataFrame:
-    """Write one batch's new rows of an append-only table into the batch's own folder and read
-    the whole table back. Earlier batches are never rewritten, and rerunning a batch replaces
-    only its own folder."""
-    rows.write.mode("overwrite").parquet(f"{root}/{name}/batch={step:05d}")
-    return spark.read.parquet(f"{root}/{name}").select(*rows.columns)
+NUMBERED_PLAYS = T.StructType([T.StructField("songplay_id", T.LongType()), *star_schema("songplays").fields[1:-2]])
 
 
-def load_row_batch(spark: SparkSession, state: dict, batch: DataFrame, songs: DataFrame,
-                   root: str, step: int) -> dict:
-    """Apply one batch of log files to the keyed tables.
+def run_row_upsert_load(spark: SparkSession, events: DataFrame, catalog: DataFrame, root: str) -> dict[str, DataFrame]:
+    """Load log files and the catalog into the keyed tables stored under ``root``; returns all five.
 
-    The batch is ordered by file, time, session and item, so loading many files at once
-    gives the same tables as loading them one by one. Time rows are inserted once per
-    start time and songplays numbered after the current maximum; both tables are
-    append-only, so a batch writes only its new rows. Users are upserted with the latest
-    level and written as a new version (a changed level rewrites the row).
+    Songs, artists and start times already stored are left alone, users take their latest level,
+    and plays are numbered on from the last stored one. All files of a call are loaded at once, in
+    the order of file, time, session and item, which gives the same tables as one file at a time;
+    a later call with new files continues from what is stored. Loading a file again adds its plays
+    again and changes no other table.
     """
-    plays = plays_of(batch).withColumn("start_time", start_time())
-    times = plays.select("start_time", *time_parts(F.col("start_time")))
-    new_times = insert_ignore_rows(state["time"], times, ["start_time"], ["start_time"])
-    new_users = upsert_columns(state["users"], _user_rows(batch), ["user_id"], ["level"], FILE_ORDER)
-    current = state["songplays_max"]
-    numbered = dense_number(match_songs(plays, songs), PLAY_ORDER, "songplay_id", start=current + 1)
-    fresh = numbered.select("songplay_id", "start_time", F.col("userId").try_cast("int").alias("user_id"), "level",
-                            "song_id", "artist_id", F.col("sessionId").alias("session_id"), "location",
-                            F.col("userAgent").alias("user_agent"))
-    songplays = _append_batch(spark, root, "songplays", fresh, step)
-    added = spark.read.parquet(f"{root}/songplays/batch={step:05d}").count()
-    return {
-        "songs": state["songs"], "artists": state["artists"],
-        "time": _append_batch(spark, root, "time", new_times, step),
-        "users": _version(spark, root, "users", new_users, step),
-        "songplays": songplays, "songplays_max": current + added,
-    }
-
-
-def run_row_upsert_load(spark: SparkSession, events: DataFrame, catalog: DataFrame, root: str) -> dict:
-    """Load the catalog (insert-or-ignore per song and per artist), then the log month by month
-    in file order."""
-    songs = insert_ignore(_empty(spark, "songs"), build_dim_songs(catalog), ["song_id"], ["song_id"])
-    artist_rows = catalog.where(F.col("artist_id").isNotNull()).select(
+    names = ["songs", "artists", "time", "users"]
+    tables = StoredTables(spark, root, {**{n: star_schema(n) for n in names}, "songplays": NUMBERED_PLAYS}, rewritten=["users"])
+    artists = catalog.where(F.col("artist_id").isNotNull()).select(
         "artist_id", F.col("artist_name").alias("name"), F.col("artist_location").alias("location"),
         F.col("artist_latitude").alias("latitude"), F.col("artist_longitude").alias("longitude"), "song_id")
-    artists = insert_ignore(_empty(spark, "artists"), artist_rows, ["artist_id"], ["song_id"])
-    state = {
-        "songs": _version(spark, root, "songs", songs, 0),
-        "artists": _version(spark, root, "artists", artists, 0),
-        "time": _empty(spark, "time"), "users": _empty(spark, "users"),
-        "songplays": spark.createDataFrame([], "songplay_id bigint, start_time timestamp, user_id int, level string, "
-                                               "song_id string, artist_id string, session_id bigint, location string, "
-                                               "user_agent string"),
-        "songplays_max": 0,
-    }
-    # one batch per month folder; the folder prefix filter reaches the scan, so a batch reads
-    # only its own files' rows where the input is laid out by file
-    folder = F.regexp_extract("source_file", r"^(.*?\d{4}/\d{2}/)", 1)
-    prefixes = sorted(r[0] for r in events.select(folder.alias("p")).distinct().collect())  # one row per month
-    for step, prefix in enumerate(prefixes, start=1):
-        rows = events.where(F.col("source_file").startswith(prefix) if prefix else folder == "")
-        state = load_row_batch(spark, state, rows, catalog, root, step)
-    return state
+    plays = plays_of(events).withColumn("start_time", start_time())
+    times = plays.select("start_time", *time_parts(F.col("start_time")))
+    numbered = dense_number(match_songs(plays, catalog), PLAY_ORDER, "songplay_id", start=tables.last_number + 1)
+    tables.write({
+        "songs": insert_ignore_rows(tables.read("songs"), build_dim_songs(catalog), ["song_id"], ["song_id"]),
+        "artists": insert_ignore_rows(tables.read("artists"), artists, ["artist_id"], ["song_id"]),
+        "time": insert_ignore_rows(tables.read("time"), times, ["start_time"], ["start_time"]),
+        "users": upsert_columns(tables.read("users"), _user_rows(events), ["user_id"], ["level"], FILE_ORDER),
+        "songplays": numbered.select("songplay_id", "start_time", F.col("userId").try_cast("int").alias("user_id"), "level",
+                                     "song_id", "artist_id", F.col("sessionId").alias("session_id"), "location",
+                                     F.col("userAgent").alias("user_agent")),
+    }, numbered="songplays")
+    return {name: tables.read(name) for name in tables.schemas}
 
 
 def music_row_upsert_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyed row loads of the catalog and the log; returns the numbered songplays."""
-    state = run_row_upsert_load(spark, _log(spark, data_dir), _songs(spark, data_dir),
-                                new_run_folder(spark, "music_rows"))
-    return state["songplays"]
+    return run_row_upsert_load(spark, _log(spark, data_dir), _songs(spark, data_dir),
+                               new_run_folder(spark, "music_rows"))["songplays"]
 
 
 # ---------------------------------------------------------------------------

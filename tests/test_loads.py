@@ -87,7 +87,7 @@ def test_station_traffic_counts(spark):
     assert got == [(1, "A", 2, 2), (1, "A2", 2, 2), (2, "B", 1, 1)]
 
 
-def test_row_loads_append_batches_without_losing_keys(spark, odd):
+def test_row_load_numbers_plays_and_keeps_keys_unique(spark, odd):
     from pyspark.sql import functions as F
 
     from starlathe.plans import music
@@ -97,7 +97,7 @@ def test_row_loads_append_batches_without_losing_keys(spark, odd):
     plays = events.where(F.col("page") == "NextSong")
     n = plays.count()
     ids = state["songplays"].agg(F.min("songplay_id"), F.max("songplay_id"), F.count_distinct("songplay_id")).first()
-    assert tuple(ids) == (1, n, n) and state["songplays_max"] == n
+    assert tuple(ids) == (1, n, n)
     times = state["time"]
     assert times.count() == times.select("start_time").distinct().count()
     assert times.count() == plays.select(music.start_time()).distinct().count()
@@ -122,23 +122,60 @@ def test_scheduled_load_twice_doubles_only_the_fact(spark, tiny):
     assert {k: v for k, v in second.items() if k != "songplays"} == {k: v for k, v in first.items() if k != "songplays"}
 
 
-def test_row_load_replay_changes_only_songplays(spark, odd):
+def test_later_row_load_continues_from_the_stored_tables(spark, odd):
     from pyspark.sql import functions as F
 
     from starlathe.plans import music
     events = music.read_log(spark, f"{odd}/listen_events.parquet")
     songs = music.read_songs(spark, f"{odd}/song_records.parquet")
-    root = new_run_folder(spark, "row_replay")
-    state = music.run_row_upsert_load(spark, events, songs, root)
-    month = F.regexp_extract("source_file", r"(\d{4}/\d{2})/", 1)
-    last = events.where(month == events.select(F.max(month)).first()[0])
-    before = {t: sorted(tuple(r) for r in state[t].collect()) for t in ("time", "users")}
-    plays_before = state["songplays"].count()
-    replayed = music.load_row_batch(spark, state, last, songs, root, 99)
-    assert {t: sorted(tuple(r) for r in replayed[t].collect()) for t in ("time", "users")} == before
-    added = last.where(F.col("page") == "NextSong").count()
-    assert replayed["songplays"].count() == plays_before + added
-    assert replayed["songplays"].agg(F.max("songplay_id")).first()[0] == plays_before + added
+    month = F.coalesce(F.regexp_extract("source_file", r"(\d{4}/\d{2})/", 1), F.lit(""))
+    latest = events.select(F.max(month)).first()[0]
+    content = lambda tables, names: {t: sorted(map(repr, tables[t].collect())) for t in names}
+    root = new_run_folder(spark, "row_loads")
+    music.run_row_upsert_load(spark, events.where(month != latest), songs, root)
+    parts = music.run_row_upsert_load(spark, events.where(month == latest), songs, root)
+    whole = music.run_row_upsert_load(spark, events, songs, new_run_folder(spark, "row_loads"))
+    keyed = ["songs", "artists", "time", "users"]
+    before = content(parts, keyed)
+    assert before == content(whole, keyed)
+    plays = parts["songplays"].count()
+    assert plays == whole["songplays"].count() == parts["songplays"].agg(F.max("songplay_id")).first()[0]
+    # loading the last month again adds its plays and nothing else
+    again = music.run_row_upsert_load(spark, events.where(month == latest), songs, root)
+    added = events.where((month == latest) & (F.col("page") == "NextSong")).count()
+    assert content(again, keyed) == before and added > 0
+    assert again["songplays"].select("songplay_id").distinct().count() == plays + added
+
+
+def test_users_keep_the_first_or_the_last_row_over_two_loads(spark):
+    from starlathe.plans import music
+    # made-up plays of two users over two daily files
+    def day(n, *users):
+        rows = [("NextSong", str(u), name, level, f"day{n}", i, 1, i) for i, (u, name, level) in enumerate(users)]
+        return spark.createDataFrame(rows, "page string, userId string, firstName string, level string, source_file string, "
+                                           "ts long, sessionId long, itemInSession long").selectExpr(
+            "*", "'Li' AS lastName", "'F' AS gender")
+
+    first, second = day(1, (1, "Ann", "free"), (1, "Ann", "paid")), day(2, (1, None, "free"), (2, "Bo", "free"))
+    for load, expected in [(music.load_new_users, {1: ("Ann", "free"), 2: ("Bo", "free")}),
+                           (music.overwrite_users, {1: (None, "free"), 2: ("Bo", "free")})]:
+        root = new_run_folder(spark, "users_twice")
+        load(spark, first, root)
+        load(spark, second, root)
+        assert {r.user_id: (r.first_name, r.level) for r in load(spark, second, root).collect()} == expected
+
+
+def test_rows_of_a_broken_load_are_not_read(spark):
+    from starlathe.operators.upserts import StoredTables
+    rows = _rows(spark, (1, 1), (1, 2))
+    root = new_run_folder(spark, "broken_load")
+    tables = StoredTables(spark, root, {"t": rows.schema})
+    tables.write({"t": rows})
+    rows.write.parquet(f"{root}/t/load=2")  # written, but the load was never completed
+    tables = StoredTables(spark, root, {"t": rows.schema})
+    assert tables.read("t").count() == 2
+    tables.write({"t": rows.limit(1)})
+    assert tables.read("t").count() == 3
 
 
 def test_lake_star_fails_when_a_written_table_is_empty(spark, tiny):
