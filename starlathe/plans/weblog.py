@@ -1,7 +1,7 @@
 """Web-server access log: Common Log Format lines parsed into typed fields, and top-k reports.
 
-Parsing is one regular expression evaluated by Spark per line; lines that do not match are
-kept with NULL fields and ``parsed = false`` so no input is silently lost.
+One regular expression checks a line and one cuts it into its fields; lines that do not match
+are kept with NULL fields and ``parsed = false`` so no input is silently lost.
 """
 
 from __future__ import annotations
@@ -22,22 +22,18 @@ ACCESS_FIELDS = ["host", "client_identd", "user_id", "date_time", "method", "end
 def parse_access_lines(lines: DataFrame, column: str = "line") -> DataFrame:
     """One row per line: host, identity, user, UTC time, method, endpoint, protocol (empty when
     missing), status, size (``-`` is 0) and whether the line parsed."""
-    text = F.col(column)
-
-    def group(i: int) -> F.Column:
-        return F.regexp_extract(text, CLF_PATTERN, i)
-
-    stamp = parse_log_time(group(4))
-    parsed = F.coalesce(text.rlike(CLF_PATTERN), F.lit(False)) & stamp.isNotNull()
-    size = group(9)
+    # no field can hold a line break, so it parts them safely
+    cut = F.split(F.regexp_replace(column, CLF_PATTERN, "\n".join(f"${i}" for i in range(1, 10))), "\n")
+    cut_lines = lines.select(F.when(F.col(column).rlike(CLF_PATTERN), cut).alias("f"))
+    host, identity, user, time, method, endpoint, protocol, status, size = (F.col("f")[i] for i in range(9))
+    stamp = parse_log_time(time)
     fields = {
-        "host": group(1), "client_identd": group(2), "user_id": group(3), "date_time": stamp,
-        "method": group(5), "endpoint": group(6), "protocol": group(7),
-        "response_code": group(8).try_cast("int"),
+        "host": host, "client_identd": identity, "user_id": user, "date_time": stamp,
+        "method": method, "endpoint": endpoint, "protocol": protocol, "response_code": status.try_cast("int"),
         "content_size": F.when(size == "-", F.lit(0).cast("bigint")).otherwise(size.try_cast("bigint")),
     }
-    return lines.select(*[F.when(parsed, expr).alias(name) for name, expr in fields.items()],
-                        parsed.alias("parsed"))
+    return cut_lines.select(*[F.when(stamp.isNotNull(), value).alias(name) for name, value in fields.items()],
+                            stamp.isNotNull().alias("parsed"))
 
 
 _CLF_SQL = CLF_PATTERN.replace("'", "''")
