@@ -46,21 +46,27 @@ def unescape_html(c: Column | str) -> Column:
 # Tags of the rule tagger: proper noun, plural proper noun, and everything else.
 PROPER_NOUN_TAGS = ("NNP", "NNPS")
 _WORD = r"[A-Za-z][A-Za-z'\-]*"
+_SENTENCE_END = r"[.!?]+(?![A-Za-z0-9])"
+# Words before a plural name, as in "the Beatles" or "many Romans".
+_BEFORE_PLURAL = ("the", "these", "those", "all", "both", "few", "many", "most", "some", "several")
 
 
 def annotate_tokens(c: Column | str) -> Column:
     """Array of ``struct(result, metadata map<string,string>)`` token annotations.
 
-    A rule tagger, not a trained model: a word that starts with a capital letter is ``NNP``,
-    or ``NNPS`` when it also ends in ``s``; other words are ``NN``. Word text is kept in
-    ``metadata['word']``. It keeps the shape of a tagger's output, not a model's accuracy.
+    A rule tagger, not a trained model. A word that starts with a capital letter inside a sentence
+    is a proper noun, ``NNP``, apart from the pronoun "I"; it is a plural one, ``NNPS``, when it ends
+    in ``s`` after an article or a word such as "many". Other words are ``NN``, also the first of a
+    sentence, whose capital says nothing. Word text is kept in ``metadata['word']``.
     """
-    words = F.regexp_extract_all(F.coalesce(_col(c), F.lit("")), F.lit(_WORD), 0)
+    pieces = F.regexp_extract_all(F.coalesce(_col(c), F.lit("")), F.lit(f"{_SENTENCE_END}|{_WORD}"), 0)
 
-    def tag(w: Column) -> Column:
-        capital = w.rlike("^[A-Z]")
-        label = (F.when(capital & w.rlike("s$"), F.lit("NNPS"))
-                 .when(capital, F.lit("NNP")).otherwise(F.lit("NN")))
-        return F.struct(label.alias("result"), F.create_map(F.lit("word"), w).alias("metadata"))
+    def tag(piece: Column, before: Column) -> Column:
+        name = piece.rlike("^(?!I(?:'|$))[A-Z]") & before.rlike("^[A-Za-z]")
+        label = (F.when(name & piece.rlike("[^s]s$") & F.lower(before).isin(*_BEFORE_PLURAL), F.lit("NNPS"))
+                 .when(name, F.lit("NNP")).otherwise(F.lit("NN")))
+        return F.struct(label.alias("result"), F.create_map(F.lit("word"), F.coalesce(piece, F.lit(""))).alias("metadata"))
 
-    return F.transform(words, tag)
+    # each piece beside the one before it; a text opens like a sentence
+    tagged = F.zip_with(pieces, F.concat(F.array(F.lit(".")), pieces), tag)
+    return F.filter(tagged, lambda t: t["metadata"]["word"].rlike("^[A-Za-z]"))

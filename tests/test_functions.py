@@ -57,9 +57,16 @@ def test_tokens_and_tags(spark):
     df = spark.createDataFrame([("  Ann met\tBob's  dogs\nin Paris ",), (None,), ("",)], "t string")
     got = [r[0] for r in df.select(tokens("t")).collect()]
     assert got == [["Ann", "met", "Bob's", "dogs", "in", "Paris"], None, []]
-    tags = df.select(annotate_tokens("t").alias("a")).first().a
-    assert [(x.result, x.metadata["word"]) for x in tags] == [
-        ("NNP", "Ann"), ("NN", "met"), ("NNPS", "Bob's"), ("NN", "dogs"), ("NN", "in"), ("NNPS", "Paris")]
+
+
+def test_proper_noun_tags(spark):
+    # made-up sentences
+    text = "Yesterday Ann met Bob's dogs in Paris. They and I saw the Beatles! Nice v2.0 by Node.js? So the Boss said."
+    df = spark.createDataFrame([(text,), (None,), ("",)], "t string")
+    tags = [r[0] for r in df.select(annotate_tokens("t")).collect()]
+    assert [(t.metadata["word"], t.result) for t in tags[0] if t.result != "NN"] == [
+        ("Ann", "NNP"), ("Bob's", "NNP"), ("Paris", "NNP"), ("Beatles", "NNPS"), ("Node", "NNP"), ("Boss", "NNP")]
+    assert [t.metadata["word"] for t in tags[0]][:4] == ["Yesterday", "Ann", "met", "Bob's"] and tags[1:] == [[], []]
 
 
 def test_python_functions_as_expressions(spark):

@@ -73,18 +73,10 @@ def test_word_count_against_python(spark, odd):
     assert got == dict(want)
 
 
-def test_proper_noun_count_against_python(spark, odd):
-    import html
-    import re
-    posts = spark.read.parquet(f"{odd}/forum_posts.parquet")
-    want = Counter()
-    for r in posts.select("text").collect():
-        if r.text is None:
-            continue
-        plain = re.sub(r"<[^>]*>", " ", html.unescape(r.text) if "&" in r.text else r.text)
-        want.update(w for w in re.findall(r"[A-Za-z][A-Za-z'\-]*", plain) if w[0].isupper())
-    got = {r.word: r.occurrences for r in forum.proper_noun_count(spark, odd).collect()}
-    assert got == dict(want)
+def test_proper_noun_count(spark):
+    # made-up posts with markup and entities
+    posts = spark.createDataFrame([("I like <b>Rome</b> &amp; Oslo. Rome is old.",), ("Ask Ann about Rome",), (None,)], "text string")
+    assert {r.word: r.occurrences for r in forum.proper_nouns(posts, "text").collect()} == {"Rome": 2, "Oslo": 1, "Ann": 1}
 
 
 def test_value_labels_read_from_the_text_file(spark):
