@@ -18,15 +18,18 @@ from starlathe.sources.tables import read_table
 HEADER_COLUMNS = ["transaction_id", "customer_name", "cashier_name", "year"]
 
 
-def basket_headers(orders: DataFrame, customers: DataFrame, lineitem: DataFrame) -> DataFrame:
-    """One header per order that has line items."""
-    with_items = lineitem.select(F.col("l_orderkey").alias("o_orderkey")).distinct()
-    return (orders.join(with_items, "o_orderkey", "left_semi")
-            .join(customers, orders.o_custkey == customers.c_custkey, "left")
+def order_headers(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """One header per order; joining it with line items leaves out orders without any."""
+    return (orders.join(customers, orders.o_custkey == customers.c_custkey, "left")
             .select(F.col("o_orderkey").alias("transaction_id"), F.col("c_name").alias("customer_name"),
                     F.col("o_orderpriority").alias("cashier_name"), F.year("o_orderdate").alias("year")))
 
 
+def basket_headers(headers: DataFrame, lineitem: DataFrame) -> DataFrame:
+    """The headers of orders that have line items."""
+    return headers.join(lineitem.select(F.col("l_orderkey").alias("transaction_id")), "transaction_id", "left_semi")
+
+
 def first_normal_form(headers: DataFrame, lineitem: DataFrame, chunk: int = 100_000) -> DataFrame:
     """One row per basket element, numbered from 1 in ascending item order.
 
@@ -55,7 +58,7 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     orders = read_table(spark, data_dir, "orders", ["o_orderkey", "o_custkey", "o_orderpriority", "o_orderdate"])
     customers = read_table(spark, data_dir, "customer", ["c_custkey", "c_name"])
     lineitem = read_table(spark, data_dir, "lineitem", ["l_orderkey", "l_partkey", "l_extendedprice"])
-    return basket_headers(orders, customers, lineitem), lineitem
+    return order_headers(orders, customers), lineitem
 
 
 BASKET_FIRST_NORMAL_FORM_SQL = """
@@ -73,24 +76,17 @@ def basket_first_normal_form(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_normal_form(headers, lineitem)
 
 
-def second_normal_form(first: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split 1NF rows into one header per transaction and numbered item rows referring to it."""
-    headers = first.select(*HEADER_COLUMNS).distinct()
-    items = first.select("transaction_id", "position", "item_id")
-    return headers, items
-
-
 BASKET_SECOND_NORMAL_FORM_SQL = f"""
 SELECT transaction_id, position, item_id FROM ({BASKET_FIRST_NORMAL_FORM_SQL})
 """
 
 
 def basket_second_normal_form(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Second normal form: writes the header table and returns the item table."""
-    first = basket_first_normal_form(spark, data_dir)
-    headers, items = second_normal_form(first)
+    """Second normal form: writes one header per transaction and returns the numbered items that refer to it."""
+    headers, lineitem = _inputs(spark, data_dir)
     folder = new_run_folder(spark, "baskets_2nf")
-    headers.write.mode("overwrite").parquet(f"{folder}/headers")
+    basket_headers(headers, lineitem).distinct().write.mode("overwrite").parquet(f"{folder}/headers")
+    items = first_normal_form(headers, lineitem).select("transaction_id", "position", "item_id")
     items.write.mode("overwrite").parquet(f"{folder}/items")
     return spark.read.parquet(f"{folder}/items")
 
@@ -114,8 +110,7 @@ FROM (SELECT DISTINCT o_orderpriority FROM orders o
 
 def basket_third_normal_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Third normal form: writes headers that carry ``employee_id``; returns the employee table."""
-    headers, _ = _inputs(spark, data_dir)
-    employees, keyed = third_normal_form(headers)
+    employees, keyed = third_normal_form(basket_headers(*_inputs(spark, data_dir)))
     folder = new_run_folder(spark, "baskets_3nf")
     employees.write.mode("overwrite").parquet(f"{folder}/employees")
     keyed.write.mode("overwrite").parquet(f"{folder}/headers")
