@@ -119,12 +119,15 @@ def group_facts(df: DataFrame, group_by: str, fact: str) -> DataFrame:
                                     F.avg(fact).cast("double").alias(f"average_{fact}"))
 
 
+def save_duration_facts(trips: DataFrame, table: str) -> DataFrame:
+    """Duration facts per bike as the catalog table ``table``, which each run replaces; returns the stored table."""
+    folder = new_run_folder(trips.sparkSession, "trip_duration_facts")
+    return replace_table_as(group_facts(trips, "bikeid", "tripduration"), table, folder)
+
+
 def trip_duration_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Longest, shortest and average trip duration per bike, saved as a table replaced on each run."""
-    facts = group_facts(read_table(spark, data_dir, "bike_trips", ["bikeid", "tripduration"]), "bikeid",
-                        "tripduration")
-    folder = new_run_folder(spark, "trip_duration_facts")
-    return replace_table_as(facts, f"trip_duration_facts_{uuid.uuid4().hex[:10]}", folder)
+    return save_duration_facts(read_table(spark, data_dir, "bike_trips", ["bikeid", "tripduration"]), "trip_duration_facts")
 
 
 TRIPS_MONTH_LOAD_SQL = """
