@@ -19,12 +19,12 @@ from pyspark.sql import types as T
 
 from starlathe.functions.time import epoch_to_timestamp, utc_clock, weekday_number
 from starlathe.functions.values import hash_key
-from starlathe.operators.loads import load_dimension, load_fact, load_period
+from starlathe.operators.loads import load_dimension, load_fact, load_period, stage
 from starlathe.operators.lookups import lookup_first
 from starlathe.operators.quality import (check_has_rows, check_keys, check_references, check_written_rows, counted,
                                          raise_on_failure)
 from starlathe.operators.rows import dense_number, pick_by_key
-from starlathe.operators.sinks import (build_query_table, create_table_if_absent, insert_by_name, key_lookup,
+from starlathe.operators.sinks import (build_query_table, create_table_if_absent, key_lookup,
                                        reset_database, write_csv, write_partitioned)
 from starlathe.operators.upserts import StoredTables, insert_ignore_rows, upsert_columns, upsert_last
 from starlathe.session import new_run_folder
@@ -237,7 +237,7 @@ def build_fact_songplays(events: DataFrame, songs: DataFrame, how: str = "left",
     return matched.select(*cols)
 
 
-_FACT_SONGPLAYS_SELECT = """
+FACT_SONGPLAYS_SELECT = """
 WITH plays AS (SELECT DISTINCT * FROM listen_events WHERE page = 'NextSong'),
      catalog AS (SELECT title, artist_name, CAST(duration AS DECIMAL(18,5)) AS d,
                         min(song_id) AS song_id FROM song_records GROUP BY 1, 2, 3),
@@ -251,7 +251,7 @@ SELECT md5(CAST(sessionId AS VARCHAR) || strftime(epoch_ms(ts), '%Y-%m-%d %H:%M:
        sessionId AS session_id, location, userAgent AS user_agent
 """
 
-FACT_SONGPLAYS_SQL = _FACT_SONGPLAYS_SELECT + " FROM matched"
+FACT_SONGPLAYS_SQL = FACT_SONGPLAYS_SELECT + " FROM matched"
 
 
 def fact_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -262,7 +262,7 @@ def fact_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Lake ETL: raw inputs to a partitioned Parquet star
 
-MUSIC_LAKE_STAR_ETL_SQL = (_FACT_SONGPLAYS_SELECT
+MUSIC_LAKE_STAR_ETL_SQL = (FACT_SONGPLAYS_SELECT
                            + ", CAST(year(epoch_ms(ts)) AS INTEGER) AS year, CAST(month(epoch_ms(ts)) AS INTEGER)"
                              " AS month FROM matched WHERE song_id IS NOT NULL")
 
@@ -470,11 +470,6 @@ def log_month_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Scheduled warehouse load
 
-MUSIC_SCHEDULED_LOAD_SQL = _FACT_SONGPLAYS_SELECT.replace(
-    "FROM listen_events WHERE page = 'NextSong'",
-    "FROM listen_events WHERE page = 'NextSong' AND source_file LIKE 'log_data/2026/11/%'") + " FROM matched"
-
-
 def create_warehouse(spark: SparkSession, database: str, root: str) -> None:
     """Create the namespace and its tables if absent; safe to repeat."""
     reset_database(spark, database)
@@ -485,19 +480,19 @@ def create_warehouse(spark: SparkSession, database: str, root: str) -> None:
         create_table_if_absent(spark, f"{database}.{name}", schema, f"{root}/{name}")
 
 
-def run_scheduled_load(spark: SparkSession, log_source: DataFrame, songs_source: DataFrame, run_date: datetime.date,
+def run_scheduled_load(spark: SparkSession, log_path: str, song_path: str, run_date: datetime.date,
                        database: str, root: str) -> DataFrame:
-    """One scheduled run: stage the run month's log files and the catalog, append the fact,
+    """One scheduled run: stage the run date's log files and the catalog (JSON), append the fact,
     empty and reload the four dimensions, then check every table has rows.
 
-    The fact is appended, so a second run of the same date doubles it. Returns the check
-    report; raises :class:`~starlathe.operators.quality.QualityError` with it when a table
-    is empty.
+    Both paths are templates filled from the run date, such as ``log_data/{year}/{month:02d}``. The
+    fact is appended, so a second run of the same date doubles it. Returns the check report; raises
+    :class:`~starlathe.operators.quality.QualityError` with it when a table is empty.
     """
     create_warehouse(spark, database, root)
-    insert_by_name(log_source.where(F.col("source_file").startswith(month_prefix(run_date))),
-                   f"{database}.staging_events", overwrite=True)
-    insert_by_name(songs_source, f"{database}.staging_songs", overwrite=True)
+    stage(spark, f"{database}.staging_events", log_path, run_date, lambda s, path: read_log(s, path, "json"), truncate=True)
+    stage(spark, f"{database}.staging_songs", song_path, run_date,
+          lambda s, path: read_songs(s, path, "json", recursive=True), truncate=True)
     events = spark.table(f"{database}.staging_events")
     songs = spark.table(f"{database}.staging_songs")
     load_fact(build_fact_songplays(events, songs, how="left"), f"{database}.songplays")
@@ -511,15 +506,6 @@ def run_scheduled_load(spark: SparkSession, log_source: DataFrame, songs_source:
     return raise_on_failure(check_has_rows({name: spark.table(f"{database}.{name}") for name in names}))
 
 
-def music_scheduled_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the warehouse load for run date 2026-11-15 on an empty warehouse; returns songplays."""
-    root = new_run_folder(spark, "music_warehouse")
-    database = f"music_wh_{uuid.uuid4().hex[:10]}"
-    run_scheduled_load(spark, _log(spark, data_dir), _songs(spark, data_dir), datetime.date(2026, 11, 15),
-                       database, root)
-    return spark.table(f"{database}.songplays")
-
-
 # ---------------------------------------------------------------------------
 # Keyed row loads: insert-or-ignore, latest-level upsert, numbered songplays
 
@@ -582,9 +568,6 @@ LEFT JOIN (SELECT DISTINCT song_id, artist_id FROM song_records) s ON s.song_id
 """
 
 
-NUMBERED_PLAYS = T.StructType([T.StructField("songplay_id", T.LongType()), *star_schema("songplays").fields[1:-2]])
-
-
 def run_row_upsert_load(spark: SparkSession, events: DataFrame, catalog: DataFrame, root: str) -> dict[str, DataFrame]:
     """Load log files and the catalog into the keyed tables stored under ``root``; returns all five.
 
@@ -595,7 +578,8 @@ def run_row_upsert_load(spark: SparkSession, events: DataFrame, catalog: DataFra
     again and changes no other table.
     """
     names = ["songs", "artists", "time", "users"]
-    tables = StoredTables(spark, root, {**{n: star_schema(n) for n in names}, "songplays": NUMBERED_PLAYS}, rewritten=["users"])
+    plays_schema = T.StructType([T.StructField("songplay_id", T.LongType()), *star_schema("songplays").fields[1:-2]])
+    tables = StoredTables(spark, root, {**{n: star_schema(n) for n in names}, "songplays": plays_schema}, rewritten=["users"])
     artists = catalog.where(F.col("artist_id").isNotNull()).select(
         "artist_id", F.col("artist_name").alias("name"), F.col("artist_location").alias("location"),
         F.col("artist_latitude").alias("latitude"), F.col("artist_longitude").alias("longitude"), "song_id")

@@ -107,19 +107,24 @@ def test_row_load_numbers_plays_and_keeps_keys_unique(spark, odd):
 def test_scheduled_load_twice_doubles_only_the_fact(spark, tiny):
     import uuid
 
+    from pyspark.sql import functions as F
+
     from starlathe.plans import music
-    events = music.read_log(spark, f"{tiny}/listen_events.parquet")
-    songs = music.read_songs(spark, f"{tiny}/song_records.parquet")
     database, root = f"wh_{uuid.uuid4().hex[:8]}", new_run_folder(spark, "warehouse_twice")
+    events = music.read_log(spark, f"{tiny}/listen_events.parquet")
+    for month in (11, 12):
+        events.where(F.col("source_file").contains(f"/2026/{month}/")).write.json(f"{root}/log/2026/{month}")
+    music.read_songs(spark, f"{tiny}/song_records.parquet").write.json(f"{root}/catalog")
     counts = []
     for _ in range(2):
-        report = music.run_scheduled_load(spark, events, songs, datetime.date(2026, 11, 15), database, root)
+        report = music.run_scheduled_load(spark, f"{root}/log/{{year}}/{{month:02d}}", f"{root}/catalog", datetime.date(2026, 11, 15),
+                                          database, f"{root}/tables")
         assert all(r.passed for r in report.collect())
-        counts.append({t: spark.table(f"{database}.{t}").count() for t in ("songplays", "users", "songs", "artists",
-                                                                            "time")})
+        counts.append({t: spark.table(f"{database}.{t}").count() for t in ("songplays", "users", "songs", "artists", "time")})
     first, second = counts
     assert second["songplays"] == 2 * first["songplays"] > 0
     assert {k: v for k, v in second.items() if k != "songplays"} == {k: v for k, v in first.items() if k != "songplays"}
+    assert spark.table(f"{database}.staging_events").where(~F.col("source_file").contains("/2026/11/")).count() == 0
 
 
 def test_later_row_load_continues_from_the_stored_tables(spark, odd):
@@ -178,6 +183,22 @@ def test_rows_of_a_broken_load_are_not_read(spark):
     assert tables.read("t").count() == 3
 
 
+def test_duration_facts_are_replaced_by_the_next_run(spark):
+    # made-up trips
+    for trips in ([(1, 60), (2, 30)], [(3, 10)]):
+        facts = bikes.save_duration_facts(spark.createDataFrame(trips, "bikeid int, tripduration int"), "duration_facts_twice")
+        assert {r.bikeid for r in facts.collect()} == {b for b, _ in trips}
+    assert spark.table("duration_facts_twice").count() == 1
+
+
+def test_column_check_reads_the_stored_table(spark):
+    from starlathe.operators.quality import check_columns
+    root = new_run_folder(spark, "column_check")
+    _rows(spark, (1, 1)).write.parquet(f"{root}/t")
+    found = check_columns(spark, {"t": (f"{root}/t", 3), "absent": (f"{root}/absent", 2)}).collect()
+    assert [(r.table, r.observed, r.passed) for r in found] == [("t", 2, False), ("absent", 0, False)]
+
+
 def test_lake_star_fails_when_a_written_table_is_empty(spark, tiny):
     from pyspark.sql import functions as F
 
