@@ -10,7 +10,7 @@ sets use a single ``Expand`` over one scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlathe.functions.values import cents
@@ -20,17 +20,26 @@ from starlathe.sources.tables import read_table
 # Sales rows
 
 
-def supplier_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Line items with order month and the supplier's nation as store country."""
+def supplier_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue by order month and store country (the supplier's nation).
+
+    Amounts are summed by nation key before the names are joined, so subtotals are built from
+    at most a row for each month and nation, however many line items there are.
+    """
     li = read_table(spark, data_dir, "lineitem", ["l_orderkey", "l_suppkey", "l_extendedprice"])
     orders = read_table(spark, data_dir, "orders", ["o_orderkey", "o_orderdate"])
     supplier = read_table(spark, data_dir, "supplier", ["s_suppkey", "s_nationkey"])
     nation = read_table(spark, data_dir, "nation", ["n_nationkey", "n_name"])
-    return (li.join(orders, li.l_orderkey == orders.o_orderkey)
-            .join(supplier, li.l_suppkey == supplier.s_suppkey)
-            .join(nation, supplier.s_nationkey == nation.n_nationkey)
-            .select(F.month("o_orderdate").alias("month"), F.col("n_name").alias("country"),
-                    cents("l_extendedprice").alias("amount")))
+    by_key = (li.join(orders, li.l_orderkey == orders.o_orderkey)
+              .join(supplier, li.l_suppkey == supplier.s_suppkey)
+              .groupBy(F.month("o_orderdate").alias("month"), "s_nationkey").agg(F.sum(cents("l_extendedprice")).alias("amount")))
+    return (by_key.join(nation, by_key.s_nationkey == nation.n_nationkey)
+            .select("month", F.col("n_name").alias("country"), "amount"))
+
+
+def _revenue() -> Column:
+    """Sum of amounts that are sums already, in the type of a first sum."""
+    return F.sum("amount").cast("decimal(28,2)").alias("revenue")
 
 
 def customer_sales(spark: SparkSession, data_dir: str, with_region: bool = False,
@@ -85,9 +94,9 @@ def revenue_cube_month_country(spark: SparkSession, data_dir: str) -> DataFrame:
     ``grouping_id`` is 2 when month is summed over plus 1 when country is, so a group whose
     own value is NULL is not mistaken for a subtotal.
     """
-    return (supplier_sales(spark, data_dir).cube("month", "country")
+    return (supplier_revenue(spark, data_dir).cube("month", "country")
             .agg(F.grouping_id("month", "country").cast("int").alias("grouping_id"),
-                 F.sum("amount").alias("revenue"))
+                 _revenue())
             .select("month", "country", "grouping_id", "revenue"))
 
 
@@ -101,11 +110,11 @@ FROM sales GROUP BY GROUPING SETS ((), (month), (country), (month, country))
 
 
 def revenue_grouping_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue in total, by month, by store country and by both, in one pass over the sales."""
-    sales = supplier_sales(spark, data_dir)
+    """Revenue in total, by month, by store country and by both, in one pass."""
+    sales = supplier_revenue(spark, data_dir)
     return (sales.groupingSets([[], ["month"], ["country"], ["month", "country"]], "month", "country")
             .agg(F.grouping_id("month", "country").cast("int").alias("grouping_id"),
-                 F.sum("amount").alias("revenue"))
+                 _revenue())
             .select("month", "country", "grouping_id", "revenue"))
 
 
@@ -126,14 +135,14 @@ FROM sales GROUP BY month, country
 def revenue_union_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same subtotals as four separate aggregates stacked together, month as text.
 
-    Kept for comparison with :func:`revenue_cube_month_country`: it scans the sales four
-    times where the cube scans them once.
+    Kept for comparison with :func:`revenue_cube_month_country`. All four read the same sums by
+    month and nation, which Spark computes once and reuses.
     """
-    sales = supplier_sales(spark, data_dir).withColumn("month", F.col("month").cast("string"))
-    total = sales.agg(F.sum("amount").alias("revenue")).withColumn("level", F.lit("total"))
-    by_month = sales.groupBy("month").agg(F.sum("amount").alias("revenue")).withColumn("level", F.lit("month"))
-    by_country = sales.groupBy("country").agg(F.sum("amount").alias("revenue")).withColumn("level", F.lit("country"))
-    by_both = (sales.groupBy("month", "country").agg(F.sum("amount").alias("revenue"))
+    sales = supplier_revenue(spark, data_dir).withColumn("month", F.col("month").cast("string"))
+    total = sales.agg(_revenue()).withColumn("level", F.lit("total"))
+    by_month = sales.groupBy("month").agg(_revenue()).withColumn("level", F.lit("month"))
+    by_country = sales.groupBy("country").agg(_revenue()).withColumn("level", F.lit("country"))
+    by_both = (sales.groupBy("month", "country").agg(_revenue())
                .withColumn("level", F.lit("month_country")))
     stacked = (total.unionByName(by_month, allowMissingColumns=True)
                .unionByName(by_country, allowMissingColumns=True)
@@ -242,11 +251,15 @@ GROUP BY p.p_name ORDER BY revenue DESC, title NULLS FIRST LIMIT 10
 
 
 def top_grossing_titles(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """The ``k`` top-grossing product titles, grouped by title (parts sharing a name merge)."""
-    li = read_table(spark, data_dir, "lineitem", ["l_partkey", "l_extendedprice"])
+    """The ``k`` top-grossing product titles, grouped by title (parts sharing a name merge).
+
+    Line items are summed per part before they meet the titles.
+    """
+    li = (read_table(spark, data_dir, "lineitem", ["l_partkey", "l_extendedprice"])
+          .groupBy("l_partkey").agg(F.sum(cents("l_extendedprice")).alias("amount")))
     part = read_table(spark, data_dir, "part", ["p_partkey", "p_name"])
     return (li.join(part, li.l_partkey == part.p_partkey)
-            .groupBy(F.col("p_name").alias("title")).agg(F.sum(cents("l_extendedprice")).alias("revenue"))
+            .groupBy(F.col("p_name").alias("title")).agg(_revenue())
             .orderBy(F.desc("revenue"), F.asc_nulls_first("title")).limit(k))
 
 
