@@ -8,10 +8,11 @@ user's timeline into hours.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starlathe.functions.time import epoch_to_timestamp, utc_clock
+from starlathe.functions.udfs import map_to_columns
 from starlathe.operators.rows import count_flags_at_or_after, previous_row
 from starlathe.operators.views import register_sql_function, sql_over_views
 from starlathe.sources.tables import read_table
@@ -344,3 +345,76 @@ def monthly_level_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     return (plays.groupBy(F.year(clock).alias("year"), F.month(clock).alias("month"), "level")
             .agg(F.count(F.lit(1)).alias("plays"),
                  F.count_distinct(F.when(F.col("userId") != "", F.col("userId"))).alias("listeners")))
+
+
+# Pages with a column of their own in the action profile; the rest count as other_pages.
+PROFILE_PAGES = [PLAY, HOME, "Thumbs Up", "Thumbs Down", "Add to Playlist", "Add Friend", "Roll Advert", "Settings",
+                 "Save Settings", "Help", "About", "Error", "Logout", "Upgrade", "Submit Upgrade", "Downgrade",
+                 DOWNGRADE]
+PROFILE_COLUMNS = {page: "next_song" if page == PLAY else page.lower().replace(" ", "_") for page in PROFILE_PAGES}
+
+USER_ACTION_PROFILE_SQL = f"""
+SELECT userId AS user_id, {", ".join(f"count(*) FILTER (WHERE page = '{p}') AS {c}" for p, c in PROFILE_COLUMNS.items())},
+       count(*) FILTER (WHERE page NOT IN ({", ".join(f"'{p}'" for p in PROFILE_COLUMNS)})) AS other_pages
+FROM (SELECT DISTINCT * FROM listen_events) WHERE userId <> '' GROUP BY userId
+"""
+
+
+def action_profile(events: DataFrame) -> DataFrame:
+    """One row per non-empty user id with the number of its distinct events on each page, 0 for pages never opened.
+
+    Events are first counted per user and page, so the busiest user reaches the last step as a few rows.
+    """
+    names = F.create_map(*[F.lit(part) for pair in PROFILE_COLUMNS.items() for part in pair])
+    counts = (events.where(F.col("userId") != "").distinct()
+              .groupBy(F.col("userId").alias("user_id"), F.coalesce(names[F.col("page")], F.lit("other_pages")).alias("action"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    per_user = counts.groupBy("user_id").agg(F.map_from_entries(F.collect_list(F.struct("action", "n"))).alias("actions"))
+    return map_to_columns(per_user, "actions", [*PROFILE_COLUMNS.values(), "other_pages"]).na.fill(0)
+
+
+def user_action_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listener's events by page, to compare those who downgrade with the rest."""
+    return action_profile(read_table(spark, data_dir, "listen_events"))
+
+
+SONGS_PLAYED_TOGETHER_SQL = """
+WITH heard AS (SELECT DISTINCT sessionId, artist, song FROM listen_events
+               WHERE page = 'NextSong' AND artist <> '' AND song <> ''),
+pairs AS (SELECT a.artist, a.song, b.artist AS other_artist, b.song AS other_song, count(*) AS sessions
+          FROM heard a JOIN heard b ON a.sessionId = b.sessionId AND (a.artist, a.song) <> (b.artist, b.song)
+          GROUP BY ALL)
+SELECT artist, song, CAST(row_number() OVER (PARTITION BY artist, song ORDER BY sessions DESC, other_artist, other_song)
+                          AS INTEGER) AS rank, other_artist, other_song, sessions
+FROM pairs QUALIFY rank <= 10
+"""
+
+
+def songs_heard_together(events: DataFrame, top: int = 10, block: int = 1000) -> DataFrame:
+    """For every song (artist and title), the ``top`` other songs that share the most sessions with it.
+
+    Every pair of songs of a session counts, once per session. A session with more than ``block``
+    songs is cut into blocks that meet two by two, so the pairs of a very long session are made by
+    many tasks. Each pair is counted in one direction and turned round afterwards.
+    """
+    heard = (events.where((F.col("page") == PLAY) & (F.col("artist") != "") & (F.col("song") != ""))
+             .select("sessionId", F.struct("artist", "song").alias("one")).distinct())
+    sizes = heard.groupBy("sessionId").agg(F.ceil(F.count(F.lit(1)) / block).alias("blocks"))
+    placed = heard.join(sizes, "sessionId").withColumn("own", F.pmod(F.xxhash64("one"), "blocks"))
+    every = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))
+    left = placed.select("sessionId", "one", F.col("own").alias("i"), every.alias("j"))
+    right = placed.select("sessionId", F.col("one").alias("two"), every.alias("i"), F.col("own").alias("j"))
+    pairs = (left.join(right, ["sessionId", "i", "j"]).where(F.col("one") < F.col("two"))
+             .groupBy("one", "two").agg(F.count(F.lit(1)).alias("sessions")))
+    both = pairs.select("sessions", F.explode(F.array(
+        F.struct(F.col("one").alias("song"), F.col("two").alias("other")),
+        F.struct(F.col("two").alias("song"), F.col("one").alias("other")))).alias("p")).select("sessions", "p.*")
+    order = Window.partitionBy("song").orderBy(F.desc("sessions"), "other")
+    return (both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+            .select("song.artist", "song.song", "rank", F.col("other.artist").alias("other_artist"),
+                    F.col("other.song").alias("other_song"), "sessions"))
+
+
+def songs_played_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten songs most often heard in the same sessions as each song, as a base for suggestions."""
+    return songs_heard_together(_events(spark, data_dir, ["sessionId", "page", "artist", "song"]))

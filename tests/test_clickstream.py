@@ -62,3 +62,10 @@ def test_time_bucket_width_does_not_change_results(spark, odd):
         hourly = sorted(tuple(r) for r in query(spark, odd).collect())
         by_minute = sorted(tuple(r) for r in query(spark, odd, bucket_ms=minute).collect())
         assert hourly == by_minute, query.__name__
+
+
+def test_songs_of_a_session_cut_into_blocks_meet_all_the_same(spark, odd):
+    events = spark.read.parquet(f"{odd}/listen_events.parquet").where("sessionId < 300")
+    whole = clickstream.songs_heard_together(events, top=1000)
+    cut = clickstream.songs_heard_together(events, top=1000, block=3)
+    assert whole.count() > 0 and whole.exceptAll(cut).count() == cut.exceptAll(whole).count() == 0

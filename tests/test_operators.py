@@ -231,3 +231,13 @@ def test_reference_checks_count_dangling_keys(spark):
     got = {r.check: (r.observed, r.passed) for r in check_references(
         fact, "plays", {"song": (songs, "song"), "artist": (artists, "artist")}).collect()}
     assert got == {"references_song": (1, False), "references_artist": (1, False)}
+
+
+def test_roots_of_long_chains_and_circles(spark):
+    from starlathe.operators.hierarchy import find_roots
+    chain = [(i, i - 1) for i in range(1, 41)]  # 0 is no item, so 1 is the root
+    circle = [(100, 101), (101, 102), (102, 100), (103, 100), (200, 200)]
+    items = spark.createDataFrame([*chain, *circle, (300, None)], "item long, up long")
+    found = {r["id"]: (r["root"], r["depth"]) for r in find_roots(items, F.col("item"), F.col("up")).collect()}
+    assert found == {**{i: (1, i - 1) for i in range(1, 41)}, 300: (300, 0)}
+    assert find_roots(items.limit(0), F.col("item"), F.col("up")).count() == 0

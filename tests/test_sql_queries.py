@@ -4,10 +4,10 @@ import inspect
 
 import pytest
 
-from starlathe.plans import baskets, bikes, clickstream, music, rentals, reports, reviews, sales, ssb, travel, weblog
+from starlathe.plans import baskets, bikes, clickstream, forum, music, rentals, reports, reviews, sales, ssb, travel, weblog
 from tests.compare import assert_same
 
-MODULES = [baskets, bikes, clickstream, music, rentals, reports, reviews, sales, ssb, travel, weblog]
+MODULES = [baskets, bikes, clickstream, forum, music, rentals, reports, reviews, sales, ssb, travel, weblog]
 
 
 def _pairs():
