@@ -24,11 +24,11 @@ from starlathe.operators.lookups import lookup_first
 from starlathe.operators.quality import (check_has_rows, check_keys, check_references, check_written_rows, counted,
                                          raise_on_failure)
 from starlathe.operators.rows import dense_number, pick_by_key
-from starlathe.operators.sinks import (build_query_table, create_table_if_absent, key_lookup,
-                                       reset_database, write_csv, write_partitioned)
+from starlathe.operators.sinks import (build_query_table, create_table_if_absent, insert_by_name, key_lookup,
+                                       reset_database, reset_tables, write_csv, write_partitioned)
 from starlathe.operators.upserts import StoredTables, insert_ignore_rows, upsert_columns, upsert_last
 from starlathe.session import new_run_folder
-from starlathe.sources.files import json_by_name, read_csv_typed
+from starlathe.sources.files import json_by_name, read_csv_typed, read_json_by_name, read_json_by_paths
 from starlathe.sources.tables import table_path
 
 PLAY = "NextSong"
@@ -506,6 +506,44 @@ def run_scheduled_load(spark: SparkSession, log_path: str, song_path: str, run_d
     return raise_on_failure(check_has_rows({name: spark.table(f"{database}.{name}") for name in names}))
 
 
+# ---------------------------------------------------------------------------
+# Warehouse rebuild: reset tables, bulk loads, star from staging
+
+# One JSON path per column of the event staging table.
+LOG_PATHS = {name: f"$.{name}" for name in LOG_SCHEMA.fieldNames()}
+
+
+def rebuild_warehouse(spark: SparkSession, log_path: str, song_path: str, database: str, root: str) -> DataFrame:
+    """Drop and recreate the staging and star tables, load the raw JSON files, and fill the star from staging.
+
+    Events are loaded by a JSON path per column, songs by key name. Songplays are plays of users with
+    an integer id that match a catalog song, with start times in whole seconds. Nothing of an earlier
+    run is left, so running again gives the same rows. Returns the stored songplays.
+    """
+    plays_schema = T.StructType([T.StructField("songplay_id", T.LongType()), *star_schema("songplays").fields[1:-2]])
+    schemas = {"staging_events": LOG_SCHEMA, "staging_songs": SONG_SCHEMA, "songplays": plays_schema,
+               **{name: star_schema(name) for name in ("users", "songs", "artists", "time")}}
+    reset_tables(spark, database, {name: (schema, f"{root}/{name}") for name, schema in schemas.items()})
+
+    def fill(name: str, rows: DataFrame) -> DataFrame:
+        insert_by_name(rows, f"{database}.{name}")
+        return spark.table(f"{database}.{name}")
+
+    events = fill("staging_events", read_json_by_paths(spark, log_path, LOG_SCHEMA, LOG_PATHS))
+    songs = fill("staging_songs", read_json_by_name(spark, song_path, SONG_SCHEMA))
+    user_id = F.col("userId").try_cast("int")
+    matched = match_songs(plays_of(events).where(user_id.isNotNull()).distinct(), songs).where(F.col("song_id").isNotNull())
+    songplays = fill("songplays", matched.select(
+        F.monotonically_increasing_id().alias("songplay_id"), epoch_to_timestamp("ts", truncate=True).alias("start_time"),
+        user_id.alias("user_id"), "level", "song_id", "artist_id", F.col("sessionId").alias("session_id"), "location",
+        F.col("userAgent").alias("user_agent")))
+    fill("users", build_dim_users(events))
+    fill("songs", build_dim_songs(songs))
+    fill("artists", build_dim_artists(songs))
+    fill("time", songplays.select("start_time").distinct().select("start_time", *time_parts(F.col("start_time"))))
+    return songplays
+
+
 # ---------------------------------------------------------------------------
 # Keyed row loads: insert-or-ignore, latest-level upsert, numbered songplays
 

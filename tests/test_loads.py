@@ -264,3 +264,24 @@ def test_a_month_without_rows_is_emptied_and_can_come_first(spark):
     load_period(_rows(spark, (3, 1)), datetime.date(2026, 3, 10), target)
     assert load_period(none, datetime.date(2026, 2, 10), target).count() == 0
     assert load_period(_rows(spark, (3, 1)), datetime.date(2026, 3, 10), target).count() == 1
+
+
+def test_rebuilt_warehouse_is_the_same_after_a_second_run(spark, odd):
+    import uuid
+
+    from pyspark.sql import functions as F
+
+    from starlathe.plans import music
+    root, database = new_run_folder(spark, "rebuild"), f"rebuild_{uuid.uuid4().hex[:8]}"
+    for table in ("listen_events", "song_records"):
+        rows = spark.read.parquet(f"{odd}/{table}.parquet")
+        rows.select(F.to_json(F.struct(*rows.columns)).alias("value")).write.text(f"{root}/{table}")
+    runs = [[tuple(r) for r in music.rebuild_warehouse(spark, f"{root}/listen_events", f"{root}/song_records", database,
+                                                       f"{root}/tables").drop("songplay_id").collect()] for _ in range(2)]
+    assert runs[0] and sorted(map(str, runs[0])) == sorted(map(str, runs[1]))
+    stored = {name: spark.table(f"{database}.{name}") for name in ("songplays", "users", "songs", "artists", "time")}
+    assert stored["songplays"].select("songplay_id").distinct().count() == len(runs[1])
+    assert stored["time"].count() == stored["songplays"].select("start_time").distinct().count()
+    for name, build in (("users", music.dim_users), ("songs", music.dim_songs), ("artists", music.dim_artists)):
+        wanted = build(spark, odd)
+        assert stored[name].exceptAll(wanted).count() == wanted.exceptAll(stored[name]).count() == 0

@@ -132,3 +132,25 @@ def test_written_columns_show_what_is_stored(spark):
         spark.createDataFrame([("x", "1")], "wrong string, year string").write.parquet(f"{out}/{table}")
     rows = {(r.table_name, r.column_name): r.data_type for r in music.written_columns(spark, out).collect()}
     assert rows["songs", "wrong"] == rows["songs", "year"] == "string" and len(rows) == 2 * len(music.STAR_COLUMNS)
+
+
+def test_profile_of_a_delimited_file_by_its_values(spark):
+    from starlathe.plans.reports import file_profile, profile_text
+    folder = new_run_folder(spark, "profile")
+    # made-up values: numbers in several spellings, a word on the last line, missing ones
+    _write(spark, folder, "a,b,c,d.e,f", ["7,1.5,1,,x", "07,-0,2,,X", "+7.0,0,2,NaN, x", "-7,1.50,LAND,,NA"])
+    got = [tuple(r) for r in file_profile(spark, folder).orderBy("position").collect()]
+    assert got == [("a", 1, "integer", 4, 2), ("b", 2, "double", 4, 2), ("c", 3, "string", 4, 3), ("d.e", 4, "string", 0, 0),
+                   ("f", 5, "string", 4, 4)]
+    assert [r["filled"] for r in profile_text(spark.createDataFrame([], "a string, b string")).collect()] == [0, 0]
+
+
+def test_inventory_lists_files_and_folders_of_parts(spark):
+    from starlathe.plans.reports import file_inventory
+    root = f"{new_run_folder(spark, 'inventory')}/input"
+    lines = spark.createDataFrame([(f'{{"n": {i}}}',) for i in range(10)], "value string")
+    lines.repartition(3).write.text(f"{root}/2026/a b+c.json")
+    lines.limit(0).write.text(f"{root}/2026/none.json")
+    found = {r["path"]: (r["size_bytes"], r["records"]) for r in file_inventory(spark, root).collect()}
+    assert found.pop("2026/a b+c.json") == (90, 10)
+    assert set(found.values()) <= {(0, 0)}

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from starlathe.plans import music
 from starlathe.session import new_run_folder
+from starlathe.streaming.daily_plays import update_daily_plays
 from starlathe.streaming.ingest import ingest_new_files, read_ingested
 
 
@@ -28,3 +29,16 @@ def test_each_file_once_across_restarts_and_small_batches(spark, tiny):
     got = read_ingested(spark, target, music.LOG_SCHEMA)
     assert seen == sorted(seen) and seen[-1] == got.count() == events.count()
     assert got.exceptAll(events).count() == 0 and events.exceptAll(got).count() == 0
+
+
+def test_daily_plays_do_not_depend_on_how_the_log_arrives(spark, tiny):
+    folder = new_run_folder(spark, "daily_test")
+    events = music.read_log(spark, f"{tiny}/listen_events.parquet")
+    _drop(events, f"{folder}/whole", F.lit(True), "all")
+    whole = update_daily_plays(spark, f"{folder}/whole", f"{folder}/one_run").collect()
+    for turn, part in enumerate((2, 0, 1, 0)):  # the third part comes first, and one part comes twice
+        _drop(events, f"{folder}/parts", F.pmod(F.col("ts"), F.lit(3)) == part, f"drop{turn}")
+        parts = update_daily_plays(spark, f"{folder}/parts", f"{folder}/four_runs").collect()
+    again = update_daily_plays(spark, f"{folder}/parts", f"{folder}/four_runs")
+    assert sorted(whole) == sorted(parts) == sorted(again.collect())
+    assert sum(r["plays"] for r in whole) == music.plays_of(events).distinct().count()
