@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime
 import uuid
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,10 +25,11 @@ from starlathe.operators.lookups import lookup_first
 from starlathe.operators.quality import (check_has_rows, check_keys, check_references, check_written_rows, counted,
                                          raise_on_failure)
 from starlathe.operators.rows import dense_number, pick_by_key
-from starlathe.operators.sinks import (build_query_table, create_table_if_absent, insert_by_name, key_lookup,
-                                       reset_database, reset_tables, write_csv, write_partitioned)
+from starlathe.operators.sinks import (PARTITIONED_WRITE_CONF, build_query_table, create_table_if_absent,
+                                       insert_by_name, key_lookup, reset_database, reset_tables, write_csv,
+                                       write_partitioned)
 from starlathe.operators.upserts import StoredTables, insert_ignore_rows, upsert_columns, upsert_last
-from starlathe.session import new_run_folder
+from starlathe.session import new_run_folder, run_together, scoped_conf
 from starlathe.sources.files import json_by_name, read_csv_typed, read_json_by_name, read_json_by_paths
 from starlathe.sources.tables import table_path
 
@@ -291,13 +293,16 @@ def run_lake_etl(spark: SparkSession, log_path: str, song_path: str, out: str, f
         "songplays": build_fact_songplays(events, songs, how="inner", with_partitions=True),
     }
     observed = {}
-    for name, df in tables.items():
-        path = f"{out}/{name}"
-        df, observed[name] = counted(df, name)
+
+    def write(name: str) -> None:
+        df, observed[name] = counted(tables[name], name)
         if name in STAR_PARTITIONS:
-            write_partitioned(df, path, STAR_PARTITIONS[name], dynamic=False)
+            write_partitioned(df, f"{out}/{name}", STAR_PARTITIONS[name], dynamic=False)
         else:
-            df.write.mode("overwrite").parquet(path)
+            df.write.mode("overwrite").parquet(f"{out}/{name}")
+
+    with scoped_conf(spark, PARTITIONED_WRITE_CONF):
+        run_together([partial(write, name) for name in tables])
     check_written_rows(spark, observed, fail=True)
     return {name: f"{out}/{name}" for name in tables}
 

@@ -9,6 +9,7 @@ store; a customer's nation is its city and the nation's region its country.
 from __future__ import annotations
 
 import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from starlathe.functions.time import date_key, is_weekend
 from starlathe.functions.values import cents
 from starlathe.operators.rows import dense_index, dense_number
-from starlathe.session import new_run_folder
+from starlathe.session import new_run_folder, run_together
 from starlathe.sources.tables import read_table
 
 LOAD_DATE = datetime.date(2027, 1, 1)  # default load date stamped on the dimensions
@@ -165,18 +166,21 @@ def build_rental_star(spark: SparkSession, data_dir: str, out: str,
     its keys are exactly the stored ones.
     """
     paths = {name: f"{out}/{name}" for name in ("dim_date", "dim_customer", "dim_movie", "dim_store", "fact_sales")}
-    dim_date(spark, data_dir).write.mode("overwrite").parquet(paths["dim_date"])
-    build_dim_customer(
-        read_table(spark, data_dir, "customer", ["c_custkey", "c_name", "c_nationkey", "c_mktsegment"]),
-        read_table(spark, data_dir, "nation", ["n_nationkey", "n_name", "n_regionkey"]),
-        read_table(spark, data_dir, "region", ["r_regionkey", "r_name"]), as_of,
-    ).write.mode("overwrite").parquet(paths["dim_customer"])
-    dim_movie(spark, data_dir).write.mode("overwrite").parquet(paths["dim_movie"])
-    build_dim_store(
-        read_table(spark, data_dir, "supplier", ["s_suppkey", "s_name", "s_nationkey"]),
-        read_table(spark, data_dir, "nation", ["n_nationkey", "n_name", "n_regionkey"]),
-        read_table(spark, data_dir, "region", ["r_regionkey", "r_name"]), as_of,
-    ).write.mode("overwrite").parquet(paths["dim_store"])
+    places = (read_table(spark, data_dir, "nation", ["n_nationkey", "n_name", "n_regionkey"]),
+              read_table(spark, data_dir, "region", ["r_regionkey", "r_name"]))
+    dimensions = {
+        "dim_date": lambda: dim_date(spark, data_dir),
+        "dim_customer": lambda: build_dim_customer(
+            read_table(spark, data_dir, "customer", ["c_custkey", "c_name", "c_nationkey", "c_mktsegment"]), *places, as_of),
+        "dim_movie": lambda: dim_movie(spark, data_dir),
+        "dim_store": lambda: build_dim_store(
+            read_table(spark, data_dir, "supplier", ["s_suppkey", "s_name", "s_nationkey"]), *places, as_of),
+    }
+
+    def write(name: str) -> None:
+        dimensions[name]().write.mode("overwrite").parquet(paths[name])
+
+    run_together([partial(write, name) for name in dimensions])
     fact = build_fact_sales(
         read_table(spark, data_dir, "lineitem", ["l_orderkey", "l_partkey", "l_suppkey", "l_linenumber",
                                                   "l_extendedprice"]),

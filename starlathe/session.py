@@ -5,7 +5,8 @@ from __future__ import annotations
 import contextlib
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -68,6 +69,16 @@ def scoped_conf(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]
                 spark.conf.set(key, value)
 
 
+def run_together(jobs: Sequence[Callable[[], object]]) -> None:
+    """Run independent Spark jobs at the same time, so that one's last tasks leave no core idle; a failure is raised.
+
+    Jobs share the session: settings that they change must be the same for all and set around this call.
+    """
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        for started in [pool.submit(job) for job in jobs]:
+            started.result()
+
+
 def work_root(spark: SparkSession) -> str:
     """Shared folder for tables that jobs write and read back.
 
