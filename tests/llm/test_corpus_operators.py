@@ -135,6 +135,16 @@ def test_near_copies_and_odd_rows(spark, odd_docs, no_docs):
     assert near_dedup.near_copies(no_docs).count() == 0
 
 
+def test_copies_meet_through_an_original_in_the_middle_of_the_ids(spark):
+    base, rng = prose(6, 400).split(), random.Random(6)
+    rows = [(20, " ".join(base))]
+    for i in [*range(20), *range(21, 41)]:  # each about 0.85 similar to the original, and 0.73 to each other
+        changed = set(rng.sample(range(5, 395, 6), 6))
+        rows.append((i, " ".join(f"new{i}" if at in changed else word for at, word in enumerate(base))))
+    found = near_dedup.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(found) == 41 and {r["class_id"] for r in found} == {0}
+
+
 def test_sampling_agrees_with_weighted_jaccard():
     words = near_dedup.WordHashes({"a": 2})
     parts = lambda text: near_dedup.elements(np.fromiter(map(words.__getitem__, text.split()), np.uint64))
