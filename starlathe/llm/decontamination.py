@@ -1,16 +1,16 @@
 """Detection of benchmark items in training texts.
 
 Short runs of words of every test item (seeds) are looked for in all texts at once, by an
-automaton. A hit cuts out the passage around it. Seeds that the texts hold far more often than
-the other seeds of their item are ordinary phrases and no longer count; what rare seeds have
-joined is aligned by the Smith-Waterman algorithm, word by word, so copies with changed, added
-or missing words still score high.
+automaton. A hit cuts out the passage around it. Most hits are ordinary phrases, whose passages
+share too few words with the item to reach the lowest score; all others are aligned by the
+Smith-Waterman algorithm, word by word, so copies with changed, added or missing words still
+score high. Each document is judged by itself: how many copies others hold changes nothing.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import ahocorasick
@@ -19,15 +19,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlathe.llm.common import id_and_text, read_documents, stored
+from starlathe.llm.common import id_and_text, read_documents
 
 WORD = re.compile(r"\w+")
 SEED_WORDS = 3
 MATCH, MISMATCH, GAP = 2, -1, -1
 # Items whose seeds are sent to the executors at a time, about 100 bytes for each word.
 ITEMS_PER_BLOCK = 20_000
-# A seed is rare while it is in at most this many times as many texts as the usual seed of its item.
-COMMON = 4
 
 
 def words(text: str | None) -> list[str]:
@@ -67,75 +65,68 @@ class SeedFinder:
             self.automaton.add_word(f" {seed} ", seed)
         self.automaton.make_automaton()
 
-    def passages(self, text: str) -> Iterator[tuple[int, str, list[str]]]:
-        """Item, passage and the seeds found in it, for each part of the text that may hold the item."""
+    def passages(self, text: str) -> Iterator[tuple[int, list[str]]]:
+        """Item and passage for each part of the text that may hold the item."""
         own = words(text)
         joined = f" {' '.join(own)} "
         hits = defaultdict(list)
         for end, seed in self.automaton.iter(joined):
             for number, offset in self.places[seed]:
-                hits[number].append((end - len(seed) - 1, offset, seed))
+                hits[number].append((end - len(seed) - 1, offset))
         if not hits:
             return
         starts = np.cumsum([0] + [len(w) + 1 for w in own])
         for number, found in hits.items():
             size = len(self.items[number])
             # where the item would begin; hits that agree to within its length belong to one passage
-            begins = sorted((int(np.searchsorted(starts, at)) - offset, seed) for at, offset, seed in found)
+            begins = sorted(int(np.searchsorted(starts, at)) - offset for at, offset in found)
             group = [begins[0]]
-            for begin in [*begins[1:], (len(own) + 2 * size, "")]:
-                if begin[0] - group[-1][0] > size:
-                    first, last = max(0, group[0][0] - size // 4), group[-1][0] + size + size // 4
-                    yield number, " ".join(own[first:last]), sorted({s for _, s in group})
+            for begin in [*begins[1:], len(own) + 2 * size]:
+                if begin - group[-1] > size:
+                    yield number, own[max(0, group[0] - size // 4):group[-1] + size + size // 4]
                     group = []
                 group.append(begin)
 
 
-def candidates(docs: DataFrame, items: pd.DataFrame) -> DataFrame:
-    """Passages of all texts that share a seed with one of ``items``: ``doc_id``, ``item_id``, ``item``, ``passage``, ``seeds``."""
+def most_possible(counts: Counter, passage: list[str]) -> float:
+    """The score that a passage would have if all words it shares with the item, given by its word counts, were aligned."""
+    shared = Counter(filter(counts.__contains__, passage))
+    return sum(min(n, counts[w]) for w, n in shared.items()) / counts.total()
+
+
+def scores(docs: DataFrame, items: pd.DataFrame, min_score: float) -> DataFrame:
+    """``doc_id``, ``item_id`` and ``score`` of every passage that one of ``items`` aligns with at ``min_score`` or more."""
     texts = [words(text) for text in items["text"]]
     keep = [i for i, text in enumerate(texts) if text]
     shared = docs.sparkSession.sparkContext.broadcast(([int(items["item_id"].iloc[i]) for i in keep], [texts[i] for i in keep]))
 
     def find(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids, own = shared.value
-        finder = SeedFinder(own)
+        finder, counts = SeedFinder(own), [Counter(item) for item in own]
         for frame in frames:
-            yield pd.DataFrame([(doc_id, ids[n], " ".join(own[n]), passage, found)
-                                for doc_id, text in zip(frame["doc_id"], frame["text"]) for n, passage, found in finder.passages(text)],
-                               columns=["doc_id", "item_id", "item", "passage", "seeds"])
+            found = [(doc_id, ids[n], alignment(own[n], passage)) for doc_id, text in zip(frame["doc_id"], frame["text"])
+                     for n, passage in finder.passages(text) if most_possible(counts[n], passage) >= min_score]
+            yield pd.DataFrame([f for f in found if f[2] >= min_score], columns=["doc_id", "item_id", "score"])
 
-    schema = "doc_id long, item_id long, item string, passage string, seeds array<string>"
-    return (id_and_text(docs).where("doc_id IS NOT NULL") if keep else id_and_text(docs).limit(0)).mapInPandas(find, schema)
+    return ((id_and_text(docs).where("doc_id IS NOT NULL") if keep else id_and_text(docs).limit(0))
+            .mapInPandas(find, "doc_id long, item_id long, score double"))
 
 
 def leaked_items(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.5) -> DataFrame:
     """Pairs of a document and a benchmark item that it holds: ``doc_id``, ``item_id``, ``score`` (up to 1).
 
-    The score is the best alignment of the item with a passage. Null and empty texts hold nothing and are nowhere;
-    items without a word are skipped. Repeated rows give one pair. The benchmark is taken in blocks, so it may be
-    of any size.
+    The score is the best alignment of the item with a passage, whatever other documents hold. Null and empty texts
+    hold nothing and are nowhere; items without a word are skipped. Repeated rows give one pair. The benchmark is taken
+    in blocks, so it may be of any size.
     """
     tests = benchmark.select("item_id", "text").dropna().distinct()
     blocks = 1 + tests.count() // ITEMS_PER_BLOCK
     results = None
     for block in range(blocks):
         items = tests.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).toPandas()
-        found = stored(candidates(docs, items), "seed_passages")
-        spread = (found.select("doc_id", "item_id", F.explode("seeds").alias("seed")).distinct()
-                  .groupBy("item_id", "seed").agg(F.count("*").alias("texts")))
-        usual = spread.groupBy("item_id").agg(F.percentile_approx("texts", 0.5).alias("usual"))
-        rare = (spread.join(usual, "item_id").where(F.col("texts") <= COMMON * F.col("usual"))
-                .groupBy("item_id").agg(F.collect_set("seed").alias("rare")))  # at most the words of the item
-        joined = found.join(rare, "item_id").where(F.arrays_overlap("seeds", "rare")).select("doc_id", "item_id", "item", "passage")
-
-        @F.pandas_udf("double")
-        def aligned(item: pd.Series, passage: pd.Series) -> pd.Series:
-            return pd.Series([alignment(a.split(" "), b.split(" ")) for a, b in zip(item, passage)], dtype=float)
-
-        part = joined.select("doc_id", "item_id", aligned("item", "passage").alias("score"))
+        part = scores(docs, items, min_score)
         results = part if results is None else results.unionByName(part)
-    return results.where(F.col("score") >= min_score).groupBy("doc_id", "item_id").agg(F.max("score").alias("score"))
+    return results.groupBy("doc_id", "item_id").agg(F.max("score").alias("score"))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -171,6 +171,14 @@ def test_edited_benchmark_items_are_found(spark, odd_docs, no_docs):
     assert decontamination.leaked_items(docs, benchmark.limit(0)).count() == 0
 
 
+def test_copies_of_an_edited_item_do_not_hide_each_other(spark):
+    item = prose(70, 40)
+    edited = " ".join("new" if i % 5 == 4 else word for i, word in enumerate(item.split()))
+    docs = spark.createDataFrame([(0, item), *((i, f"{prose(i, 50)} {edited} {prose(100 + i, 50)}") for i in range(1, 9))], "doc_id long, text string")
+    found = decontamination.leaked_items(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert {r["doc_id"] for r in found} == set(range(9))
+
+
 def test_packing_covers_every_token(odd_docs, no_docs):
     ranks = packing.read_ranks()
     pieces = packing.pack_documents(odd_docs, ranks).orderBy("sequence_id", "offset").collect()
