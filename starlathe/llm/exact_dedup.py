@@ -37,7 +37,9 @@ def merge_runs(runs: DataFrame, fan_in: int = 16, levels: int = 2) -> DataFrame:
     for which Spark aggregates by sorting: runs are sorted before they are sent and merged in order where they meet.
     """
     home = F.pmod(F.xxhash64("digest"), F.lit(fan_in ** levels))
-    merged = runs.select("digest", "length", F.struct(F.col("doc_id").alias("id")).alias("keep"), F.lit(1).cast("long").alias("group_size"),
+    # a null struct, unlike a null in a struct, is no minimum
+    keep = F.when(F.col("doc_id").isNotNull(), F.struct(F.col("doc_id").alias("id")))
+    merged = runs.select("digest", "length", keep.alias("keep"), F.lit(1).cast("long").alias("group_size"),
                          F.pmod(F.spark_partition_id(), F.lit(fan_in ** levels)).cast("long").alias("run"))
     for level in range(levels):
         left = fan_in ** (levels - level - 1)
@@ -52,8 +54,8 @@ def exact_copies(docs: DataFrame, fan_in: int = 16) -> DataFrame:
     """One row per document: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256``.
 
     Texts are equal when they are identical after white space is normalised; a null text is
-    an empty one. The smallest id of a group stays. Rows that repeat an id count one by one
-    and are all marked alike. An empty table gives an empty result.
+    an empty one. The smallest id of a group stays; a null id only where the group has no other.
+    Rows that repeat an id count one by one and are all marked alike. An empty table gives an empty result.
     """
     own = stored(digests(docs), "digests")
     groups = merge_runs(own, fan_in).where("group_size > 1")

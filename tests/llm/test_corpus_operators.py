@@ -47,6 +47,12 @@ def test_exact_copies_of_odd_rows(odd_docs, no_docs):
     assert exact_dedup.exact_copies(no_docs).count() == 0
 
 
+def test_a_null_id_does_not_keep_all_copies(spark):
+    docs = spark.createDataFrame([(7, "same"), (None, "same"), (5, "same"), (None, "alone")], "doc_id long, text string")
+    rows = {(r["doc_id"], r["keep_id"], r["group_size"], r["kept"]) for r in exact_dedup.exact_copies(docs).collect()}
+    assert rows == {(7, 5, 3, False), (None, 5, 3, False), (5, 5, 3, True), (None, None, 1, True)}
+
+
 def test_token_counts_at_every_prefix():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     with open(path, encoding="utf-8") as f:
