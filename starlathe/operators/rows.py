@@ -98,6 +98,28 @@ def previous_row(df: DataFrame, by: Sequence[str], order: Sequence[Column | str]
             .drop("_bucket", "_prev", "_carry"))
 
 
+def number_in_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
+    """Add ``name`` numbering the rows of each key ``start, start+1, ...`` in ``order`` without gaps; NULL is a key too.
+
+    All rows are sorted once over all tasks, so a key with many rows fills several partitions. Each
+    partition numbers its own rows, shifted by what earlier partitions hold of the same key: a table with one
+    row per key and partition. Rows that tie on ``order`` are numbered arbitrarily, but once.
+    """
+    spark = df.sparkSession
+    work_root(spark)
+    spread = F.xxhash64(*[F.col(c) for c in df.columns])
+    placed = df.orderBy(*keys, *_cols(order), spread).checkpoint(eager=True).select(
+        "*", F.spark_partition_id().alias("_p"), F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)).alias("_pos"))
+    runs = placed.groupBy("_p", *keys).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*keys).orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first") + start
+    shifts = runs.select(F.col("_p").alias("_in"), *[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)], shift.alias("_shift"))
+    same = F.col("_p") == F.col("_in")
+    for i, k in enumerate(keys):
+        same &= F.col(k).eqNullSafe(F.col(f"_key{i}"))
+    return placed.join(shifts, same).select(*df.columns, (F.col("_pos") + F.col("_shift")).cast("bigint").alias(name))
+
+
 def dense_index(df: DataFrame, name: str, start: int = 1) -> DataFrame:
     """Add ``name`` numbering the rows ``start, start+1, ...`` without gaps, in no particular
     order, and without a shuffle or sort.

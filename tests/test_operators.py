@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from starlathe.operators.lookups import lookup_contains, lookup_first
 from starlathe.operators.quality import QualityError, check_has_rows, check_keys, check_total
-from starlathe.operators.rows import count_flags_at_or_after, dense_number, pick_by_key, previous_row
+from starlathe.operators.rows import count_flags_at_or_after, dense_number, number_in_key, pick_by_key, previous_row
 from starlathe.operators.upserts import insert_ignore, upsert_columns, upsert_last
+from starlathe.session import scoped_conf
 
 
 def test_pick_by_key_keeps_a_whole_row_including_nulls(spark):
@@ -37,6 +38,22 @@ def test_dense_number_of_empty_input(spark):
     assert dense_number(df, ["a"], "n").collect() == []
 
 
+def test_numbers_in_a_key_that_fills_most_partitions(spark):
+    rng = random.Random(4)
+    rows = [(rng.choice([None, "a", "b"]) if i % 10 == 0 else "hot", rng.randint(0, 40), i) for i in range(5000)]
+    with scoped_conf(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):  # small partitions stay apart
+        numbered = number_in_key(spark.createDataFrame(rows, "k string, o int, id int"), ["k"], ["o"], "n", start=0)
+        tasks = numbered.where("k = 'hot'").groupBy(F.spark_partition_id()).count().collect()
+    by_key = {}
+    for r in numbered.collect():
+        by_key.setdefault(r.k, []).append((r.n, r.o))
+    assert sum(map(len, by_key.values())) == 5000 and len(tasks) > 4 and max(t[1] for t in tasks) < 1500
+    for found in by_key.values():
+        found.sort()
+        assert [n for n, _ in found] == list(range(len(found))) and [o for _, o in found] == sorted(o for _, o in found)
+    assert number_in_key(spark.createDataFrame([], "k string, o int"), ["k"], ["o"], "n").count() == 0
+
+
 def _brute_flags(rows, rows_order):
     out = {}
     by_user = {}
