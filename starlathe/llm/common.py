@@ -18,6 +18,11 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text"))
 
 
+def text_ids(rows: DataFrame) -> DataFrame:
+    """``doc_id`` as text, for pandas functions: beside a null, pandas would turn whole numbers into rounded floating-point ones."""
+    return rows.withColumn("doc_id", F.col("doc_id").cast("string"))
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and read it back.
 

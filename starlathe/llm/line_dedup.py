@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlathe.llm.common import id_and_text, read_documents, stored
+from starlathe.llm.common import id_and_text, read_documents, stored, text_ids
 
 BLANKS = " \t\n\x0b\x0c\r"
 SLOTS = 4
@@ -123,7 +123,7 @@ def line_key(line: str, min_chars: int) -> bytes | None:
 
 
 def line_references(docs: DataFrame, min_chars: int) -> DataFrame:
-    """One row (``key``, ``doc_id``) for each different long line of a document."""
+    """One row (``key``, ``doc_id``) for each different long line of a document, also where rows repeat the document."""
     def found(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             keys = [{line_key(line, min_chars) for line in text.split("\n")} - {None} for text in frame["text"]]
@@ -131,7 +131,7 @@ def line_references(docs: DataFrame, min_chars: int) -> DataFrame:
                                 "doc_id": np.repeat(frame["doc_id"].to_numpy(), [len(own) for own in keys])})
 
     rows = id_and_text(docs).where(F.col("doc_id").isNotNull())
-    return rows.mapInPandas(found, "key binary, doc_id long")
+    return rows.mapInPandas(found, "key binary, doc_id long").distinct()
 
 
 def count_references(references: DataFrame) -> DataFrame:
@@ -169,7 +169,7 @@ def _changed_filters(filters: DataFrame | None, changes: DataFrame, shards: int)
 
 
 def build_index(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> LineIndex:
-    """The line state of ``docs``, whose ids must differ; rows with a null id are left out."""
+    """The line state of ``docs``. Rows with one id count as one document; rows with a null id are left out."""
     references = stored(line_references(docs, min_chars), "line_references")
     counts = stored(count_references(references), "line_counts")
     repeated = counts.where(F.col("n_docs") >= min_docs)
@@ -241,8 +241,8 @@ def drop_repeated_lines(docs: DataFrame, index: LineIndex) -> DataFrame:
                              pd.DataFrame(rows, columns=["n_lines", "n_dropped", "text"])], axis=1)
 
     index_chars = index.min_chars
-    return (id_and_text(docs).join(dropped_lines(index), "doc_id", "left")
-            .mapInPandas(clean, "doc_id long, n_lines long, n_dropped long, text string"))
+    return (text_ids(id_and_text(docs).join(dropped_lines(index), "doc_id", "left"))
+            .mapInPandas(clean, "doc_id string, n_lines long, n_dropped long, text string").withColumn("doc_id", F.col("doc_id").cast("long")))
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlathe.llm.common import id_and_text, read_documents, stored
+from starlathe.llm.common import id_and_text, read_documents, stored, text_ids
 
 SEQUENCE = 2048
 END = 1
@@ -91,7 +91,8 @@ def tokenized(docs: DataFrame, ranks: bytes) -> DataFrame:
                 points = np.array([place(i.astype(np.int64), directions) for i in ids])
                 yield pd.DataFrame({"doc_id": frame["doc_id"], "key": hilbert_keys(points), "ids": [i.astype(width).tobytes() for i in ids]})
 
-    return id_and_text(docs).mapInPandas(encode, "doc_id long, key long, ids binary").withColumn("width", F.lit(width().itemsize))
+    return (text_ids(id_and_text(docs)).mapInPandas(encode, "doc_id string, key long, ids binary")
+            .select(F.col("doc_id").cast("long").alias("doc_id"), "key", "ids", F.lit(width().itemsize).alias("width")))
 
 
 class Packer:
@@ -154,9 +155,10 @@ def pack_documents(docs: DataFrame, ranks: bytes) -> DataFrame:
         packer.finish()
         yield pd.DataFrame(packer.rows, columns=columns)
 
-    schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
+    schema = "doc_id string, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
     # the id takes part in the ranges, so a third of all documents may share one key
-    return rows.repartitionByRange("key", "doc_id").sortWithinPartitions("key", "doc_id").mapInPandas(pack, schema)
+    ordered = rows.repartitionByRange("key", "doc_id").sortWithinPartitions("key", "doc_id")
+    return text_ids(ordered).mapInPandas(pack, schema).withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -199,6 +199,16 @@ def test_packing_covers_every_token(odd_docs, no_docs):
     assert packing.pack_documents(no_docs, ranks).count() == 0
 
 
+def test_large_ids_beside_a_null_and_repeated_rows(spark):
+    line, big = "a line that is repeated and has over forty characters", 2 ** 60
+    ids = [None, big + 1, big + 3, big + 3, big + 3, big + 3]
+    docs = spark.createDataFrame([(i, f"{line}\nown") for i in ids], "doc_id long, text string").coalesce(1)
+    packed = packing.pack_documents(docs, packing.read_ranks()).collect()
+    assert {p["doc_id"] for p in packed} == set(ids)
+    cleaned = line_dedup.drop_repeated_lines(docs, line_dedup.build_index(docs)).collect()
+    assert {(r["doc_id"], r["n_dropped"]) for r in cleaned} == {(i, 0) for i in ids}  # two documents hold the line, not five
+
+
 def test_hilbert_neighbours_are_adjacent():
     points = np.array([(x, y, z) for x in range(8) for y in range(8) for z in range(8)])
     keys = packing.hilbert_keys(points, bits=3)
