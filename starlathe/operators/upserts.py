@@ -77,36 +77,60 @@ class StoredTables:
     """Keyed tables under one folder that grow load by load.
 
     A load writes folders of its own and is noted in ``loads`` once all of them are complete. What a
-    broken-off load has written is never read, and the next load replaces it. Tables named in
-    ``rewritten`` are stored whole by every load; the others only gain rows.
+    broken-off load has written is never read, and the next load replaces it.
+
+    Tables in ``changed`` are logs of changes: a load writes only the keys that it changes, and reading merges the
+    rows of each key. ``changed`` names their key columns and the columns that take the latest value, the others
+    keeping the first; None for the latter means that the latest row counts whole. Every ``compact_every``-th load stores
+    the merged table instead, so that reading never merges more loads than that.
     """
 
-    LOADS = "load int, last_number bigint"
+    LOADS = "load int, last_number bigint, base int"
 
-    def __init__(self, spark: SparkSession, root: str, schemas: dict[str, T.StructType], rewritten: Sequence[str] = ()):
-        self.spark, self.root, self.schemas, self.rewritten = spark, root, schemas, rewritten
+    def __init__(self, spark: SparkSession, root: str, schemas: dict[str, T.StructType],
+                 changed: dict[str, tuple[Sequence[str], Sequence[str] | None]] | None = None, compact_every: int = 16):
+        self.spark, self.root, self.schemas, self.changed, self.compact_every = spark, root, schemas, changed or {}, compact_every
         spark.createDataFrame([], self.LOADS).write.mode("ignore").parquet(f"{root}/loads")
-        last = spark.read.schema(self.LOADS).parquet(f"{root}/loads").agg(F.max("load"), F.max("last_number")).first()
-        self.load, self.last_number = last[0] or 0, last[1] or 0
+        last = spark.read.schema(self.LOADS).parquet(f"{root}/loads").agg(F.max("load"), F.max("last_number"), F.max("base")).first()
+        self.load, self.last_number, self.base = (value or 0 for value in last)
+
+    def _merged(self, name: str, rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+        """One row per key of a changed table, the later rows in ``order`` over the earlier ones."""
+        keys, update = self.changed[name]
+        nothing = self.spark.createDataFrame([], self.schemas[name])
+        return upsert_last(nothing, rows, keys, order) if update is None else upsert_columns(nothing, rows, keys, update, order)
+
+    def _rows(self, name: str) -> DataFrame:
+        """Stored rows of complete loads with their ``load``, of a changed table only from its last merged copy on."""
+        schema = T.StructType([*self.schemas[name].fields, T.StructField("load", T.IntegerType())])
+        if not self.load:
+            return self.spark.createDataFrame([], schema)
+        first = self.base if name in self.changed else 0
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{name}").where(F.col("load").between(first, self.load))
 
     def read(self, name: str) -> DataFrame:
         """The table as the last complete load left it."""
-        schema = self.schemas[name]
-        if not self.load:
-            return self.spark.createDataFrame([], schema)
-        rows = self.spark.read.schema(T.StructType([*schema.fields, T.StructField("load", T.IntegerType())])).parquet(f"{self.root}/{name}")
-        complete = F.col("load") == self.load if name in self.rewritten else F.col("load") <= self.load
-        return rows.where(complete).select(*schema.names)
+        rows = self._rows(name)
+        return self._merged(name, rows, ["load"]) if name in self.changed else rows.select(*self.schemas[name].names)
+
+    def changes(self, name: str, batch: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+        """What a batch changes in a changed table: one row per key, its rows taken in ``order``."""
+        return self._merged(name, batch, order)
 
     def write(self, rows: dict[str, DataFrame], numbered: str | None = None) -> None:
-        """Complete one load: new rows, or the whole table where it is rewritten, for every table.
+        """Complete one load: new rows, or :meth:`changes`, for every table.
 
         ``numbered`` names the table whose rows were numbered from ``last_number + 1`` on.
         """
-        load = self.load + 1
+        load, base = self.load + 1, self.base
+        if self.changed and load - base >= self.compact_every:
+            base = load
+            for name in self.changed:
+                new = rows.get(name, self.spark.createDataFrame([], self.schemas[name])).withColumn("load", F.lit(load))
+                rows = {**rows, name: self._merged(name, self._rows(name).unionByName(new), ["load"])}
         for name, df in rows.items():
             df.select(*self.schemas[name].names).write.mode("overwrite").parquet(f"{self.root}/{name}/load={load}")
         added = self.spark.read.parquet(f"{self.root}/{numbered}/load={load}").count() if numbered else 0
         last = self.last_number + added
-        self.spark.createDataFrame([(load, last)], self.LOADS).coalesce(1).write.mode("append").parquet(f"{self.root}/loads")
-        self.load, self.last_number = load, last
+        self.spark.createDataFrame([(load, last, base)], self.LOADS).coalesce(1).write.mode("append").parquet(f"{self.root}/loads")
+        self.load, self.last_number, self.base = load, last, base

@@ -28,7 +28,7 @@ from starlathe.operators.rows import dense_number, pick_by_key
 from starlathe.operators.sinks import (PARTITIONED_WRITE_CONF, build_query_table, create_table_if_absent,
                                        insert_by_name, key_lookup, reset_database, reset_tables, write_csv,
                                        write_partitioned)
-from starlathe.operators.upserts import StoredTables, insert_ignore_rows, upsert_columns, upsert_last
+from starlathe.operators.upserts import StoredTables, insert_ignore_rows
 from starlathe.session import new_run_folder, run_together, scoped_conf
 from starlathe.sources.files import json_by_name, read_csv_typed, read_json_by_name, read_json_by_paths
 from starlathe.sources.tables import table_path
@@ -586,8 +586,8 @@ def users_insert_ignore(spark: SparkSession, data_dir: str) -> DataFrame:
 def overwrite_users(spark: SparkSession, events: DataFrame, root: str) -> DataFrame:
     """Write the users of ``events`` into the keyed users table under ``root``: a user's last play row replaces
     the stored row whole, NULLs included."""
-    tables = StoredTables(spark, root, {"users": star_schema("users")}, rewritten=["users"])
-    tables.write({"users": upsert_last(tables.read("users"), _user_rows(events), ["user_id"], FILE_ORDER)})
+    tables = StoredTables(spark, root, {"users": star_schema("users")}, changed={"users": (["user_id"], None)})
+    tables.write({"users": tables.changes("users", _user_rows(events), FILE_ORDER)})
     return tables.read("users")
 
 
@@ -622,7 +622,8 @@ def run_row_upsert_load(spark: SparkSession, events: DataFrame, catalog: DataFra
     """
     names = ["songs", "artists", "time", "users"]
     plays_schema = T.StructType([T.StructField("songplay_id", T.LongType()), *star_schema("songplays").fields[1:-2]])
-    tables = StoredTables(spark, root, {**{n: star_schema(n) for n in names}, "songplays": plays_schema}, rewritten=["users"])
+    tables = StoredTables(spark, root, {**{n: star_schema(n) for n in names}, "songplays": plays_schema},
+                          changed={"users": (["user_id"], ["level"])})
     artists = catalog.where(F.col("artist_id").isNotNull()).select(
         "artist_id", F.col("artist_name").alias("name"), F.col("artist_location").alias("location"),
         F.col("artist_latitude").alias("latitude"), F.col("artist_longitude").alias("longitude"), "song_id")
@@ -633,7 +634,7 @@ def run_row_upsert_load(spark: SparkSession, events: DataFrame, catalog: DataFra
         "songs": insert_ignore_rows(tables.read("songs"), build_dim_songs(catalog), ["song_id"], ["song_id"]),
         "artists": insert_ignore_rows(tables.read("artists"), artists, ["artist_id"], ["song_id"]),
         "time": insert_ignore_rows(tables.read("time"), times, ["start_time"], ["start_time"]),
-        "users": upsert_columns(tables.read("users"), _user_rows(events), ["user_id"], ["level"], FILE_ORDER),
+        "users": tables.changes("users", _user_rows(events), FILE_ORDER),
         "songplays": numbered.select("songplay_id", "start_time", F.col("userId").try_cast("int").alias("user_id"), "level",
                                      "song_id", "artist_id", F.col("sessionId").alias("session_id"), "location",
                                      F.col("userAgent").alias("user_agent")),

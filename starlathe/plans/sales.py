@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlathe.functions.values import cents
+from starlathe.operators.cuboids import CuboidLattice
+from starlathe.session import new_run_folder
 from starlathe.sources.tables import read_table
 
 # ---------------------------------------------------------------------------
@@ -42,29 +44,34 @@ def _revenue() -> Column:
     return F.sum("amount").cast("decimal(28,2)").alias("revenue")
 
 
-def customer_sales(spark: SparkSession, data_dir: str, with_region: bool = False,
-                   with_segment: bool = False) -> DataFrame:
-    """Line items with order day, product rating (part type) and customer city (nation)."""
+def customer_sales(spark: SparkSession, data_dir: str, *dimensions: str) -> DataFrame:
+    """Line items with the chosen dimensions and ``amount``, names still as keys.
+
+    Dimensions: ``day`` and ``month`` of the order, product ``rating`` (part type), ``nation`` (key) and ``segment`` of the
+    customer. An item counts only if its order, part and customer exist.
+    """
     li = read_table(spark, data_dir, "lineitem", ["l_orderkey", "l_partkey", "l_extendedprice"])
     orders = read_table(spark, data_dir, "orders", ["o_orderkey", "o_custkey", "o_orderdate"])
-    customer_cols = ["c_custkey", "c_nationkey"] + (["c_mktsegment"] if with_segment else [])
-    customer = read_table(spark, data_dir, "customer", customer_cols)
-    nation_cols = ["n_nationkey", "n_name"] + (["n_regionkey"] if with_region else [])
-    nation = read_table(spark, data_dir, "nation", nation_cols)
+    customer = read_table(spark, data_dir, "customer", ["c_custkey", "c_nationkey", "c_mktsegment"])
     part = read_table(spark, data_dir, "part", ["p_partkey", "p_type"])
-    rows = (li.join(orders, li.l_orderkey == orders.o_orderkey)
-            .join(customer, orders.o_custkey == customer.c_custkey)
-            .join(nation, customer.c_nationkey == nation.n_nationkey)
-            .join(part, li.l_partkey == part.p_partkey))
-    cols = [F.dayofmonth("o_orderdate").alias("day"), F.col("p_type").alias("rating"),
-            F.col("n_name").alias("city"), cents("l_extendedprice").alias("amount")]
-    if with_segment:
-        cols.append(F.col("c_mktsegment").alias("segment"))
-    if with_region:
-        region = read_table(spark, data_dir, "region", ["r_regionkey", "r_name"])
-        rows = rows.join(region, rows.n_regionkey == region.r_regionkey)
-        cols.append(F.col("r_name").alias("country"))
-    return rows.select(*cols)
+    known = {"day": F.dayofmonth("o_orderdate"), "month": F.date_format("o_orderdate", "yyyy-MM"), "rating": F.col("p_type"),
+             "nation": F.col("c_nationkey"), "segment": F.col("c_mktsegment")}
+    return (li.join(orders, li.l_orderkey == orders.o_orderkey).join(customer, orders.o_custkey == customer.c_custkey)
+            .join(part, li.l_partkey == part.p_partkey)
+            .select(*[known[d].alias(d) for d in dimensions], cents("l_extendedprice").alias("amount")))
+
+
+def with_places(spark: SparkSession, data_dir: str, sums: DataFrame, region: bool = False) -> DataFrame:
+    """Sums by ``nation`` key with the customer's ``city`` (nation name), or its ``country`` (region name).
+
+    Names are joined to the sums, not to the line items. Sums without a nation or region are left out.
+    """
+    nation = read_table(spark, data_dir, "nation", ["n_nationkey", "n_name", "n_regionkey"])
+    named = sums.join(nation, sums.nation == nation.n_nationkey).withColumn("city", F.col("n_name"))
+    if region:
+        regions = read_table(spark, data_dir, "region", ["r_regionkey", "r_name"])
+        named = named.join(regions, F.col("n_regionkey") == F.col("r_regionkey")).withColumn("country", F.col("r_name"))
+    return named
 
 
 # ---------------------------------------------------------------------------
@@ -172,14 +179,20 @@ ORDER BY revenue DESC, day NULLS FIRST, rating NULLS FIRST, city NULLS FIRST
 """
 
 
-def _cuboid(sales: DataFrame, dims: list[str]) -> DataFrame:
-    return (sales.groupBy(*dims).agg(F.sum("amount").alias("revenue"))
+def _sums(sales: DataFrame) -> DataFrame:
+    """Amounts summed by every other column."""
+    return sales.groupBy(*[c for c in sales.columns if c != "amount"]).agg(F.sum("amount").alias("amount"))
+
+
+def _cuboid(sums: DataFrame, dims: list[str]) -> DataFrame:
+    return (sums.groupBy(*dims).agg(_revenue())
             .orderBy(F.desc("revenue"), *[F.asc_nulls_first(d) for d in dims]))
 
 
 def revenue_cuboid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by day of month, product rating and customer city, largest first."""
-    return _cuboid(customer_sales(spark, data_dir), ["day", "rating", "city"])
+    sums = _sums(customer_sales(spark, data_dir, "day", "rating", "nation"))
+    return _cuboid(with_places(spark, data_dir, sums), ["day", "rating", "city"])
 
 
 REVENUE_SLICE_SQL = f"""
@@ -192,7 +205,8 @@ ORDER BY revenue DESC, day NULLS FIRST, rating NULLS FIRST, city NULLS FIRST
 
 def revenue_slice(spark: SparkSession, data_dir: str, rating: str = "PROMO") -> DataFrame:
     """The cuboid sliced to one rating; the filter runs before the join and aggregation."""
-    return _cuboid(customer_sales(spark, data_dir).where(F.col("rating") == rating), ["day", "rating", "city"])
+    sums = _sums(customer_sales(spark, data_dir, "day", "rating", "nation").where(F.col("rating") == rating))
+    return _cuboid(with_places(spark, data_dir, sums), ["day", "rating", "city"])
 
 
 REVENUE_DICE_SQL = f"""
@@ -208,9 +222,8 @@ ORDER BY revenue DESC, day NULLS FIRST, rating NULLS FIRST, city NULLS FIRST
 def revenue_dice(spark: SparkSession, data_dir: str, ratings=("PROMO", "STANDARD"),
                  cities=("NATION_1", "NATION_2", "NATION_3"), days=(1, 15, 30)) -> DataFrame:
     """The cuboid restricted to value lists on several dimensions; NULL never matches a list."""
-    sales = customer_sales(spark, data_dir).where(
-        F.col("rating").isin(*ratings) & F.col("city").isin(*cities) & F.col("day").isin(*days))
-    return _cuboid(sales, ["day", "rating", "city"])
+    sales = customer_sales(spark, data_dir, "day", "rating", "nation").where(F.col("rating").isin(*ratings) & F.col("day").isin(*days))
+    return _cuboid(with_places(spark, data_dir, _sums(sales)).where(F.col("city").isin(*cities)), ["day", "rating", "city"])
 
 
 REVENUE_ROLL_UP_COUNTRY_SQL = f"""
@@ -224,7 +237,8 @@ ORDER BY revenue DESC, day NULLS FIRST, rating NULLS FIRST, country NULLS FIRST
 
 def revenue_roll_up_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll the cuboid up from customer city to customer country (region); no subtotal rows."""
-    return _cuboid(customer_sales(spark, data_dir, with_region=True), ["day", "rating", "country"])
+    sums = _sums(customer_sales(spark, data_dir, "day", "rating", "nation"))
+    return _cuboid(with_places(spark, data_dir, sums, region=True), ["day", "rating", "country"])
 
 
 REVENUE_DRILL_DOWN_SEGMENT_SQL = f"""
@@ -237,7 +251,46 @@ ORDER BY revenue DESC, day NULLS FIRST, rating NULLS FIRST, city NULLS FIRST, se
 
 def revenue_drill_down_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drill the cuboid down below customer city to city and market segment."""
-    return _cuboid(customer_sales(spark, data_dir, with_segment=True), ["day", "rating", "city", "segment"])
+    sums = _sums(customer_sales(spark, data_dir, "day", "rating", "nation", "segment"))
+    return _cuboid(with_places(spark, data_dir, sums), ["day", "rating", "city", "segment"])
+
+
+REVENUE_LATTICE_SQL = f"""
+WITH sales AS ({_CUSTOMER_SALES_SQL}),
+named AS (SELECT s.*, r.r_name AS country FROM sales s JOIN region r ON s.regionkey = r.r_regionkey)
+SELECT 'rating' AS level, rating, NULL AS country, NULL AS city, NULL AS segment, CAST(SUM(amount) AS DECIMAL(28,2)) AS revenue
+FROM named GROUP BY rating
+UNION ALL SELECT 'country', rating, country, NULL, NULL, SUM(amount) FROM named GROUP BY rating, country
+UNION ALL SELECT 'city', rating, country, city, NULL, SUM(amount) FROM named GROUP BY rating, country, city
+UNION ALL SELECT 'segment', rating, country, city, segment, SUM(amount) FROM named GROUP BY rating, country, city, segment
+"""
+
+
+def sales_lattice(spark: SparkSession, root: str) -> CuboidLattice:
+    """The stored sums of customer sales under ``root``, by order month."""
+    return CuboidLattice(spark, root, [["day", "rating", "nation", "segment"], ["day", "rating", "nation"], ["rating", "nation"], ["rating"]],
+                         "amount", "month")
+
+
+def revenue_levels(spark: SparkSession, data_dir: str, lattice: CuboidLattice) -> DataFrame:
+    """Revenue by rating, drilled down to country, city and market segment, all from stored sums."""
+    coarse = with_places(spark, data_dir, lattice.answer(["rating", "nation"]), region=True)
+    fine = with_places(spark, data_dir, lattice.answer(["rating", "nation", "segment"]), region=True)
+    levels = [("rating", coarse, ["rating"]), ("country", coarse, ["rating", "country"]), ("city", coarse, ["rating", "country", "city"]),
+              ("segment", fine, ["rating", "country", "city", "segment"])]
+    stacked = None
+    for level, sums, dims in levels:
+        rows = sums.groupBy(*dims).agg(_revenue()).select(
+            F.lit(level).alias("level"), *[(F.col(d) if d in dims else F.lit(None).cast("string")).alias(d) for d in levels[-1][2]], "revenue")
+        stacked = rows if stacked is None else stacked.unionByName(rows)
+    return stacked
+
+
+def revenue_lattice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum all sales once into stored cuboids, then answer a drill-down over four levels from them."""
+    lattice = sales_lattice(spark, new_run_folder(spark, "sales_lattice"))
+    lattice.load(customer_sales(spark, data_dir, "day", "month", "rating", "nation", "segment"))
+    return revenue_levels(spark, data_dir, lattice)
 
 
 # ---------------------------------------------------------------------------

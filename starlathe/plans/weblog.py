@@ -14,7 +14,7 @@ from starlathe.sources.tables import read_table
 
 # host identity user [dd/MMM/yyyy:HH:mm:ss +hhmm] "method endpoint[ protocol]" status size
 CLF_PATTERN = (r'^(\S+) (\S+) (\S+) \[(\d{2}/[A-Za-z]{3}/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4})\] '
-               r'"(\S+) (\S+)(?: (\S+))?" (\d{3}) (\d+|-)$')
+               r'"(\S+) (\S+)(?: (\S+))?" (\d{3}) (\d+|-)\z')
 ACCESS_FIELDS = ["host", "client_identd", "user_id", "date_time", "method", "endpoint", "protocol", "response_code",
                  "content_size", "parsed"]
 
@@ -24,7 +24,8 @@ def parse_access_lines(lines: DataFrame, column: str = "line") -> DataFrame:
     missing), status, size (``-`` is 0) and whether the line parsed."""
     # no field can hold a line break, so it parts them safely
     cut = F.split(F.regexp_replace(column, CLF_PATTERN, "\n".join(f"${i}" for i in range(1, 10))), "\n")
-    cut_lines = lines.select(F.when(F.col(column).rlike(CLF_PATTERN), cut).alias("f"))
+    # as the row of a generator a line is cut once, also where a filter on a field follows
+    cut_lines = lines.select(F.explode(F.array(F.when(F.col(column).rlike(CLF_PATTERN), cut))).alias("f"))
     host, identity, user, time, method, endpoint, protocol, status, size = (F.col("f")[i] for i in range(9))
     stamp = parse_log_time(time)
     fields = {

@@ -1,8 +1,10 @@
 """Scheduled loads: partition replacement, backfills, appends, reloads and checked loads."""
 
 import datetime
+import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from starlathe.operators.loads import backfill, load_checked, load_dimension, load_fact, load_period
 from starlathe.operators.quality import QualityError
@@ -183,6 +185,50 @@ def test_rows_of_a_broken_load_are_not_read(spark):
     assert tables.read("t").count() == 3
 
 
+@pytest.mark.parametrize("update", [None, ["level"]])
+def test_many_small_loads_equal_one_large_load(spark, update):
+    from starlathe.operators.upserts import StoredTables
+    rng = random.Random(8)
+    rows = [(rng.choice([None, 1, 2, 3, 4, 5, 6]), rng.choice([None, "a", "b"]), f"l{i}", i) for i in range(60)]
+    frame = lambda part: spark.createDataFrame(part, "id int, name string, level string, o int")
+    schema = frame([]).drop("o").schema
+    open_tables = lambda root, every: StoredTables(spark, root, {"t": schema}, changed={"t": (["id"], update)}, compact_every=every)
+    whole = open_tables(new_run_folder(spark, "one_load"), 100)
+    whole.write({"t": whole.changes("t", frame(rows), ["o"])})
+    root = new_run_folder(spark, "small_loads")
+    for start in range(0, 60, 10):
+        small = open_tables(root, 4)  # the fourth load stores the merged table
+        small.write({"t": small.changes("t", frame(rows[start:start + 10]), ["o"])})
+    assert small.base == 4 and set(small.read("t").collect()) == set(whole.read("t").collect())
+    changed = {r[0] for r in rows[50:]}
+    assert {r.id for r in spark.read.parquet(f"{root}/t/load=6").collect()} == changed
+
+
+def test_stored_cuboids_answer_without_the_facts(spark):
+    from starlathe.operators.cuboids import CuboidLattice
+    rng = random.Random(9)
+    facts = [(rng.choice(["2026-01", "2026-02", None]), rng.choice([None, "x", "y"]), rng.randint(1, 30), rng.randint(1, 99)) for _ in range(500)]
+    frame = lambda rows: spark.createDataFrame(rows, "month string, a string, b int, amount int")
+    lattice = CuboidLattice(spark, new_run_folder(spark, "lattice"), [["a", "b"], ["a"]], "amount", "month")
+    lattice.load(frame(facts))
+    lattice.load(frame([("2026-03", "x", 1, 5), ("2026-02", "z", 1, 7)]))  # a new month, and one that is loaded again
+    left = [f for f in facts if f[0] != "2026-02"] + [("2026-03", "x", 1, 5), ("2026-02", "z", 1, 7)]
+
+    def sums(key, rows):
+        found = {}
+        for row in rows:
+            found[key(row)] = found.get(key(row), 0) + row[3]
+        return found
+
+    assert lattice.covering(["a"]) == ("a",) and lattice.covering(["a", "b"]) == ("a", "b")
+    assert {r.a: int(r.amount) for r in lattice.answer(["a"]).collect()} == sums(lambda f: f[1], left)
+    january = lattice.answer(["b"], F.col("month") == "2026-01", ["month"])
+    assert {r.b: int(r.amount) for r in january.collect()} == sums(lambda f: f[2], [f for f in left if f[0] == "2026-01"])
+    assert all("/a/" in path for path in lattice.answer(["a"]).inputFiles())
+    with pytest.raises(ValueError):
+        lattice.answer(["c"])
+
+
 def test_duration_facts_are_replaced_by_the_next_run(spark):
     # made-up trips
     for trips in ([(1, 60), (2, 30)], [(3, 10)]):

@@ -15,6 +15,7 @@ def test_access_lines(spark):
         'h2 - - [01/Jul/2026:00:00:01 -0400] "GET /noproto" 200 5',
         'junk line',
         '10.0.0.1 - - [30/Jun/2026:13:45:02 -0400] "GET /a',
+        '10.0.0.1 - - [30/Jun/2026:13:45:02 -0400] "GET /a HTTP/1.0" 304 -\r',
         '',
     ]
     df = spark.createDataFrame([(x,) for x in lines], "line string")
