@@ -7,11 +7,11 @@ the ascending list of the line items' part keys, repeats kept (NULL first).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlathe.functions.values import cents
-from starlathe.operators.rows import dense_number
+from starlathe.operators.rows import dense_number, number_in_key
 from starlathe.session import new_run_folder
 from starlathe.sources.tables import read_table
 
@@ -30,27 +30,14 @@ def basket_headers(headers: DataFrame, lineitem: DataFrame) -> DataFrame:
     return headers.join(lineitem.select(F.col("l_orderkey").alias("transaction_id")), "transaction_id", "left_semi")
 
 
-def first_normal_form(headers: DataFrame, lineitem: DataFrame, chunk: int = 100_000) -> DataFrame:
-    """One row per basket element, numbered from 1 in ascending item order.
+def first_normal_form(headers: DataFrame, lineitem: DataFrame) -> DataFrame:
+    """One row per basket element, numbered from 1 in ascending item order (NULL first).
 
-    Equal items of a basket are counted once per (basket, item) and expanded back into
-    consecutive positions, so a basket that repeats one item many times is summarised
-    before the per-basket ordering. The expansion runs in runs of at most ``chunk``
-    positions that are spread over tasks first, so one heavily repeated item does not make
-    one task write all its rows.
+    Items are numbered by one sort over all tasks, so a basket with most of the items fills many tasks.
     """
-    counted = (lineitem.groupBy(F.col("l_orderkey").alias("transaction_id"), F.col("l_partkey").alias("item_id"))
-               .agg(F.count(F.lit(1)).alias("_n")))
-    before = Window.partitionBy("transaction_id").orderBy(F.asc_nulls_first("item_id")).rowsBetween(
-        Window.unboundedPreceding, -1)
-    ranged = counted.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    runs = ranged.select("transaction_id", "item_id", "_before", "_n",
-                         F.explode(F.sequence(F.lit(0), F.floor((F.col("_n") - 1) / chunk))).alias("_run"))
-    first = F.col("_before") + F.col("_run") * chunk + 1
-    last = F.col("_before") + F.least(F.col("_n"), (F.col("_run") + 1) * chunk)
-    items = (runs.repartition("transaction_id", "item_id", "_run")
-             .select("transaction_id", "item_id", F.explode(F.sequence(first, last)).alias("position")))
-    return (headers.join(items, "transaction_id")
+    items = lineitem.select(F.col("l_orderkey").alias("transaction_id"), F.col("l_partkey").alias("item_id"))
+    numbered = number_in_key(items, ["transaction_id"], ["item_id"], "position")
+    return (headers.join(numbered, "transaction_id")
             .select(*HEADER_COLUMNS, F.col("position").cast("int").alias("position"), "item_id"))
 
 

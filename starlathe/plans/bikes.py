@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starlathe.operators.loads import backfill, in_month, load_checked, load_period
 from starlathe.operators.quality import missing_references
+from starlathe.operators.rows import previous_row
 from starlathe.operators.sinks import replace_table_as
 from starlathe.session import new_run_folder
 from starlathe.sources.tables import read_table
@@ -245,3 +246,24 @@ def station_daily_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return (moves.groupBy("station_id", "day")
             .agg(F.sum("_dep").cast("bigint").alias("departures"), F.sum("_arr").cast("bigint").alias("arrivals"))
             .withColumn("net", F.col("arrivals") - F.col("departures")))
+
+
+BIKE_RELOCATIONS_SQL = """
+WITH trips AS (SELECT DISTINCT trip_id, bikeid, start_time, end_time, from_station_id, to_station_id FROM bike_trips),
+     paired AS (SELECT trip_id, bikeid, lag(to_station_id) OVER w AS left_station_id, lag(end_time) OVER w AS left_time,
+                       from_station_id AS found_station_id, start_time AS found_time
+                FROM trips WINDOW w AS (PARTITION BY bikeid ORDER BY start_time, trip_id))
+SELECT * FROM paired WHERE left_station_id <> found_station_id
+"""
+
+
+def bike_relocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bikes found at another station than the one where they were last returned; a trip exported twice counts once.
+
+    A trip is compared with the one before it inside a day; only a day's first trip looks back further.
+    """
+    trips = read_table(spark, data_dir, "bike_trips", ["trip_id", "bikeid", "start_time", "end_time", "from_station_id", "to_station_id"]).distinct()
+    paired = previous_row(trips, ["bikeid"], ["start_time", "trip_id"], ["to_station_id", "end_time"], "last", F.to_date("start_time"))
+    return (paired.where(F.col("last.to_station_id") != F.col("from_station_id"))
+            .select("trip_id", "bikeid", F.col("last.to_station_id").alias("left_station_id"), F.col("last.end_time").alias("left_time"),
+                    F.col("from_station_id").alias("found_station_id"), F.col("start_time").alias("found_time")))

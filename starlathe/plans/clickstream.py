@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from starlathe.functions.time import epoch_to_timestamp, utc_clock
 from starlathe.functions.udfs import map_to_columns
+from starlathe.operators.day_members import active_members, add_days
 from starlathe.operators.rows import count_flags_at_or_after, previous_row
 from starlathe.operators.views import register_sql_function, sql_over_views
+from starlathe.session import new_run_folder
 from starlathe.sources.tables import read_table
 
 PLAY = "NextSong"
@@ -418,3 +420,25 @@ def songs_heard_together(events: DataFrame, top: int = 10, block: int = 1000) ->
 def songs_played_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten songs most often heard in the same sessions as each song, as a base for suggestions."""
     return songs_heard_together(_events(spark, data_dir, ["sessionId", "page", "artist", "song"]))
+
+
+ROLLING_ACTIVE_LISTENERS_SQL = """
+WITH plays AS (SELECT DISTINCT CAST(epoch_ms(ts) AS DATE) AS day, userId FROM listen_events WHERE page = 'NextSong' AND userId <> ''),
+     calendar AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM plays)
+SELECT c.day, count(DISTINCT CASE WHEN p.day = c.day THEN p.userId END) AS listeners_1d,
+       count(DISTINCT CASE WHEN p.day > c.day - 7 THEN p.userId END) AS listeners_7d, count(DISTINCT p.userId) AS listeners_30d
+FROM calendar c LEFT JOIN plays p ON p.day > c.day - 30 AND p.day <= c.day GROUP BY c.day
+"""
+
+
+def store_listeners(spark: SparkSession, events: DataFrame, root: str) -> None:
+    """Add the listeners of each UTC day of ``events`` to the stored days under ``root``."""
+    plays = events.where((F.col("page") == PLAY) & (F.col("userId") != ""))
+    add_days(spark, root, plays.select(F.to_date(utc_clock(epoch_to_timestamp("ts"))).alias("day"), F.col("userId").alias("member")))
+
+
+def rolling_active_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Different listeners per day, 7 and 30 days, for every day of the log, from stored days instead of the log."""
+    root = new_run_folder(spark, "listener_days")
+    store_listeners(spark, _events(spark, data_dir, ["page", "userId", "ts"]), root)
+    return active_members(spark, root, (1, 7, 30), "listeners")

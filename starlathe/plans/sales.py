@@ -268,8 +268,7 @@ UNION ALL SELECT 'segment', rating, country, city, segment, SUM(amount) FROM nam
 
 def sales_lattice(spark: SparkSession, root: str) -> CuboidLattice:
     """The stored sums of customer sales under ``root``, by order month."""
-    return CuboidLattice(spark, root, [["day", "rating", "nation", "segment"], ["day", "rating", "nation"], ["rating", "nation"], ["rating"]],
-                         "amount", "month")
+    return CuboidLattice(spark, root, [["day", "rating", "nation", "segment"], ["rating", "nation", "segment"], ["rating", "nation"]], "amount", "month")
 
 
 def revenue_levels(spark: SparkSession, data_dir: str, lattice: CuboidLattice) -> DataFrame:

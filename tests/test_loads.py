@@ -229,6 +229,36 @@ def test_stored_cuboids_answer_without_the_facts(spark):
         lattice.answer(["c"])
 
 
+def test_active_members_of_days_that_arrive_in_parts(spark):
+    from starlathe.operators.day_members import active_members, add_days
+    rng = random.Random(10)
+    day = lambda i: datetime.date(2026, 1, 1) + datetime.timedelta(days=i)
+    seen = [(day(rng.choice([0, 1, 2, 9, 10])), f"m{rng.randint(1, 40)}") for _ in range(200)] + [(None, "m1"), (day(3), None)]
+    root = new_run_folder(spark, "members")
+    for part in (seen[:70], seen[70:150], seen[60:]):
+        add_days(spark, root, spark.createDataFrame(part, "day date, member string"))
+    found = {r[0]: tuple(r[1:]) for r in active_members(spark, root, (1, 3, 8)).collect()}
+    count = lambda at, span: len({m for d, m in seen if d and m and day(at - span) < d <= day(at)})
+    assert found == {day(i): (count(i, 1), count(i, 3), count(i, 8)) for i in range(11)}
+    assert active_members(spark, new_run_folder(spark, "nobody"), (1,)).count() == 0
+
+
+def test_files_delivered_again_replace_only_their_own_rows(spark):
+    from starlathe.operators.deliveries import load_delivery, read_staged
+    frame = lambda files: spark.createDataFrame([(f, v) for f, values in files.items() for v in values], "file string, v double")
+    root = new_run_folder(spark, "deliveries")
+    stored = lambda: sorted((r.file or "", r.v) for r in read_staged(spark, root, frame({"a": [1.0]}).schema).collect())
+    parts = lambda: {f for f in read_staged(spark, root, frame({"a": [1.0]}).schema).inputFiles() if "_of=same" in f or "_of=absent" in f}
+    load_delivery(frame({"same": [1.0, 1.0, 2.0], "longer": [1.0], "absent": [5.0], None: [7.0]}), "file", root)
+    before = parts()
+    second = frame({"same": [2.0, 1.0, 1.0], "longer": [1.0, 1.0], "fresh": [3.0], None: [8.0]})
+    report = {tuple(r) for r in load_delivery(second, "file", root).collect()}
+    assert report == {("same", "unchanged", 3, 3), ("longer", "replaced", 1, 2), ("fresh", "new", 0, 1), (None, "replaced", 1, 1)}
+    rows = sorted([("same", 1.0), ("same", 1.0), ("same", 2.0), ("longer", 1.0), ("longer", 1.0), ("absent", 5.0), ("fresh", 3.0), ("", 8.0)])
+    assert stored() == rows and parts() == before
+    assert {r.action for r in load_delivery(second, "file", root).collect()} == {"unchanged"} and stored() == rows
+
+
 def test_duration_facts_are_replaced_by_the_next_run(spark):
     # made-up trips
     for trips in ([(1, 60), (2, 30)], [(3, 10)]):

@@ -155,14 +155,14 @@ def test_previous_row_equals_a_lag_over_the_whole_key(spark):
     assert got.where(F.col("before").isNull()).count() == 8
 
 
-def test_first_normal_form_positions_survive_chunked_expansion(spark):
+def test_first_normal_form_positions_of_a_basket_with_repeats(spark):
     from starlathe.plans.baskets import first_normal_form
     # made-up baskets: basket 1 repeats item 7 twenty-five times around two other items
     lines = [(1, 3)] + [(1, 7)] * 25 + [(1, 9), (2, None), (2, 4), (2, 4)]
     lineitem = spark.createDataFrame(lines, "l_orderkey bigint, l_partkey bigint")
     headers = spark.createDataFrame([(1, "a", "c1", 2026), (2, "b", "c2", 2026)],
                                     "transaction_id bigint, customer_name string, cashier_name string, year int")
-    got = sorted((r.transaction_id, r.position, r.item_id) for r in first_normal_form(headers, lineitem, chunk=4).collect())
+    got = sorted((r.transaction_id, r.position, r.item_id) for r in first_normal_form(headers, lineitem).collect())
     want = []
     for basket in (1, 2):
         items = sorted((i for b, i in lines if b == basket), key=lambda i: (i is not None, i or 0))
