@@ -34,15 +34,22 @@ STANDS_FOR = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6":
 SIGN = "[" + re.escape("".join(STANDS_FOR)) + "]"
 LETTER = r"[^\W\d_]"
 WORD = re.compile(LETTER + "+")
-# A word with signs before or between its letters, or a word spelt out with gaps.
-SUSPICIOUS = re.compile(rf"(?<!\w)(?:{SIGN}+{LETTER}|{LETTER}+{SIGN}+{LETTER})(?:{SIGN}*{LETTER})*{SIGN}*(?!\w)"
-                        rf"|(?<!\w){LETTER}(?:[ .\-_]{LETTER}(?!\w)){{3,}}")
+# Signs that may end a word; the others are punctuation there.
+LAST_SIGN = "[0-9@$€]"
+SINGLE = rf"(?:{LETTER}|{SIGN})"
+# A word with signs among its letters, or a word spelt out with gaps.
+SUSPICIOUS = re.compile(rf"(?<!\w){SINGLE}(?:[ .\-_]{SINGLE}(?!\w)){{2,}}"
+                        rf"|(?<!\w)(?:{SIGN}+{LETTER}|{LETTER}+{SIGN}+{LETTER})(?:{SIGN}*{LETTER})*{LAST_SIGN}*(?!\w)"
+                        rf"|(?<!\w){LETTER}+{LAST_SIGN}+(?!\w)")
 # Texts without any of this have nothing for SUSPICIOUS.
-TRIGGER = re.compile(rf"{SIGN}{LETTER}|[ .\-_]{LETTER}[ .\-_]{LETTER}[ .\-_]")
+TRIGGER = re.compile(rf"{SIGN}{LETTER}|{LETTER}{LAST_SIGN}|(?<!\w){SINGLE}[ .\-_]{SINGLE}[ .\-_]{SINGLE}(?!\w)")
+DOUBLED = re.compile(r"(.)\1")
 REPEATED = re.compile(r"(.)\1\1")
 GAPS = " .-_"
 LONGEST = 40
 START = "^"
+# Log probability that a gap in a spelt-out word parts two words, that it stands for nothing, and that a letter is doubled by mistake.
+PARTED, IGNORED, SLIPPED = -4.0, -1.0, -4.0
 BEGINNINGS = (4, 5, 6)
 # Words of a text whose evidence counts.
 STRONGEST = 3
@@ -93,20 +100,27 @@ def character_model(docs: DataFrame, min_share: float = 1e-7) -> CharacterModel:
 
 
 def restore(model: CharacterModel, written: str) -> str:
-    """The likeliest word behind a suspicious stretch of lower-case text, by Viterbi decoding.
+    """The likeliest words behind a suspicious stretch of lower-case text, by Viterbi decoding.
 
     A state is the last two letters restored; it keeps the best log probability and the letters so far.
     """
     states = {START + START: (0.0, "")}
-    last = ""
+    last, run = "", 0
     for char in written:
         letter = char.isalpha()
+        run = run + 1 if char == last else 1
         following: dict[str, tuple[float, str]] = {}
         for context, (score, word) in states.items():
             options = [(score + model.logs.get(context + c, model.floor) - (not letter), context[1] + c, word + c)
                        for c in (char if letter else STANDS_FOR.get(char, ""))]
-            if not letter or char == last:  # a gap, a mere ornament or a repetition
-                options.append((score - (1.0 if letter or char in GAPS else 8.0), context, word))
+            if char in GAPS:
+                options.append((score + IGNORED, context, word))
+                if context[1] != START:
+                    options.append((score + model.logs.get(context + START, model.floor) + PARTED, START + START, word + " "))
+            elif not letter:  # a mere ornament, or a sign written again
+                options.append((score - (1.0 if run > 2 else 8.0), context, word))
+            elif run > 1:
+                options.append((score + (IGNORED if run > 2 else SLIPPED), context, word))
             for value, state, made in options:
                 if state not in following or value > following[state][0]:
                     following[state] = value, made
@@ -131,11 +145,24 @@ class Restorer(dict):
     def text(self, text: str) -> str:
         """The whole text in lower case, with the signs and gaps of suspicious stretches restored."""
         text = text.lower()
-        return SUSPICIOUS.sub(lambda m: self[m[0]], text) if TRIGGER.search(text) else text
+        return SUSPICIOUS.sub(self.stretch, text) if TRIGGER.search(text) else text
+
+    def stretch(self, found: re.Match) -> str:
+        """A stretch restored; single digits and signs without a letter among them stay."""
+        return self[found[0]] if WORD.search(found[0]) else found[0]
 
     def word(self, word: str) -> str:
-        """A word of such a text, restored if a letter is repeated three times."""
-        return self[word] if REPEATED.search(word) else word
+        """A word of such a text, restored if a letter is repeated three times, or doubled where the corpus never doubles it."""
+        doubled = DOUBLED.search(word)
+        if doubled and (REPEATED.search(word) or self.unknown(word)):
+            return self[word]
+        return word
+
+    def unknown(self, word: str) -> bool:
+        """Whether a doubled letter makes three characters that the corpus does not have."""
+        marked = START + word + START
+        return any(marked[i:i + 3] not in self.model.logs or marked[i - 1:i + 2] not in self.model.logs
+                   for i in range(1, len(marked) - 2) if marked[i] == marked[i + 1])
 
 
 def names(word: str) -> list[str]:

@@ -130,6 +130,19 @@ def test_disguised_insults_are_restored_and_scored(spark, odd_docs):
     assert odd_docs.where(toxicity.toxicity_of(spark, nothing) < 0.5).count() == 9
 
 
+# insults written in disguise, made up for the test
+DISGUISED = {"a$$": "ass", "sh17": "shit", "m 0 r 0 n": "moron", "stuupid": "stupid", "idiiot": "idiot", "a s s": "ass", "st*pid": "stupid",
+             "such a s t u p i d": "such a stupid", "i-d-i-o-t": "idiot", "good book": "good book", "1 2 3 4": "1 2 3 4"}
+
+
+def test_common_disguises_are_restored(spark):
+    text = "such a stupid idiot and a moron with an ass full of shit took a good book so see if you need all of it a day on"
+    docs = spark.createDataFrame([(i, text) for i in range(3)], "doc_id long, text string")
+    restorer = toxicity.Restorer(toxicity.character_model(docs))
+    for written, meant in DISGUISED.items():
+        assert toxicity.WORD.sub(lambda m: restorer.word(m[0]), restorer.text(written)) == meant
+
+
 def test_near_copies_and_odd_rows(spark, odd_docs, no_docs):
     base = prose(5, 300).split()
     edited = [" ".join(base[:i * 20] + ["changed"] + base[i * 20 + 1:]) for i in range(1, 10)]
