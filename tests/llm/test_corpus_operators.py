@@ -241,3 +241,21 @@ def test_personal_data_matches_plain_patterns(spark, odd_docs, no_docs):
     assert found[1] == "ip:17:26,ip:28:35" and found[2] == "card:5:24" and found[3] == "phone:5:21" and found[5] == ""
     assert personal_data.personal_data(odd_docs).where("base = '' AND spans = ''").count() == 9
     assert personal_data.personal_data(no_docs).count() == 0
+
+
+def test_personal_data_in_layouts_that_the_exact_rules_miss(spark):
+    """All addresses and numbers are made up for the test."""
+    rng = random.Random(5)
+    digits = lambda n: "".join(rng.choice("0123456789") for _ in range(n))
+    known = [f"{prose(i, 4)} {prose(3000 + i, 1)}{rng.randint(1, 99)}@mail{i % 9}.example.org {prose(i + 1, 3)} "
+             f"+{rng.randint(1, 99)} ({digits(3)}) {digits(3)}-{digits(4)} {prose(i + 2, 3)} 4111 1111 1111 1111 end" for i in range(800)]
+    hidden = {"write to john at example.com today": "john at example.com", "to jane.doe (at) mail dot example dot org": "jane.doe (at) mail dot example dot org",
+              "call 1 (030) 555-7713 now": "1 (030) 555-7713", "paid with 4111 1111 1111 1112 then": "4111 1111 1111 1112"}
+    clean = ["find us at example.com now", "on 2024-05-01 12 and 15.03.2024", "id 00012345678", "paid 123.456.789.012 in all",
+             "at home. The cat sat at noon.then", "commit 5d190bd7c06284de91015a36974748794293dd8a"]
+    texts = [*known, *hidden, *clean]
+    found = {r["doc_id"]: r for r in personal_data.personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    spans = lambda i: [texts[i][int(a):int(b)] for _, a, b in (x.split(":") for x in found[i]["spans"].split(",") if x)]
+    assert [spans(800 + i) for i in range(len(hidden))] == [[span] for span in hidden.values()]
+    assert [spans(804 + i) for i in range(len(clean))] == [[]] * len(clean)
+    assert all(found[i]["spans"] == found[i]["base"] and found[i]["base"].count(":") == 6 for i in range(800))
