@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -85,3 +85,41 @@ def average_rating_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty best-rated product titles of 1998."""
     return average_rating(read_table(spark, data_dir, "product_reviews",
                                      ["product_title", "review_rating", "review_date"]), 1998)
+
+
+PRODUCT_SUGGESTIONS_SQL = """
+WITH likes AS (SELECT DISTINCT customer_id, product_id FROM product_reviews WHERE review_rating >= 4),
+similar_products AS (SELECT DISTINCT product_id, suggested_id FROM (SELECT product_id, unnest(similar_product_ids) AS suggested_id FROM product_reviews)
+                     WHERE suggested_id <> product_id),
+supported AS (
+  SELECT customer_id, suggested_id, count(*) AS support FROM likes JOIN similar_products USING (product_id)
+  WHERE NOT EXISTS (SELECT 1 FROM product_reviews r WHERE r.customer_id = likes.customer_id AND r.product_id = suggested_id)
+  GROUP BY ALL)
+SELECT customer_id, CAST(row_number() OVER (PARTITION BY customer_id ORDER BY support DESC, suggested_id) AS INTEGER) AS rank,
+       suggested_id, support
+FROM supported QUALIFY rank <= 5
+"""
+
+
+def suggest_products(reviews: DataFrame, k: int = 5, liked_from: int = 4) -> DataFrame:
+    """Up to ``k`` products for each customer that are listed as similar to products they rated ``liked_from`` or better.
+
+    ``support`` counts those liked products; ties go to the smaller id. What a customer has reviewed is never suggested.
+    Each side of the join is reduced to distinct pairs first, and Spark keeps only the ``k`` best rows of a customer
+    in each task before it brings them together.
+    """
+    likes = reviews.where(F.col("review_rating") >= liked_from).select("customer_id", "product_id").distinct()
+    similar = (reviews.select("product_id", F.explode("similar_product_ids").alias("suggested_id"))
+               .where(F.col("suggested_id") != F.col("product_id")).distinct())
+    known = reviews.select("customer_id", F.col("product_id").alias("suggested_id"))
+    supported = (likes.join(similar, "product_id").groupBy("customer_id", "suggested_id").agg(F.count(F.lit(1)).alias("support"))
+                 .join(known, ["customer_id", "suggested_id"], "left_anti"))
+    best = Window.partitionBy("customer_id").orderBy(F.desc("support"), "suggested_id")
+    return (supported.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .select("customer_id", "rank", "suggested_id", "support"))
+
+
+def product_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five products for each customer, from the similar products of those they liked."""
+    return suggest_products(read_table(spark, data_dir, "product_reviews",
+                                       ["customer_id", "product_id", "review_rating", "similar_product_ids"]))
