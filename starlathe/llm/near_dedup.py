@@ -8,8 +8,10 @@ similarity. Draws are banded: texts that agree in a whole band meet in a bucket.
 Each text is compared with two leaders of its bucket, first with the one it shares most bands
 with; every link is verified on the whole texts, and linked texts make a class. Buckets that
 still hold several classes are split by further bands, and each group is compared with a leader of
-its own. The comparisons thus grow with the number of texts, not with the square of a group's size.
-Identical texts are one text throughout.
+its own. These comparisons grow with the number of texts, not with the square of a group's size. What is then still
+in different classes of one bucket is compared pair by pair: an upper bound of the similarity, from a short profile of
+each text, rules out most pairs, and the others are verified. So no link inside a bucket is lost. Identical texts are
+one text throughout.
 """
 
 from __future__ import annotations
@@ -37,6 +39,9 @@ COMMON_SHARE = 0.1
 CACHED_WORDS = 300_000
 # Shingles that are sampled at a time.
 BATCH = 200_000
+# Parts of a text's profile, and how many texts of a bucket one task compares with as many others.
+PROFILE_BITS = 8
+BLOCK = 1000
 
 
 def common_words(docs: DataFrame) -> dict[str, int]:
@@ -257,6 +262,59 @@ def further_pairs(buckets: DataFrame, texts: DataFrame, labels: DataFrame) -> Da
             .select(F.greatest("doc_id", "leader").alias("a"), F.least("doc_id", "leader").alias("b")))
 
 
+def profiles(texts: DataFrame, levels: dict[str, int]) -> DataFrame:
+    """``doc_id`` and ``profile`` of each text: the weight of its shingles, in 64ths, added up by the first bits of their hashes."""
+    shared = texts.sparkSession.sparkContext.broadcast(levels)
+
+    def describe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hashes, weigh = WordHashes(shared.value), weights() * 64
+        for frame in frames:
+            found = []
+            for text in frame["text"]:
+                own, level = elements(np.fromiter(map(hashes.__getitem__, text.lower().split()), np.uint64))
+                part = (own >> np.uint64(64 - PROFILE_BITS)).astype(np.int64)
+                found.append(np.bincount(part, weigh[level], 1 << PROFILE_BITS).astype(np.uint32).tobytes())
+            yield pd.DataFrame({"doc_id": frame["doc_id"], "profile": found})
+
+    return texts.select("doc_id", "text").mapInPandas(describe, "doc_id long, profile binary")
+
+
+def remaining_pairs(buckets: DataFrame, texts: DataFrame, whole: DataFrame, roots: DataFrame, levels: dict[str, int],
+                    threshold: float) -> DataFrame:
+    """All pairs (``a``, ``b``) of texts that share a bucket, are in different classes and may be ``threshold`` similar.
+
+    Two texts have no more weight in common than the smaller of their weights in each part of the profile. A pair is
+    looked at in the first band that it shares. Large buckets are cut into blocks that meet two by two in different tasks.
+    """
+    placed = (buckets.where("n > 2").select("doc_id", "band", "key").join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+              .withColumn("label", F.coalesce("root", "doc_id")).drop("root"))
+    several = (placed.groupBy("band", "key").agg(F.min("label").alias("least"), F.max("label").alias("most"), F.count("*").alias("n"))
+               .where("least != most").select("band", "key", F.ceil(F.col("n") / BLOCK).alias("blocks")))
+    placed = stored(placed.join(several, ["band", "key"]), "several")
+    described = profiles(whole.join(placed.select("doc_id").distinct(), "doc_id", "left_semi"), levels)
+    met = (placed.join(described.join(texts.select("doc_id", "bands"), "doc_id"), "doc_id")
+           .withColumn("own", F.pmod(F.xxhash64("doc_id"), "blocks"))
+           .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+           .withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other")))
+
+    def compare(frame: pd.DataFrame) -> pd.DataFrame:
+        ids, labels, own = (frame[c].to_numpy() for c in ("doc_id", "label", "own"))
+        profile = np.frombuffer(b"".join(frame["profile"]), np.uint32).reshape(len(frame), -1)
+        earlier = np.stack(frame["bands"].to_list())[:, :frame["band"].iloc[0]]
+        total, one_block = profile.sum(axis=1, dtype=np.int64), frame["i"].iloc[0] == frame["j"].iloc[0]
+        pairs = [np.empty((0, 2), np.int64)]
+        for at in range(len(frame) - 1):
+            rest = slice(at + 1, None)
+            new = (labels[rest] != labels[at]) & (one_block | (own[rest] != own[at])) & ~(earlier[rest] == earlier[at]).any(axis=1)
+            others = np.flatnonzero(new) + at + 1
+            common = np.minimum(profile[others], profile[at]).sum(axis=1, dtype=np.int64)
+            others = others[common / (total[others] + total[at] - common) >= threshold]
+            pairs.append(np.column_stack([np.maximum(ids[others], ids[at]), np.minimum(ids[others], ids[at])]))
+        return pd.DataFrame(np.concatenate(pairs), columns=["a", "b"])
+
+    return met.groupBy("band", "key", "i", "j").applyInPandas(compare, "a long, b long")
+
+
 def near_copies(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """One row per document: ``doc_id``, ``class_id`` (the smallest id of its class) and ``kept`` (whether it is that one).
 
@@ -284,6 +342,8 @@ def near_copies(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
              .where(F.coalesce("label_a", "a") != F.coalesce("label_b", "b")).select("a", "b"))
     others = stored(apart.unionByName(further_pairs(buckets, texts, labels)).distinct().join(best, ["a", "b"], "left_anti"), "other_pairs")
     roots = components(links.unionByName(verified(others, whole, levels, threshold)))
+    rest = stored(remaining_pairs(buckets, texts, whole, roots, levels, threshold), "remaining_pairs")
+    roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(verified(rest, whole, levels, threshold)))
     root = F.coalesce("root", "first")
     return (signed.select("doc_id", "digest").join(same, "digest").join(roots.withColumnRenamed("node", "first"), "first", "left")
             .select("doc_id", root.alias("class_id"), (root == F.col("doc_id")).alias("kept")))

@@ -164,6 +164,43 @@ def test_copies_meet_through_an_original_in_the_middle_of_the_ids(spark):
     assert len(found) == 41 and {r["class_id"] for r in found} == {0}
 
 
+def test_no_link_is_lost_among_many_texts_of_one_template(spark):
+    base, rng = prose(7, 400).split(), random.Random(7)
+
+    def changed(words: list[str], times: int, mark: str) -> list[str]:
+        at = set(rng.sample(range(5, 395, 6), times))
+        return [mark if i in at else word for i, word in enumerate(words)]
+
+    rows = []
+    for i in range(0, 200, 2):  # about 0.7 similar to the others; every fifth has a partner that is 0.8 or more similar to it alone
+        own = changed(base, 7, f"new{i}")
+        rows += [(i, " ".join(own)), (i + 1, " ".join(changed(own if i % 10 == 0 else base, 6 if i % 10 == 0 else 8, f"new{i + 1}")))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    words = near_dedup.WordHashes(near_dedup.common_words(docs))
+    parts = [near_dedup.elements(np.fromiter(map(words.__getitem__, text.split()), np.uint64)) for _, text in rows]
+    classes = list(range(len(rows)))
+    for b in range(len(rows)):
+        for a in range(b):
+            if classes[a] != classes[b] and near_dedup.weighted_jaccard(parts[a], parts[b]) >= 0.8:
+                low, high = sorted((classes[a], classes[b]))
+                classes = [low if c == high else c for c in classes]
+    found = {r["doc_id"]: r["class_id"] for r in near_dedup.near_copies(docs).collect()}
+    assert 100 < len(set(classes)) < 200 and [found[i] for i in range(len(rows))] == classes
+
+
+def test_texts_of_a_bucket_meet_without_a_leader(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK", 2)
+    near = prose(12, 300)
+    rows = [(1, prose(11, 300)), (2, near), (3, near + " end"), (4, prose(13, 300)), (5, prose(14, 300))]
+    texts = spark.createDataFrame([(i, text, [7, i]) for i, text in rows], "doc_id long, text string, bands array<long>")
+    buckets = texts.selectExpr("doc_id", "0 AS band", "7L AS key", "5L AS n")
+    apart = spark.createDataFrame([], "node long, root long")
+    found = near_dedup.remaining_pairs(buckets, texts, texts, apart, {}, 0.8).collect()
+    assert [tuple(r) for r in found] == [(3, 2)]
+    linked = spark.createDataFrame([(3, 2)], "node long, root long")
+    assert near_dedup.remaining_pairs(buckets, texts, texts, linked, {}, 0.8).count() == 0
+
+
 def test_sampling_agrees_with_weighted_jaccard():
     words = near_dedup.WordHashes({"a": 2})
     parts = lambda text: near_dedup.elements(np.fromiter(map(words.__getitem__, text.split()), np.uint64))
