@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starlathe.functions.time import epoch_to_timestamp, utc_clock
 from starlathe.functions.udfs import map_to_columns
 from starlathe.operators.day_members import active_members, add_days
-from starlathe.operators.rows import count_flags_at_or_after, previous_row
+from starlathe.operators.rows import count_flags_at_or_after, dense_number, previous_row
 from starlathe.operators.views import register_sql_function, sql_over_views
 from starlathe.session import new_run_folder
 from starlathe.sources.tables import read_table
@@ -397,10 +397,14 @@ def songs_heard_together(events: DataFrame, top: int = 10, block: int = 1000) ->
 
     Every pair of songs of a session counts, once per session. A session with more than ``block``
     songs is cut into blocks that meet two by two, so the pairs of a very long session are made by
-    many tasks. Each pair is counted in one direction and turned round afterwards.
+    many tasks. Songs are numbered in the order of artist and title, so that pairs are made, counted and
+    ranked as numbers; names are joined to the ranked rows only. Each pair is counted in one direction
+    and turned round afterwards.
     """
-    heard = (events.where((F.col("page") == PLAY) & (F.col("artist") != "") & (F.col("song") != ""))
-             .select("sessionId", F.struct("artist", "song").alias("one")).distinct())
+    plays = (events.where((F.col("page") == PLAY) & (F.col("artist") != "") & (F.col("song") != ""))
+             .select("sessionId", "artist", "song"))
+    songs = dense_number(plays.select("artist", "song").distinct(), ["artist", "song"], "id")
+    heard = plays.join(songs, ["artist", "song"]).select("sessionId", F.col("id").alias("one")).distinct()
     sizes = heard.groupBy("sessionId").agg(F.ceil(F.count(F.lit(1)) / block).alias("blocks"))
     placed = heard.join(sizes, "sessionId").withColumn("own", F.pmod(F.xxhash64("one"), "blocks"))
     every = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))
@@ -409,12 +413,13 @@ def songs_heard_together(events: DataFrame, top: int = 10, block: int = 1000) ->
     pairs = (left.join(right, ["sessionId", "i", "j"]).where(F.col("one") < F.col("two"))
              .groupBy("one", "two").agg(F.count(F.lit(1)).alias("sessions")))
     both = pairs.select("sessions", F.explode(F.array(
-        F.struct(F.col("one").alias("song"), F.col("two").alias("other")),
-        F.struct(F.col("two").alias("song"), F.col("one").alias("other")))).alias("p")).select("sessions", "p.*")
-    order = Window.partitionBy("song").orderBy(F.desc("sessions"), "other")
-    return (both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
-            .select("song.artist", "song.song", "rank", F.col("other.artist").alias("other_artist"),
-                    F.col("other.song").alias("other_song"), "sessions"))
+        F.struct(F.col("one").alias("id"), F.col("two").alias("other")),
+        F.struct(F.col("two").alias("id"), F.col("one").alias("other")))).alias("p")).select("sessions", "p.*")
+    order = Window.partitionBy("id").orderBy(F.desc("sessions"), "other")
+    ranked = both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    others = songs.select(F.col("id").alias("other"), F.col("artist").alias("other_artist"), F.col("song").alias("other_song"))
+    return (ranked.join(others, "other").join(songs, "id")
+            .select("artist", "song", "rank", "other_artist", "other_song", "sessions"))
 
 
 def songs_played_together(spark: SparkSession, data_dir: str) -> DataFrame:

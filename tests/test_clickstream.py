@@ -1,5 +1,7 @@
 """Clickstream rules on small hand-made logs."""
 
+import re
+
 import pytest
 
 from starlathe.plans import clickstream
@@ -69,3 +71,9 @@ def test_songs_of_a_session_cut_into_blocks_meet_all_the_same(spark, odd):
     whole = clickstream.songs_heard_together(events, top=1000)
     cut = clickstream.songs_heard_together(events, top=1000, block=3)
     assert whole.count() > 0 and whole.exceptAll(cut).count() == cut.exceptAll(whole).count() == 0
+
+
+def test_pairs_of_songs_are_counted_without_their_names(spark, odd):
+    pairs = clickstream.songs_heard_together(spark.read.parquet(f"{odd}/listen_events.parquet"))
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(one#\d+L, two#\d+L", plan)  # both are numbers
