@@ -72,6 +72,19 @@ def test_json_by_paths_takes_one_path_per_column(spark):
     assert [tuple(r) for r in got] == sorted([("x", 5, 1), (None, None, None)], key=str)
 
 
+def test_json_by_paths_parses_a_line_once_for_all_top_level_keys(spark):
+    from starlathe.sources.files import read_json_by_paths
+    folder = new_run_folder(spark, "json_top_paths")
+    # made-up lines: one plain, one that repeats keys (the first value that is not null counts), one cut off, one empty object
+    _lines(spark, folder, ['{"id": 1, "a": "x", "b": {"c": 2}}', '{"id": 2, "a": null, "a": "y", "a": "z", "b": 3}',
+                           '{"id": 3, "a": "w", "b":', '{}'])
+    schema = T.StructType.fromDDL("id bigint, a string, again string, b string, c bigint")
+    loaded = read_json_by_paths(spark, folder, schema, {"id": "$.id", "a": "$.a", "again": "$.a", "b": "$.b", "c": "$.b.c"})
+    assert sorted((tuple(r) for r in loaded.collect()), key=str) == sorted(
+        [(1, "x", "x", '{"c":2}', 2), (2, "y", "y", "3", None), (None,) * 5, (None,) * 5], key=str)
+    assert loaded._jdf.queryExecution().executedPlan().toString().count("Generate json_tuple") == 1
+
+
 def test_text_reads_gzip_lines_and_files_are_listed(spark):
     from starlathe.sources.files import list_files, read_text
     root = new_run_folder(spark, "text_gzip")
